@@ -125,14 +125,17 @@ def staging_batches(work_log: DataFrame) -> DataFrame:
     )
 
 
-def with_batch_params(scanned: DataFrame, work_log: DataFrame) -> tuple[DataFrame, dict]:
+def with_batch_params(
+    scanned: DataFrame, work_log: DataFrame, batches: DataFrame | None = None
+) -> tuple[DataFrame, dict]:
     """Attach per-file batch parameters to scanned rows.
 
     Returns the rows (with helper columns the rule projection reads and then
     leaves out) and the parameter map of the rule set: partitionReadPath,
     originFeedFile, partnKeyYrHr and logicalBatchId, all per row from
     ``input_file_name``. The batch id comes from the work log through a join
-    with one row per landed file.
+    with one row per landed file; ``batches`` may supply it instead, with
+    columns ``__rule_feed_file``, ``__rule_partition_dir`` and ``__rule_batch_id``.
     """
     uri = F.col("input_file_name")
     keyed = scanned.withColumns(
@@ -143,11 +146,12 @@ def with_batch_params(scanned: DataFrame, work_log: DataFrame) -> tuple[DataFram
             "__rule_partition_value": P.partition_dir_value(uri),
         }
     )
-    batches = staging_batches(work_log).select(
-        F.col("origin_feed_file").alias("__rule_feed_file"),
-        F.col("sink_partition_path").alias("__rule_partition_dir"),
-        F.col("logical_batch_id").alias("__rule_batch_id"),
-    )
+    if batches is None:
+        batches = staging_batches(work_log).select(
+            F.col("origin_feed_file").alias("__rule_feed_file"),
+            F.col("sink_partition_path").alias("__rule_partition_dir"),
+            F.col("logical_batch_id").alias("__rule_batch_id"),
+        )
     joined = join_small(keyed, batches, on=["__rule_feed_file", "__rule_partition_dir"], how="left")
     params = {
         "partitionReadPath": SqlExpr("`__rule_read_path`"),
@@ -164,9 +168,10 @@ def standardize(
     work_log: DataFrame,
     arrival_zone: str = P.SOURCE_TIME_ZONE,
     keep: Sequence[str] = (),
+    batches: DataFrame | None = None,
 ) -> DataFrame:
     """Scanned payables rows to standard rows with the rule set, batch values per file."""
-    rows, params = with_batch_params(scanned, work_log)
+    rows, params = with_batch_params(scanned, work_log, batches)
     out = apply_rules(rows, rules, params, arrival_zone)
     extra = [c for c in ("file_uri", "record_index") if c in out.columns and c not in keep]
     return out.drop(*extra)
