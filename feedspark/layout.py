@@ -202,9 +202,20 @@ def build_layout(name: str, rows: list[dict]) -> Layout:
         )
         items[item.seq] = item
         ordered.append(item)
-    roots = [i for i in ordered if i.parent_seq is None]
-    if len(roots) != 1:
-        raise ValueError(f"layout {name} needs exactly one root item, found {len(roots)}")
+    # A missing parent follows COBOL nesting: the nearest earlier item of a
+    # lower level number encloses this one.
+    min_level = min(i.level for i in ordered)
+    roots = [i for i in ordered if i.level == min_level][:1]
+    if not roots:
+        raise ValueError(f"layout {name} has no items")
+    stack: list[Item] = []
+    for item in ordered:
+        while stack and stack[-1].level >= item.level:
+            stack.pop()
+        if item is not roots[0] and (item.parent_seq is None or item.parent_seq not in items):
+            item.parent_seq = stack[-1].seq if stack else roots[0].seq
+        stack.append(item)
+    roots[0].parent_seq = None
     filler_groups = 0
     for item in ordered:
         if item.is_filler and item.is_group:
@@ -214,6 +225,10 @@ def build_layout(name: str, rows: list[dict]) -> Layout:
             item.column = column_name(item.name)
         if item.parent_seq is not None:
             items[item.parent_seq].children.append(item)
+    # A group with no items under it is alphanumeric, as in COBOL.
+    for item in ordered:
+        if item.picture is None and not item.children and item is not roots[0]:
+            item.picture = Picture("text", item.length)
     return Layout(name, roots[0], ordered)
 
 

@@ -226,7 +226,21 @@ def _param_sql(params: Mapping[str, ParamValue], key: Optional[str]) -> str:
 _ARRIVAL = _HELPER_PREFIX + "arrival"
 
 
+_NEEDS = {
+    "renameColumn": ("src", "target"),
+    "extractNested": ("src", "target"),
+    "addColumn": ("target",),
+    "uuid": ("target",),
+    "dateTime": ("target",),
+    "fileArrivalDateTime": ("target",),
+}
+
+
 def _apply_step(cols: _Columns, rule: Rule, step: str, params: Mapping[str, ParamValue]) -> None:
+    missing = [f for f in _NEEDS.get(step, ()) if not getattr(rule, f)]
+    if missing:
+        log.warning("rule %r: step %r skipped, no %s", rule.name, step, " or ".join(missing))
+        return
     if step == "renameColumn":
         entry = cols.get(rule.src)
         if entry is None:
@@ -298,7 +312,7 @@ def named_view(df: DataFrame, rules: Sequence[Rule], keep: Sequence[str] = ()) -
     seen = {k.lower() for k in keep}
     for rule in rules:
         steps = rule.steps
-        if ("renameColumn" in steps or "extractNested" in steps) and rule.target:
+        if ("renameColumn" in steps or "extractNested" in steps) and rule.target and rule.src:
             if rule.target.lower() in seen:
                 continue
             sql, _ = cols.resolve(rule.src)
