@@ -137,7 +137,7 @@ def scan_source_file(spark: SparkSession, root: str) -> DataFrame:
 
 def scan_records_query(spark: SparkSession, root: str) -> DataFrame:
     """The full scan of the payables feed: every layout column plus input_file_name."""
-    return scan_payables(spark, root, keep=("record_index",))
+    return scan_payables(spark, root, keep=("record_index",), engine="vectorized")
 
 
 def scan_bin_gz(spark: SparkSession, root: str) -> DataFrame:

@@ -235,7 +235,7 @@ def incremental_load(
         )
         records = join_small(pay.feed_records(spark, root), files.select("file_uri"), "file_uri", "left_semi")
         scanned = scan_records(
-            records, layout, encoding=params.get("encoding", "ebcdic"), keep=()
+            records, layout, encoding=params.get("encoding", "ebcdic"), keep=(), engine="vectorized"
         )
         rows = pay.standardize(
             scanned,

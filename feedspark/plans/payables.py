@@ -74,6 +74,7 @@ def scan_payables(
     complete_files_only: bool = True,
     keep: Sequence[str] = ("file_uri", "record_index"),
     layout: Layout | None = None,
+    engine: str = "native",
 ) -> DataFrame:
     """Decoded payables records (see :func:`feedspark.sources.records.scan_records`)."""
     layout = layout or payables_layout(spark, root)
@@ -85,6 +86,7 @@ def scan_payables(
         collapse_root=params.get("schema_retention_policy", "collapse_root") == "collapse_root",
         complete_files_only=complete_files_only,
         keep=keep,
+        engine=engine,
     )
 
 
@@ -178,9 +180,12 @@ def standardize(
 
 
 def standardize_payables_feed(spark: SparkSession, root: str, keep: Sequence[str] = ()) -> DataFrame:
-    """The standard payables table: every record of every complete file, 94 columns."""
+    """The standard payables table: every record of every complete file, 94 columns.
+
+    Every field is needed here, so the scan uses the vectorized decoder.
+    """
     params = job_params(spark, root)
-    scanned = scan_payables(spark, root, keep=tuple(keep))
+    scanned = scan_payables(spark, root, keep=tuple(keep), engine="vectorized")
     return standardize(
         scanned,
         payables_rules(spark, root),

@@ -150,6 +150,7 @@ def scan_records(
     file_col: str = "file_uri",
     keep: Sequence[str] = (),
     fields: Iterable[str] | None = None,
+    engine: str = "native",
 ) -> DataFrame:
     """Decode record slices with ``layout``.
 
@@ -159,6 +160,10 @@ def scan_records(
     slice's file URI unchanged. With ``complete_files_only`` a file with any
     slice of another length gives no rows. ``fields`` optionally restricts
     the layout columns (Catalyst prunes unread columns anyway).
+
+    ``engine`` picks the decoder: ``native`` Spark expressions, pruned to the
+    fields a query reads (best for reports), or ``vectorized`` NumPy over
+    Arrow batches (best when every field is needed, as in loads).
     """
     length = layout.record_length
     base = (
@@ -167,6 +172,24 @@ def scan_records(
         else records
     )
     base = full_slices(base, length, bytes_col)
+    if engine == "vectorized":
+        from feedspark.sources.vectorized import scan_vectorized
+
+        out = scan_vectorized(
+            base.withColumn(INPUT_FILE_COLUMN, F.col(file_col)),
+            layout,
+            encoding=encoding,
+            collapse_root=collapse_root,
+            bytes_col=bytes_col,
+            keep=(*keep, INPUT_FILE_COLUMN),
+        )
+        cols = [c for c in out.columns if c != INPUT_FILE_COLUMN] + [INPUT_FILE_COLUMN]
+        if fields is not None:
+            wanted = {f.upper() for f in fields} | {k.upper() for k in keep} | {INPUT_FILE_COLUMN.upper()}
+            cols = [c for c in cols if c.upper() in wanted]
+        return out.select(*cols)
+    if engine != "native":
+        raise ValueError(f"unknown engine {engine!r}")
     staged, src = record_strings(
         base, encoding=encoding, bytes_col=bytes_col, keep=(*keep, file_col)
     )

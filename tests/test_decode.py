@@ -94,3 +94,17 @@ def test_random_bytes_match_reference_decoder(spark, rows):
         assert r["z"] == py_zoned(b)
         assert r["p"] == py_packed(b, 2)
         assert r["u"] == py_packed(b, 0, signed=False)
+
+
+def test_vectorized_scan_equals_native_scan(spark, small, odd):
+    from feedspark.plans.payables import feed_records, payables_layout
+    from feedspark.sources.records import scan_records
+
+    for root in (small, odd):
+        layout = payables_layout(spark, root)
+        recs = feed_records(spark, root)
+        native = scan_records(recs, layout, keep=("file_uri", "record_index"), engine="native")
+        vector = scan_records(recs, layout, keep=("file_uri", "record_index"), engine="vectorized")
+        assert native.schema == vector.schema
+        assert native.exceptAll(vector).count() == 0
+        assert vector.exceptAll(native).count() == 0
