@@ -293,7 +293,8 @@ def apply_rules(
     params = params or {}
     cols = _Columns(df)
     ordered = execution_order(rules)
-    if any("fileArrivalDateTime" in r.steps for r in ordered) and INPUT_FILE_COLUMN in df.columns:
+    needs_arrival = any("fileArrivalDateTime" in r.steps for r in ordered)
+    if needs_arrival and INPUT_FILE_COLUMN in df.columns and _ARRIVAL not in df.columns:
         df = df.withColumn(_ARRIVAL, arrival_instant(F.col(INPUT_FILE_COLUMN), arrival_zone))
     for rule in ordered:
         for step in rule.steps:

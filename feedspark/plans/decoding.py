@@ -14,7 +14,7 @@ from feedspark.functions import decode
 from feedspark.layout import Layout
 from feedspark.plans.payables import feed_records, job_params, payables_layout, scan_payables
 from feedspark.sources.gzip import gz_feed_slices
-from feedspark.sources.records import full_slices, record_strings, scan_records
+from feedspark.sources.records import full_slices, scan_records
 
 
 def decode_fields(
@@ -30,8 +30,8 @@ def decode_fields(
     ``fields`` maps output names to layout item names (hyphens or
     underscores). Slices of another length give no row.
     """
-    full = full_slices(records, layout.record_length)
-    staged, src = record_strings(full, encoding=encoding, keep=keep)
+    staged = full_slices(records, layout.record_length)
+    src = decode.FieldSource("`record_bytes`", encoding)
     exprs = []
     for out, item_name in fields.items():
         item = layout.find(item_name.replace("-", "_"))

@@ -243,6 +243,7 @@ def incremental_load(
             work_log,
             params.get("arrival_time_zone", P.SOURCE_TIME_ZONE),
             batches=files.drop("file_uri"),
+            files=files.select("file_uri"),
         )
         rows = pay.add_run_lineage(rows, pay.run_descriptor(params))
         write_partitioned(rows, standard_root, params.get("partition_column", KEY), mode)

@@ -128,25 +128,40 @@ def staging_batches(work_log: DataFrame) -> DataFrame:
 
 
 def with_batch_params(
-    scanned: DataFrame, work_log: DataFrame, batches: DataFrame | None = None
+    scanned: DataFrame,
+    work_log: DataFrame,
+    batches: DataFrame | None = None,
+    files: DataFrame | None = None,
+    arrival_zone: str = P.SOURCE_TIME_ZONE,
 ) -> tuple[DataFrame, dict]:
     """Attach per-file batch parameters to scanned rows.
 
-    Returns the rows (with helper columns the rule projection reads and then
-    leaves out) and the parameter map of the rule set: partitionReadPath,
-    originFeedFile, partnKeyYrHr and logicalBatchId, all per row from
-    ``input_file_name``. The batch id comes from the work log through a join
-    with one row per landed file; ``batches`` may supply it instead, with
-    columns ``__rule_feed_file``, ``__rule_partition_dir`` and ``__rule_batch_id``.
+    Everything derived from a file's URI (read path, file name, partition,
+    arrival time, batch id) is computed once per distinct file and joined
+    back, so string work grows with the number of files, not records.
+    ``files`` lists the URIs (a ``file_uri`` column; taken from ``scanned``
+    when omitted). The batch id comes from the work log (one row per landed
+    file) unless ``batches`` supplies it, with columns ``__rule_feed_file``,
+    ``__rule_partition_dir`` and ``__rule_batch_id``.
+
+    Returns the rows with helper columns, and the parameter map the rule set
+    reads: partitionReadPath, originFeedFile, partnKeyYrHr and logicalBatchId.
     """
-    uri = F.col("input_file_name")
-    keyed = scanned.withColumns(
-        {
-            "__rule_read_path": P.parent_path(uri),
-            "__rule_feed_file": P.file_name(uri),
-            "__rule_partition_dir": F.substring_index(P.parent_path(uri), "/", -1),
-            "__rule_partition_value": P.partition_dir_value(uri),
-        }
+    if files is None:
+        files = scanned.select(F.col("input_file_name").alias("file_uri"))
+    uri = F.col("__rule_uri")
+    per_file = (
+        files.select(F.col("file_uri").alias("__rule_uri"))
+        .distinct()
+        .withColumns(
+            {
+                "__rule_read_path": P.parent_path(uri),
+                "__rule_feed_file": P.file_name(uri),
+                "__rule_partition_dir": F.substring_index(P.parent_path(uri), "/", -1),
+                "__rule_partition_value": P.partition_dir_value(uri),
+                "__rule_arrival": P.arrival_instant(uri, arrival_zone),
+            }
+        )
     )
     if batches is None:
         batches = staging_batches(work_log).select(
@@ -154,7 +169,10 @@ def with_batch_params(
             F.col("sink_partition_path").alias("__rule_partition_dir"),
             F.col("logical_batch_id").alias("__rule_batch_id"),
         )
-    joined = join_small(keyed, batches, on=["__rule_feed_file", "__rule_partition_dir"], how="left")
+    per_file = per_file.join(batches, on=["__rule_feed_file", "__rule_partition_dir"], how="left")
+    joined = join_small(
+        scanned, per_file, on=F.col("input_file_name") == F.col("__rule_uri"), how="left"
+    )
     params = {
         "partitionReadPath": SqlExpr("`__rule_read_path`"),
         "originFeedFile": SqlExpr("`__rule_feed_file`"),
@@ -171,9 +189,10 @@ def standardize(
     arrival_zone: str = P.SOURCE_TIME_ZONE,
     keep: Sequence[str] = (),
     batches: DataFrame | None = None,
+    files: DataFrame | None = None,
 ) -> DataFrame:
     """Scanned payables rows to standard rows with the rule set, batch values per file."""
-    rows, params = with_batch_params(scanned, work_log, batches)
+    rows, params = with_batch_params(scanned, work_log, batches, files, arrival_zone)
     out = apply_rules(rows, rules, params, arrival_zone)
     extra = [c for c in ("file_uri", "record_index") if c in out.columns and c not in keep]
     return out.drop(*extra)
@@ -192,6 +211,7 @@ def standardize_payables_feed(spark: SparkSession, root: str, keep: Sequence[str
         read_table(spark, root, "work_log"),
         params.get("arrival_time_zone", P.SOURCE_TIME_ZONE),
         keep=keep,
+        files=feed_records(spark, root).select("file_uri"),
     )
 
 

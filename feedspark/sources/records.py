@@ -190,9 +190,10 @@ def scan_records(
         return out.select(*cols)
     if engine != "native":
         raise ValueError(f"unknown engine {engine!r}")
-    staged, src = record_strings(
-        base, encoding=encoding, bytes_col=bytes_col, keep=(*keep, file_col)
-    )
+    # Each field converts only its own bytes, so a query reading a few
+    # fields pays for those bytes alone after Catalyst prunes the rest.
+    staged = base
+    src = decode.FieldSource(decode.quote_name(bytes_col), encoding)
     return staged.selectExpr(
         *[decode.quote_name(k) for k in keep],
         *layout_sql(src, layout, collapse_root, fields),
