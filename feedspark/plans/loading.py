@@ -258,6 +258,17 @@ def incremental_load(
     return LoadResult(n_good, n_failed)
 
 
+def incremental_payables_load(spark: SparkSession, root: str) -> DataFrame:
+    """Run the incremental load once over a copy of the work log; the standard rows it wrote."""
+    base = scratch_path(spark, "incremental")
+    work_log_root = f"{base}/work_log"
+    read_table(spark, root, "work_log").write.parquet(work_log_root)
+    incremental_load(spark, root, work_log_root, f"{base}/standard", f"{base}/error")
+    if not path_exists(spark, f"{base}/standard"):
+        return pay.standardize_payables_feed(spark, root).limit(0)
+    return spark.read.orc(f"{base}/standard")
+
+
 def restart_incremental_load(spark: SparkSession, root: str) -> DataFrame:
     """Run the load twice over a copy of the work log; each good batch is loaded exactly once."""
     base = scratch_path(spark, "incremental")
