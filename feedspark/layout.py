@@ -160,6 +160,18 @@ class Layout:
                 return item
         raise KeyError(column)
 
+    def path_of(self, item: Item, collapse_root: bool = True) -> str:
+        """Dotted column path of an item in the scan output."""
+        by_seq = {i.seq: i for i in self.items}
+        names = []
+        cur = item
+        while cur is not None and cur is not self.root:
+            names.append(cur.column)
+            cur = by_seq.get(cur.parent_seq) if cur.parent_seq is not None else None
+        if not collapse_root:
+            names.append(self.root.column)
+        return ".".join(reversed(names))
+
     def column_paths(self, collapse_root: bool = True) -> list[str]:
         """Every column and dotted struct path of the scan output."""
         out: list[str] = []

@@ -49,7 +49,10 @@ def write_append(spark: SparkSession, root: str) -> DataFrame:
     rows = _standard_rows(spark, root)
     table = scratch_path(spark, "standard-append")
     write_partitioned(rows, table, KEY, "append")
-    write_partitioned(rows.filter(F.col(KEY).startswith("20260301")), table, KEY, "append")
+    # The rerun's rows are the day's rows again: read them back from the
+    # table (partition pruning), rather than decoding the whole feed again.
+    rerun = read_partitioned(spark, table, rows.schema).filter(F.col(KEY).startswith("20260301"))
+    write_partitioned(rerun, table, KEY, "append")
     return _per_partition(read_partitioned(spark, table, rows.schema))
 
 

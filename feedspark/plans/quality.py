@@ -12,7 +12,7 @@ from feedspark.functions import paths as P
 from feedspark.operators.graph import component_sizes, connected_components
 from feedspark.plans.payables import feed_records, job_params, payables_layout, payables_named
 from feedspark.session import join_small, read_table, scratch_path
-from feedspark.sources.records import full_slices, record_strings
+from feedspark.sources.records import full_slices, scan_records
 
 # Zero-based offset of the upstream duplicate flag; resent copies differ only there.
 DUPLICATE_FLAG_OFFSET = 119
@@ -69,21 +69,24 @@ def numeric_leaves(layout):
 
 
 def malformed_field_report(spark: SparkSession, root: str) -> DataFrame:
-    """Per file and numeric field: records whose field does not decode, where any do."""
+    """Per file and numeric field: records whose field does not decode, where any do.
+
+    Every numeric leaf is needed, so the records are decoded by the vectorized
+    scan; the per-file NULL counts are one aggregation, then unpivoted.
+    """
     layout = payables_layout(spark, root)
     encoding = job_params(spark, root).get("encoding", "ebcdic")
-    staged, src = record_strings(
-        full_slices(feed_records(spark, root), layout.record_length), encoding=encoding, keep=("file_uri",)
+    scanned = scan_records(
+        feed_records(spark, root), layout, encoding=encoding, complete_files_only=False,
+        keep=("file_uri",), engine="vectorized",
     )
     leaves = numeric_leaves(layout)
-    flags = [
-        f"CAST(({decode.field_sql(src, i.offset, i.length, i.picture)}) IS NULL AS INT) AS {decode.quote_name(i.column)}"
-        for i in leaves
-    ]
-    per_file = (
-        staged.selectExpr("file_uri", *flags)
-        .groupBy("file_uri")
-        .agg(F.count(F.lit(1)).alias("records"), *[F.sum(i.column).alias(i.column) for i in leaves])
+    per_file = scanned.groupBy("file_uri").agg(
+        F.count(F.lit(1)).alias("records"),
+        *[
+            F.count(F.when(F.col(layout.path_of(i)).isNull(), 1)).alias(i.column)
+            for i in leaves
+        ],
     )
     stack = ", ".join(f"{decode.sql_string(i.column)}, {decode.quote_name(i.column)}" for i in leaves)
     return (
