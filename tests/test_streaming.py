@@ -13,3 +13,28 @@ def test_stream_hourly_totals_cover_valid_files(spark, small):
     assert rows
     assert all(r.window_end > r.window_start for r in rows)
     assert sum(r.records for r in rows) <= feed_records(spark, small).count()
+
+
+def test_hourly_totals_same_across_batches_and_restart(spark, small, workdir):
+    from feedspark.plans.payables import payables_layout
+    from feedspark.streaming import feeds
+
+    layout = payables_layout(spark, small)
+    recs = feed_records(spark, small)
+    files = sorted(r.file_uri for r in recs.select("file_uri").distinct().collect())
+    land = f"{workdir}/landing"
+    base = f"{workdir}/stream"
+    # Land the first half of the files, run, stop; land the rest, restart.
+    for i, uri in enumerate(files[: len(files) // 2]):
+        recs.filter(recs.file_uri == uri).coalesce(1).write.parquet(f"{land}/part{i:03d}")
+
+    def stream():
+        return feeds.feed_stream(spark, land, pattern="part*/*.parquet", max_files_per_trigger=1)
+
+    feeds.hourly_totals_query(stream(), layout, f"{base}/sink", f"{base}/ckpt").awaitTermination()
+    for i, uri in enumerate(files[len(files) // 2:], start=len(files) // 2):
+        recs.filter(recs.file_uri == uri).coalesce(1).write.parquet(f"{land}/part{i:03d}")
+    feeds.hourly_totals_query(stream(), layout, f"{base}/sink", f"{base}/ckpt").awaitTermination()
+    split = sorted(tuple(r) for r in feeds.hourly_totals_result(spark, f"{base}/sink", 150).collect())
+    whole = sorted(tuple(r) for r in streams.stream_hourly_invoice_totals(spark, small).collect())
+    assert split == whole
