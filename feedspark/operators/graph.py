@@ -1,12 +1,20 @@
 """Connected components of large, skewed graphs with DataFrame joins.
 
-Labels start as each node's smallest neighbour (or itself) and shrink by two
-moves per round: every node takes the smallest label among its neighbours,
-then every label jumps to its own label's label. Chains therefore collapse
-in about log(depth) rounds instead of depth rounds. Each round is a pair of
-joins and an aggregate; the labels are checkpointed to the session's shared
-checkpoint folder so lineage stays short and a lost executor costs one round.
-Adaptive execution splits the hot label of a giant component.
+Every link is kept once, from its larger node to its smaller one. Two steps
+alternate until the graph is a set of stars around each component's smallest
+node:
+
+* the *large star* step hangs a node below the smallest neighbour of the node
+  it points to;
+* the *small star* step hangs all nodes that one node points to, and the node
+  itself, below the smallest of them.
+
+Both keep components intact and never add links, and the number of rounds
+grows with the logarithm of a component's size, not with the length of its
+longest chain. Links are checkpointed to the session's shared checkpoint
+folder after each round, so a lost executor costs one round at most. The
+centre of a giant component is only ever looked up on the side that adaptive
+execution can split.
 """
 
 from __future__ import annotations
@@ -16,49 +24,47 @@ from pyspark.sql import functions as F
 
 from feedspark.session import checkpoint_root
 
-# Rounds allowed before giving up. Convergence takes about log2 of the longest
-# chain; reaching this means the input is not what the caller thinks.
-MAX_ROUNDS = 64
 
-
-def undirected_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
-    """Both directions of every edge, self-loops removed, no repeats."""
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(
-        F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b"))
+def downward_links(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """Every link once as (a, b) with a > b; self-loops and NULL ends are dropped."""
+    return (
+        edges.filter(F.col(src) != F.col(dst))
+        .select(F.greatest(src, dst).alias("a"), F.least(src, dst).alias("b"))
+        .distinct()
     )
-    return e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
 
 
-def connected_components(
-    edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = MAX_ROUNDS
-) -> DataFrame:
-    """``(node, component)`` for every node of an edge; component = smallest node in it."""
+def _lowest(links: DataFrame) -> DataFrame:
+    return links.groupBy(F.col("a").alias("n")).agg(F.min("b").alias("low"), F.max("b").alias("high"))
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``(node, component)`` for every node of a link; component = smallest node in it.
+
+    Nodes without a link to another node are not returned. An empty input gives
+    an empty result.
+    """
     checkpoint_root(edges.sparkSession)
-    e = undirected_edges(edges, src, dst).checkpoint()
-    labels = (
-        e.groupBy(F.col("a").alias("node"))
-        .agg(F.least(F.col("a"), F.min("b")).alias("label"))
-        .checkpoint()
-    )
-    for _ in range(max_rounds):
-        received = e.join(labels, e.a == labels.node).select(F.col("b").alias("node"), "label")
-        lowest = labels.unionByName(received).groupBy("node").agg(F.min("label").alias("label"))
-        parent = lowest.select(F.col("node").alias("p_node"), F.col("label").alias("p_label"))
-        jumped = (
-            lowest.join(parent, lowest.label == parent.p_node, "left")
-            .select("node", F.least("label", F.coalesce("p_label", "label")).alias("label"))
+    links = downward_links(edges, src, dst).checkpoint()
+    while True:
+        below = _lowest(links).select("n", "low")
+        raised = links.join(below, links.b == below.n, "left").select("a", F.coalesce("low", "b").alias("b"))
+        low = _lowest(raised).select("n", "low")
+        joined = raised.join(low, raised.a == low.n).select("a", "b", "low")
+        links = (
+            joined.select(
+                F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("x")
+            )
+            .select("x.*")
+            .filter("a > b")
+            .distinct()
             .checkpoint()
         )
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "node")
-            .filter(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        inner = links.join(links.select(F.col("a").alias("b")), "b", "left_semi")
+        if inner.isEmpty() and _lowest(links).filter("low < high").isEmpty():
+            return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+                links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+            )
 
 
 def component_sizes(components: DataFrame) -> DataFrame:
