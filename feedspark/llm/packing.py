@@ -143,6 +143,8 @@ def pack(
     earlier = Window.partitionBy("queue").orderBy("block", "source").rowsBetween(Window.unboundedPreceding, -1)
     begins = blocks.withColumn("queue", number).select("source", "block", "queue", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("queue_before"))
 
+    # One row per source and block: as a table its size is known, and Spark broadcasts it while it is small.
+    begins = saved(begins, "queue-begins")
     placed = tokens.join(begins, ["source", "block"]).select("doc_id", "doc_tokens", "ids", "queue", (F.col("queue_before") + F.col("before")).alias("begin"))
     rest = total - sum(sizes)
     work = partial(_piece_rows, queues=[*sizes, rest] if rest else sizes or [0], sequence_tokens=sequence_tokens, window_tokens=window_tokens)

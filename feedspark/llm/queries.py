@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedspark.llm import bpe, packing, simhash
+from feedspark.llm import bpe, packing, repeats, simhash
 from feedspark.session import read_table
 
 
@@ -28,3 +28,9 @@ def byte_pair_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return bpe.decode(encoded, rank_file).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document, how many of them repeat a smaller document, and a checksum of the rest."""
+    found = repeats.remove_repeats(read_table(spark, root, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
