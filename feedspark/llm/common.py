@@ -53,3 +53,9 @@ def binary_array(data: np.ndarray, ends: np.ndarray) -> pa.Array:
     offsets = np.zeros(len(ends) + 1, np.int32)
     offsets[1:] = ends
     return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))])
+
+
+def kept_rows(batches: Iterator[pa.RecordBatch], keeps: Callable[[list[str]], np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """The rows, in all their columns, whose text ``keeps`` marks as true."""
+    for batch in slices(batches, 256):
+        yield batch.filter(pa.array(np.asarray(keeps(texts(batch.column("text"))), bool)))

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedspark.llm import bpe, packing, repeats, simhash
+from feedspark.llm import bpe, language_model, main_text, neighbours, packing, quality, repeats, simhash, toxicity
+from feedspark.llm.common import remainder
 from feedspark.session import read_table
 
 
@@ -34,3 +35,33 @@ def without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Words of every document, how many of them repeat a smaller document, and a checksum of the rest."""
     found = repeats.remove_repeats(read_table(spark, root, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document; a third of the labels is held out to judge the scores by."""
+    fold = remainder("doc_id", 3)
+    found = toxicity.toxicity(read_table(spark, root, "documents"), read_table(spark, root, "labels"), fold != 1)
+    return found.select("doc_id", (fold == 1).alias("held_out"), "score", "predicted", "sentence")
+
+
+def text_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document; a quarter of the labels is held out to judge the scores by."""
+    fold = remainder("doc_id", 4)
+    found = quality.quality(read_table(spark, root, "documents"), read_table(spark, root, "labels"), fold != 2)
+    return found.select("doc_id", (fold == 2).alias("held_out"), "score", "predicted")
+
+
+def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """Likelihood of every document under a model that a seventh of them is held out from."""
+    found = language_model.score_texts(read_table(spark, root, "documents"), remainder("doc_id", 7) != 2)
+    return found.select("doc_id", (~F.col("learnt")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth vector among all others."""
+    return neighbours.nearest(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def main_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every page."""
+    return main_text.extract(read_table(spark, root, "pages"))

@@ -155,21 +155,38 @@ def repeated_runs(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFram
     return map_batches(runs.repartition("key").sortWithinPartitions("key"), _repeat_rows, "doc_id long, start int, length int")
 
 
-def _kept_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def _cut(text: str, runs: list[dict] | None, window: int) -> tuple[int, int, str]:
+    """Words of a text, how many of them the runs cover, and the others."""
+    words = words_of(text)
+    if not runs:
+        return len(words), 0, b" ".join(words).decode()
+    covered = np.zeros(len(words) + 1, np.int32)
+    for run in runs:
+        covered[run["start"]] += 1
+        covered[run["start"] + run["length"] + window - 1] -= 1
+    keep = np.cumsum(covered[:-1]) == 0
+    return len(words), len(words) - int(keep.sum()), b" ".join([w for w, k in zip(words, keep.tolist()) if k]).decode()
+
+
+def _word_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    kinds = (pa.int64(), pa.int64(), pa.string())
     for batch in slices(batches):
-        counts, removed, kept = [], [], []
-        for text, runs in zip(texts(batch.column(1)), batch.column(2).to_pylist()):
-            words = words_of(text)
-            covered = np.zeros(len(words) + 1, np.int32)
-            for run in runs or []:
-                covered[run["start"]] += 1
-                covered[run["start"] + run["length"] + window - 1] -= 1
-            keep = np.cumsum(covered[:-1]) == 0
-            counts.append(len(words))
-            removed.append(len(words) - int(keep.sum()))
-            kept.append(b" ".join([w for w, k in zip(words, keep.tolist()) if k] if removed[-1] else words).decode())
-        columns = [batch.column(0), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_removed", "kept"])
+        rows = [_cut(text, runs, window) for text, runs in zip(texts(batch.column(1)), batch.column(2).to_pylist())]
+        yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, t) for c, t in zip(zip(*rows), kinds))], ["doc_id", "n_words", "n_removed", "kept"])
+
+
+def _text_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """All columns with cut texts; the last column holds the runs and is dropped."""
+    for batch in slices(batches):
+        at = batch.schema.names.index("text")
+        cut = [_cut(text, runs, window)[2] if runs else text for text, runs in zip(batch.column(at).to_pylist(), batch.columns[-1].to_pylist())]
+        columns = [*batch.columns[:at], pa.array(cut, pa.string()), *batch.columns[at + 1 : -1]]
+        yield pa.RecordBatch.from_arrays(columns, batch.schema.names[:-1])
+
+
+def _with_runs(docs: DataFrame, window_words: int) -> DataFrame:
+    found = repeated_runs(docs, window_words).groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("repeated_runs"))
+    return docs.join(found, "doc_id", "left").select(*docs.columns, "repeated_runs")
 
 
 def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -179,8 +196,16 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
     in a document with a smaller ``doc_id``; a passage repeated only within one
     document stays. ``kept`` joins the other words by one space. NULL, empty and
     blank texts have no words, and texts shorter than a window lose none. Windows
-    are compared by 64-bit key and 48-bit signature. An empty table gives no rows.
+    are compared by 64-bit key and 48-bit signature. Other columns are ignored. An
+    empty table gives no rows.
+    """
+    joined = _with_runs(docs.select("doc_id", "text"), window_words)
+    return map_batches(joined, partial(_word_rows, window=window_words), "doc_id long, n_words long, n_removed long, kept string")
+
+
+def without_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
+    """``docs`` in all its columns, with the words that ``remove_repeats`` removes cut from ``text``.
+
+    Texts without such words stay as they are, blanks included.
     """
-    runs = repeated_runs(docs, window_words).groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("runs"))
-    joined = docs.select("doc_id", "text").join(runs, "doc_id", "left")
-    return map_batches(joined, partial(_kept_rows, window=window_words), "doc_id long, n_words long, n_removed long, kept string")
+    return map_batches(_with_runs(docs, window_words), partial(_text_rows, window=window_words), docs.schema)
