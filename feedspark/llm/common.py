@@ -13,6 +13,7 @@ from feedspark.session import scratch_path, ship_package
 
 # Documents handled at once inside a task; bounds memory next to Arrow's own batches.
 SLICE = 1024
+SLICE_BYTES = 16 << 20
 
 
 def map_batches(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
@@ -22,8 +23,10 @@ def map_batches(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator
 
 
 def slices(batches: Iterator[pa.RecordBatch], rows: int = SLICE) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``rows``; empty batches are left out."""
+    """The same rows in batches of at most ``rows``, fewer where rows are long; empty batches are left out."""
+    most = rows
     for batch in batches:
+        rows = max(1, min(most, SLICE_BYTES * batch.num_rows // max(1, batch.nbytes)))
         for at in range(0, batch.num_rows, rows):
             yield batch.slice(at, rows)
 

@@ -32,6 +32,8 @@ STATES = 8
 FREQUENT = 65_535
 # Training texts are learnt in sequences of at most so many tokens.
 SEQUENCE = 128
+# Sequences that a task learns side by side.
+LANES = 4096
 # Texts of the sample that training starts from, rounds over it, and rounds over everything.
 START_TEXTS, START_ROUNDS, ROUNDS = 2_000, 12, 2
 # Part of each emission that stays with the words' overall frequency.
@@ -120,6 +122,11 @@ class Model:
         """Expected counts of first states, of state pairs, and of words by state."""
         parts = [x[i : i + SEQUENCE] for x in some for i in range(0, len(x), SEQUENCE)]
         parts.sort(key=len, reverse=True)
+        found = [self._expected(parts[i : i + LANES]) for i in range(0, len(parts), LANES)]
+        return tuple(sum(x) for x in zip(*found))
+
+    def _expected(self, parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``expected`` for sequences that are sorted from long to short."""
         size = np.fromiter(map(len, parts), np.int64, len(parts))
         longest, lanes = int(size[0]), len(parts)
         word = np.zeros((longest, lanes), np.int64)
