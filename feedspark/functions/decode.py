@@ -67,6 +67,10 @@ _DIGIT_MAP = {
 }
 
 
+# Last characters of signed ASCII digits: +0 to +9, -0 to -9, then plain digits, which mean plus.
+ASCII_SIGNED_DIGITS = "{ABCDEFGHI}JKLMNOPQR0123456789"
+
+
 def _enc(encoding: str) -> str:
     e = encoding.lower()
     if e not in ("ebcdic", "ascii"):
@@ -89,21 +93,8 @@ def digit_chars_sql(binary_sql: str, encoding: str = "ebcdic") -> str:
     return f"translate({latin}, {src}, {dst})"
 
 
-class Source:
-    """Where field slices come from: a record's text, digits and hex."""
-
-    def text(self, offset: int, length: int) -> str:
-        raise NotImplementedError
-
-    def digits(self, offset: int, length: int) -> str:
-        raise NotImplementedError
-
-    def hex(self, offset: int, length: int) -> str:
-        raise NotImplementedError
-
-
 @dataclass(frozen=True)
-class FieldSource(Source):
+class FieldSource:
     """Slices cut from a binary column and converted one field at a time."""
 
     binary: str
@@ -122,28 +113,6 @@ class FieldSource(Source):
         return f"hex({self._raw(offset, length)})"
 
 
-@dataclass(frozen=True)
-class RecordSource(Source):
-    """Slices of whole-record strings computed once per record.
-
-    ``text_col``, ``digit_col`` and ``hex_col`` name columns holding
-    :func:`text_chars_sql`, :func:`digit_chars_sql` and ``hex`` of the record.
-    """
-
-    text_col: str
-    digit_col: str
-    hex_col: str
-
-    def text(self, offset, length):
-        return f"substring({self.text_col}, {offset + 1}, {length})"
-
-    def digits(self, offset, length):
-        return f"substring({self.digit_col}, {offset + 1}, {length})"
-
-    def hex(self, offset, length):
-        return f"substring({self.hex_col}, {2 * offset + 1}, {2 * length})"
-
-
 def _type_sql(dtype: T.DataType) -> str:
     return dtype.simpleString()
 
@@ -172,33 +141,35 @@ def _number_sql(digits: str, negative: str | None, scale: int, dtype: T.DataType
     return value
 
 
-def text_sql(src: Source, offset: int, length: int) -> str:
+def text_sql(src: FieldSource, offset: int, length: int) -> str:
     return f"trim({src.text(offset, length)})"
 
 
-def zoned_sql(src: Source, offset: int, length: int, dtype: T.DataType, scale: int = 0) -> str:
+def zoned_sql(src: FieldSource, offset: int, length: int, dtype: T.DataType, scale: int = 0) -> str:
     chars = f"ltrim({src.digits(offset, length)})"
     return f"CASE WHEN {_all_digits(chars)} THEN {_number_sql(chars, None, scale, dtype)} END"
 
 
 def signed_zoned_sql(
-    src: Source, offset: int, length: int, dtype: T.DataType, scale: int = 0
+    src: FieldSource, offset: int, length: int, dtype: T.DataType, scale: int = 0
 ) -> str:
-    last = src.hex(offset + length - 1, 1)
     head = f"ltrim({src.digits(offset, length - 1)})" if length > 1 else "''"
-    digit = f"substring({last}, 2, 1)"
-    zone = f"substring({last}, 1, 1)"
+    if src.encoding.lower() == "ascii":
+        place = f"instr('{ASCII_SIGNED_DIGITS}', {src.digits(offset + length - 1, 1)})"
+        digit, signed = f"CAST(({place} - 1) % 10 AS STRING)", f"{place} > 0"
+        negative = f"{place} BETWEEN 11 AND 20"
+    else:
+        last = src.hex(offset + length - 1, 1)
+        digit, zone = f"substring({last}, 2, 1)", f"substring({last}, 1, 1)"
+        signed = f"{zone} IN ('C', 'D', 'F') AND {digit} BETWEEN '0' AND '9'"
+        negative = f"{zone} = 'D'"
     digits = f"concat({head}, {digit})"
-    valid = (
-        f"({zone} IN ('C', 'D', 'F') AND {digit} BETWEEN '0' AND '9' "
-        f"AND translate({head}, '0123456789', '') = '')"
-    )
-    negative = f"{zone} = 'D'"
+    valid = f"({signed} AND translate({head}, '0123456789', '') = '')"
     return f"CASE WHEN {valid} THEN {_number_sql(digits, negative, scale, dtype)} END"
 
 
 def packed_sql(
-    src: Source, offset: int, length: int, dtype: T.DataType, scale: int = 0, signed: bool = True
+    src: FieldSource, offset: int, length: int, dtype: T.DataType, scale: int = 0, signed: bool = True
 ) -> str:
     h = src.hex(offset, length)
     digits = f"substring({h}, 1, {2 * length - 1})"
@@ -210,7 +181,7 @@ def packed_sql(
 
 
 def binary_sql(
-    src: Source, offset: int, length: int, dtype: T.DataType, scale: int = 0, signed: bool = True
+    src: FieldSource, offset: int, length: int, dtype: T.DataType, scale: int = 0, signed: bool = True
 ) -> str:
     h = src.hex(offset, length)
     unsigned = f"CAST(conv({h}, 16, 10) AS DECIMAL(38, 0))"
@@ -226,7 +197,7 @@ def binary_sql(
     return f"CASE WHEN length({h}) = {2 * length} THEN try_cast({value} AS {_type_sql(dtype)}) END"
 
 
-def field_sql(src: Source, offset: int, length: int, picture: Picture) -> str:
+def field_sql(src: FieldSource, offset: int, length: int, picture: Picture) -> str:
     """SQL decoding one field according to its picture."""
     dtype = picture.spark_type()
     if picture.kind == "text":
@@ -266,7 +237,7 @@ def signed_zoned(
     binary_col: str, offset: int, length: int, dtype: T.DataType = T.LongType(),
     scale: int = 0, encoding: str = "ebcdic",
 ) -> Column:
-    """Display digits with the sign in the zone of the last byte (C/F plus, D minus)."""
+    """Display digits with the sign in the last one: its zone in EBCDIC (C/F plus, D minus), its character in ASCII."""
     return F.expr(signed_zoned_sql(_src(binary_col, encoding), offset, length, dtype, scale))
 
 

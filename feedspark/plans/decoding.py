@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from feedspark.functions import decode
 from feedspark.layout import Layout
 from feedspark.plans.payables import feed_records, job_params, payables_layout, scan_payables
-from feedspark.sources.gzip import gz_feed_slices
+from feedspark.session import read_table
+from feedspark.sources.gzip import content_slices, gz_feed_slices
 from feedspark.sources.records import full_slices, scan_records
 
 
@@ -155,3 +156,16 @@ def scan_bin_gz(spark: SparkSession, root: str) -> DataFrame:
         F.col("AP_INVOICE_NO").alias("invoice"),
         F.col("AP_INV_COST").alias("invoice_cost"),
     )
+
+
+def scan_root_policy(spark: SparkSession, root: str) -> DataFrame:
+    """The scan with all columns below one struct, named after the layout's root group."""
+    layout = payables_layout(spark, root)
+    encoding = job_params(spark, root).get("encoding", "ebcdic")
+    return scan_records(feed_records(spark, root), layout, encoding=encoding, collapse_root=False, keep=("record_index",))
+
+
+def read_feed_files(spark: SparkSession, root: str, record_length: int = 150) -> DataFrame:
+    """Record slices of whole landed files, gzip files expanded; files that cannot be expanded are reported."""
+    files = read_table(spark, root, "raw_feed_files").select(F.col("file_path").alias("path"), "content")
+    return content_slices(files, record_length).withColumnRenamed("file_uri", "file_path")

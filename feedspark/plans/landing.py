@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedspark.functions import paths as P
 from feedspark.functions.decode import packed_sql, FieldSource
 from feedspark.plans.payables import feed_records, job_params, payables_layout
-from feedspark.session import join_small, read_table
+from feedspark.session import read_table
 
 
 def _listing(spark: SparkSession, root: str) -> DataFrame:
@@ -170,7 +170,7 @@ def unlogged_feed_files(spark: SparkSession, root: str) -> DataFrame:
     """Landed files that no work-log row names, so no load would ever pick them up."""
     base = job_params(spark, root).get("base_path", "")
     logged = logged_file_paths(read_table(spark, root, "work_log"), base)
-    return join_small(_listing(spark, root), logged, on="path", how="left_anti").select(
+    return _listing(spark, root).join(logged, on="path", how="left_anti").select(
         "path", "length", "modification_time", P.partition_dir_value("path").alias(P.PARTITION_KEY)
     )
 

@@ -7,7 +7,9 @@ shared checkpoint folder, so reruns never collide.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +21,10 @@ from feedspark.plans.worklog import (
     pending_batches_of,
     with_batch_context,
 )
-from feedspark.session import checkpoint_root, join_small, read_table, scratch_path
+from feedspark.session import checkpoint_root, read_table, scratch_path
 from feedspark.sinks.partitioned import (
     parse_save_mode,
+    partition_dir,
     path_exists,
     read_partitioned,
     write_partitioned,
@@ -29,6 +32,7 @@ from feedspark.sinks.partitioned import (
 from feedspark.sources.records import scan_records
 
 KEY = P.PARTITION_KEY
+log = logging.getLogger(__name__)
 
 
 # ---------------------------------------------------------------- sinks
@@ -40,7 +44,7 @@ def _standard_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def _per_partition(table: DataFrame) -> DataFrame:
     return table.groupBy(KEY).agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("invoice_cost").alias("cost")
+        F.count(F.lit(1)).alias("rows"), F.sum(F.col("invoice_cost").cast("decimal(11,2)")).cast("double").alias("cost")
     )
 
 
@@ -102,7 +106,7 @@ def classify_batches(context: DataFrame, listing: DataFrame, record_length: int)
     (a transfer token that does not parse, e.g. 30 February).
     """
     files = listing.select(F.col("path").alias("file_read_path"), F.col("length").alias("__length"))
-    joined = join_small(context, files, on="file_read_path", how="left")
+    joined = context.join(files, on="file_read_path", how="left")
     token = P.name_token(F.col("origin_feed_file"))
     kind = (
         F.when(F.col("__length").isNull(), "missing")
@@ -127,6 +131,18 @@ def classify_batches(context: DataFrame, listing: DataFrame, record_length: int)
     )
 
 
+def refuse_existing(classified: DataFrame, standard_root: str, key: str) -> DataFrame:
+    """Mark loadable batches as ``exists`` when the standard table already has their partition."""
+    spark = classified.sparkSession
+    value = P.partition_dir_value(F.col("file_read_path")).cast("string")
+    values = [r[0] for r in classified.filter("error_kind IS NULL").select(value).distinct().collect()]
+    taken = [v for v in values if v is not None and path_exists(spark, partition_dir(standard_root, key, v))]
+    exists = F.col("error_kind").isNull() & F.coalesce(value.isin(taken), F.lit(False))
+    return classified.withColumn("error_message", F.when(exists, F.concat(F.lit("partition exists: "), value)).otherwise(F.col("error_message"))).withColumn(
+        "error_kind", F.when(exists, "exists").otherwise(F.col("error_kind"))
+    )
+
+
 def append_error_log(errors: DataFrame, error_log_root: str) -> None:
     """Append one row per failed batch to the error-log table."""
     (
@@ -137,6 +153,45 @@ def append_error_log(errors: DataFrame, error_log_root: str) -> None:
     )
 
 
+def stored_bytes(batches: DataFrame, records: DataFrame) -> DataFrame:
+    """``(file_read_path, __stored)``: bytes that the slices of each batch's file hold."""
+    wanted = batches.select(F.col("file_read_path").alias("file_uri")).distinct()
+    return (
+        records.join(wanted, "file_uri")
+        .groupBy(F.col("file_uri").alias("file_read_path"))
+        .agg(F.sum(F.octet_length("record_bytes")).alias("__stored"))
+    )
+
+
+def refuse_incomplete(classified: DataFrame, listing: DataFrame, records: DataFrame) -> DataFrame:
+    """Mark loadable batches as ``incomplete`` when their slices do not add up to the listed length."""
+    lengths = listing.groupBy(F.col("path").alias("file_read_path")).agg(F.max("length").alias("__listed"))
+    joined = classified.join(stored_bytes(classified, records), "file_read_path", "left").join(lengths, "file_read_path", "left")
+    stored = F.coalesce("__stored", F.lit(0))
+    wrong = F.col("error_kind").isNull() & (stored != F.col("__listed"))
+    text = F.format_string("%d of %d bytes present", stored, F.col("__listed"))
+    return joined.select(
+        *[c for c in classified.columns if c not in ("error_kind", "error_message")],
+        F.when(wrong, "incomplete").otherwise(F.col("error_kind")).alias("error_kind"),
+        F.when(wrong, text).otherwise(F.col("error_message")).alias("error_message"),
+    )
+
+
+def record_failures(failed: DataFrame, records: DataFrame, error_root: str) -> None:
+    """Log failed batches and keep their raw bytes.
+
+    A retry replaces a batch's bytes. A failure in here is reported and swallowed,
+    so it never stops the load of other batches.
+    """
+    try:
+        append_error_log(failed, f"{error_root}/error_log")
+        slices = quarantine_slices(failed, records).withColumn("batch", F.col("logical_batch_id"))
+        writer = slices.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("batch").orc(f"{error_root}/quarantine")
+    except Exception:
+        log.exception("could not record failed batches under %s", error_root)
+
+
 def quarantine_slices(failed: DataFrame, records: DataFrame) -> DataFrame:
     """Raw slices of failed batches' files, unchanged, keyed by their error-zone path.
 
@@ -148,7 +203,7 @@ def quarantine_slices(failed: DataFrame, records: DataFrame) -> DataFrame:
         F.col("file_read_path").alias("file_uri"),
         F.col("file_error_path").alias("error_path"),
     )
-    return join_small(records, files, on="file_uri", how="inner").select(
+    return records.join(files, on="file_uri", how="inner").select(
         "logical_batch_id", "error_path", "record_index", "record_bytes"
     )
 
@@ -174,7 +229,7 @@ def record_batch_errors(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_failed_batches(spark: SparkSession, root: str) -> DataFrame:
     """Raw bytes of failed batches kept in an error-zone table; originals untouched."""
-    failed = _failed_context(spark, root).persist()
+    failed = _failed_context(spark, root)
     zone = scratch_path(spark, "error-zone")
     append_error_log(failed, f"{zone}/error_log")
     quarantine_slices(failed, pay.feed_records(spark, root)).write.mode("append").orc(
@@ -217,17 +272,16 @@ def incremental_load(
     work_log = spark.read.parquet(work_log_root)
     window = LoadWindow.from_params(params)
     context = with_batch_context(pending_batches_of(work_log, window), params.get("base_path", ""))
-    classified = classify_batches(
-        context, read_table(spark, root, "feed_listing"), layout.record_length
-    ).checkpoint()
+    listing, slices = read_table(spark, root, "feed_listing"), pay.feed_records(spark, root)
+    classified = refuse_incomplete(classify_batches(context, listing, layout.record_length), listing, slices)
+    if mode == "errorifexists":
+        classified = refuse_existing(classified.checkpoint(), standard_root, params.get("partition_column", KEY))
+    classified = classified.checkpoint()
     failed = classified.filter(F.col("error_kind").isNotNull())
     good = classified.filter(F.col("error_kind").isNull())
     n_failed = failed.count()
     if n_failed:
-        append_error_log(failed, f"{error_root}/error_log")
-        quarantine_slices(failed, pay.feed_records(spark, root)).write.mode("append").orc(
-            f"{error_root}/quarantine"
-        )
+        record_failures(failed, slices, error_root)
     n_good = good.count()
     if n_good:
         files = good.select(
@@ -236,7 +290,7 @@ def incremental_load(
             F.col("sink_partition_path").alias("__rule_partition_dir"),
             F.col("logical_batch_id").alias("__rule_batch_id"),
         )
-        records = join_small(pay.feed_records(spark, root), files.select("file_uri"), "file_uri", "left_semi")
+        records = slices.join(files.select("file_uri"), "file_uri", "left_semi")
         scanned = scan_records(
             records, layout, encoding=params.get("encoding", "ebcdic"), keep=(), engine="vectorized"
         )
@@ -249,7 +303,8 @@ def incremental_load(
             files=files.select("file_uri"),
         )
         rows = pay.add_run_lineage(rows, pay.run_descriptor(params))
-        write_partitioned(rows, standard_root, params.get("partition_column", KEY), mode)
+        # Batches whose partition exists are refused above, so what is left can be appended.
+        write_partitioned(rows, standard_root, params.get("partition_column", KEY), "append" if mode == "errorifexists" else mode)
     done = classified.select(
         *WORK_LOG_COLUMNS,
         F.lit(window.this_stage).alias("stage"),
@@ -331,20 +386,19 @@ def merge_current_state(state_root: str, batch_id: str, rows: DataFrame) -> str:
     order, versions summed) and writes the next version, so a failed merge
     leaves the previous version intact. Batches are recorded in
     ``<state_root>/_batches``: merging a batch again is a no-op, and since
-    the winner is a max, any batch order gives the same table.
+    the winner is a max, any batch order gives the same table. A batch is noted
+    under the version it makes, before that version is complete, and notes of
+    versions that never completed do not count.
     Returns the path of the current version.
     """
     spark = rows.sparkSession
     applied_root = f"{state_root}/_batches"
     versions_root = f"{state_root}/versions"
-    applied = (
-        {r[0] for r in spark.read.parquet(applied_root).collect()}
-        if path_exists(spark, applied_root)
-        else set()
-    )
     latest = _latest_version(spark, versions_root)
-    if batch_id in applied:
-        return f"{versions_root}/v={latest}"
+    if path_exists(spark, applied_root):
+        noted = spark.read.schema("batch_id string, version long").parquet(applied_root)
+        if not noted.filter((F.col("batch_id") == batch_id) & (F.col("version") <= latest)).isEmpty():
+            return f"{versions_root}/v={latest}"
     updates = rows.filter(F.col("vendor_id").isNotNull() & F.col("invoice").isNotNull()).select(
         *MERGE_KEY,
         _winner_order().alias("w"),
@@ -367,8 +421,9 @@ def merge_current_state(state_root: str, batch_id: str, rows: DataFrame) -> str:
         "versions",
     )
     target = f"{versions_root}/v={latest + 1}"
-    merged.write.parquet(target)
-    spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("append").parquet(applied_root)
+    note = spark.createDataFrame([(batch_id, latest + 1)], "batch_id string, version long")
+    note.write.mode("overwrite").parquet(f"{applied_root}/made={latest + 1}")
+    merged.write.mode("overwrite").parquet(target)
     return target
 
 
@@ -388,7 +443,9 @@ def _latest_version(spark: SparkSession, versions_root: str) -> int:
 
 def merge_invoice_current_state(spark: SparkSession, root: str) -> DataFrame:
     """Upsert standard rows into the current state, batch by batch, replaying one batch."""
-    rows = pay.standardize_payables_feed(spark, root).persist()
+    standard = scratch_path(spark, "standard-rows")
+    pay.standardize_payables_feed(spark, root).select("origin_feed_file", *MERGE_KEY, "file_arrival_datetime", "source_timestamp", "invoice_cost", "payment_code").write.parquet(standard)
+    rows = spark.read.parquet(standard)
     state = scratch_path(spark, "invoice-state")
     bucket = F.abs(F.hash("origin_feed_file")) % 2
     first = rows.filter(bucket == 1)

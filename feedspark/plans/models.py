@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from feedspark.functions import paths as P
 from feedspark.plans.payables import feed_records, payables_layout, payables_named
 from feedspark.plans.quality import DUPLICATE_FLAG_OFFSET, landing_order, record_content
-from feedspark.session import join_small, read_table
+from feedspark.session import read_table
 from feedspark.sources.records import full_slices
 
 # EBCDIC 'Y' in the duplicate-flag byte marks a record the upstream flagged as resent.
@@ -114,7 +114,7 @@ def invoice_cost_anomaly(
             F.percentile_approx("cost", 0.5, 1000).alias(f"{prefix}_median"),
             F.count(F.lit(1)).alias(f"{prefix}_records"),
         )
-        dev = join_small(recs, med, on=list(keys)).withColumn(
+        dev = recs.join(med, on=list(keys)).withColumn(
             "absdev", F.abs(F.col("cost") - F.col(f"{prefix}_median"))
         )
         mad = dev.groupBy(*keys).agg(F.percentile_approx("absdev", 0.5, 1000).alias(f"{prefix}_mad"))
@@ -123,8 +123,8 @@ def invoice_cost_anomaly(
     keys = [f"k_{k}" for k in GROUP]
     group_stats = stats(keys, "group")
     vendor_stats = stats(keys[:1], "vendor")
-    scored = join_small(recs, group_stats, on=keys)
-    scored = join_small(scored, vendor_stats, on=keys[:1])
+    scored = recs.join(group_stats, on=keys)
+    scored = scored.join(vendor_stats, on=keys[:1])
     use_group = (F.col("group_records") >= min_group) & (F.col("group_mad") > 0)
     median = F.when(use_group, F.col("group_median")).otherwise(F.col("vendor_median"))
     mad = F.when(use_group, F.col("group_mad")).otherwise(F.col("vendor_mad"))

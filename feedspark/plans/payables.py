@@ -20,47 +20,26 @@ from pyspark.sql import functions as F
 from feedspark.functions import paths as P
 from feedspark.layout import Layout, load_layout
 from feedspark.operators.rules import Rule, SqlExpr, apply_rules, named_view, rules_from_table
-from feedspark.session import join_small, read_table
+from feedspark.session import read_table
 from feedspark.sources.records import scan_records
 
 DEFAULT_LAYOUT = "AP150"
 RECORD_BYTES = "record_bytes"
 
 
-# Configuration tables are read once per application and feed root.
-_CONFIG: dict[tuple, object] = {}
-
-
-def _cached(spark: SparkSession, root: str, what: str, load):
-    key = (spark.sparkContext.applicationId, root.rstrip("/"), what)
-    if key not in _CONFIG:
-        _CONFIG[key] = load()
-    return _CONFIG[key]
-
-
 def job_params(spark: SparkSession, root: str) -> dict[str, str]:
     """Run parameters as a dict (a handful of configuration rows)."""
-
-    def load():
-        rows = read_table(spark, root, "job_params").collect()
-        return {r["param_key"]: r["param_value"] for r in rows}
-
-    return dict(_cached(spark, root, "job_params", load))
+    return {r["param_key"]: r["param_value"] for r in read_table(spark, root, "job_params").collect()}
 
 
 def payables_layout(spark: SparkSession, root: str, name: str | None = None) -> Layout:
     if name is None:
         name = job_params(spark, root).get("layout_name", DEFAULT_LAYOUT)
-    return _cached(
-        spark, root, f"layout:{name}",
-        lambda: load_layout(read_table(spark, root, "record_layouts"), name),
-    )
+    return load_layout(read_table(spark, root, "record_layouts"), name)
 
 
 def payables_rules(spark: SparkSession, root: str) -> list[Rule]:
-    return list(
-        _cached(spark, root, "rules", lambda: rules_from_table(read_table(spark, root, "column_rules")))
-    )
+    return rules_from_table(read_table(spark, root, "column_rules"))
 
 
 def feed_records(spark: SparkSession, root: str) -> DataFrame:
@@ -170,9 +149,7 @@ def with_batch_params(
             F.col("logical_batch_id").alias("__rule_batch_id"),
         )
     per_file = per_file.join(batches, on=["__rule_feed_file", "__rule_partition_dir"], how="left")
-    joined = join_small(
-        scanned, per_file, on=F.col("input_file_name") == F.col("__rule_uri"), how="left"
-    )
+    joined = scanned.join(per_file, on=F.col("input_file_name") == F.col("__rule_uri"), how="left")
     params = {
         "partitionReadPath": SqlExpr("`__rule_read_path`"),
         "originFeedFile": SqlExpr("`__rule_feed_file`"),

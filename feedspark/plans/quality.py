@@ -11,7 +11,7 @@ from feedspark.functions import decode
 from feedspark.functions import paths as P
 from feedspark.operators.graph import component_sizes, connected_components
 from feedspark.plans.payables import feed_records, job_params, payables_layout, payables_named
-from feedspark.session import join_small, read_table, scratch_path
+from feedspark.session import read_table, scratch_path
 from feedspark.sources.records import full_slices, scan_records
 
 # Zero-based offset of the upstream duplicate flag; resent copies differ only there.
@@ -32,7 +32,7 @@ def record_content(bytes_col: str = "record_bytes", flag_offset: int = DUPLICATE
 def landing_order(records: DataFrame, listing: DataFrame) -> DataFrame:
     """Records with their file's modification time (NULL when the file is unlisted)."""
     files = listing.select(F.col("path").alias("file_uri"), "modification_time")
-    return join_small(records, files, on="file_uri", how="left")
+    return records.join(files, on="file_uri", how="left")
 
 
 def _earliest_copy() -> F.Column:
@@ -129,10 +129,11 @@ def split_bad_records(records: DataFrame, layout, encoding: str = "ebcdic") -> t
 
 
 def quarantine_bad_records(spark: SparkSession, root: str) -> DataFrame:
-    """Bad records written to a quarantine table (good ones go on to the load)."""
+    """Bad records, written to a quarantine table; the good ones go to a table for the load."""
     layout = payables_layout(spark, root)
     encoding = job_params(spark, root).get("encoding", "ebcdic")
-    _, bad = split_bad_records(feed_records(spark, root), layout, encoding)
+    good, bad = split_bad_records(feed_records(spark, root), layout, encoding)
+    good.write.orc(scratch_path(spark, "loadable-records"))
     target = scratch_path(spark, "quarantine-records")
     bad.write.orc(target)
     return spark.read.schema(

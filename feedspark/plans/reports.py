@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from feedspark.functions import paths as P
 from feedspark.functions.dates import julian_to_date
 from feedspark.plans.payables import payables_named
-from feedspark.session import join_small, read_table
+from feedspark.session import read_table
 
 
 def _records(spark: SparkSession, root: str) -> DataFrame:
@@ -106,7 +106,7 @@ def discount_mismatch(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-AGING_BUCKETS = (("not_due", None, 0), ("1-30", 1, 30), ("31-60", 31, 60), ("61-90", 61, 90))
+
 
 
 def invoice_aging(spark: SparkSession, root: str) -> DataFrame:
@@ -190,7 +190,7 @@ def vendor_running_cost(spark: SparkSession, root: str) -> DataFrame:
         .filter(F.col("vendor_id").isNotNull())
         .select("file_uri", "record_index", "vendor_id", "invoice_cost")
     )
-    recs = join_small(recs, listing, on="file_uri", how="left")
+    recs = recs.join(listing, on="file_uri", how="left")
     recs = recs.withColumn("unlisted", F.col("modification_time").isNull()).withColumn(
         "block", F.floor(F.col("record_index") / RUNNING_BLOCK)
     )
@@ -218,7 +218,9 @@ def vendor_running_cost(spark: SparkSession, root: str) -> DataFrame:
         F.sum(cost).over(within).alias("local_cost"),
         F.row_number().over(Window.partitionBy(*block_key).orderBy("record_index")).alias("local_seq"),
     )
-    joined = local.join(offsets, on=block_key, how="inner")
+    # The modification time belongs to the file and may be NULL, which never equals itself.
+    offsets = offsets.drop("unlisted", "modification_time")
+    joined = local.join(offsets, on=["vendor_id", "file_uri", "block"])
     return joined.select(
         "file_uri",
         "record_index",

@@ -1,4 +1,4 @@
-"""Session-level helpers: table loading, shared scratch folders, checked joins."""
+"""Session-level helpers: table loading, shared scratch folders."""
 
 from __future__ import annotations
 
@@ -8,12 +8,6 @@ import uuid
 import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest row count a join side may have before it is broadcast. Sides are
-# counted first (bounded by ``limit``), so a side that grows with the data
-# falls back to a shuffled join instead of overwhelming the driver.
-BROADCAST_MAX_ROWS = 200_000
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -50,30 +44,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counts at most max_rows+1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def join_small(
-    big: DataFrame,
-    small: DataFrame,
-    on,
-    how: str = "inner",
-    max_rows: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
-    """Join ``big`` with a side that is usually small.
-
-    The small side is cached and counted; it is broadcast only when its row
-    count is within ``max_rows``. Otherwise a shuffled join is used, where
-    adaptive execution splits skewed keys.
-    """
-    small = small.persist()
-    if is_small(small, max_rows):
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
-
-
 _SHIPPED: set[str] = set()
 
 

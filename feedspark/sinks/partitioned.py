@@ -18,6 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Where partitioned tables keep rows without a partition value.
+DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 SAVE_MODES = ("append", "overwrite", "errorifexists")
 
 
@@ -50,7 +52,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 @dataclass(frozen=True)
 class PartitionOutcome:
-    value: str
+    value: str | None
     outcome: str  # 'written' or 'exists'
 
 
@@ -63,18 +65,21 @@ def write_partitioned(
 ) -> list[PartitionOutcome]:
     """Write ``df`` under ``root`` partitioned by ``key`` with a per-partition save mode.
 
-    Returns one outcome per partition value of the batch. Only the distinct
-    partition values of the batch reach the driver (one per hour written).
+    In ``errorifexists`` mode returns one outcome per partition value of the batch;
+    only those distinct values reach the driver (one per hour written). The other
+    modes write everything, in one pass over ``df``, and return nothing. Rows
+    without a value go to the table's default partition.
     """
     mode = parse_save_mode(mode)
     spark = df.sparkSession
-    values = [r[0] for r in df.select(F.col(key).cast("string")).distinct().collect()]
     writer_df = df
-    refused: list[str] = []
+    values: list[str | None] = []
+    refused: list[str | None] = []
     if mode == "errorifexists":
-        refused = [v for v in values if path_exists(spark, partition_dir(root, key, v))]
-        if refused:
-            writer_df = df.filter(~F.col(key).cast("string").isin(*refused))
+        value = F.col(key).cast("string")
+        values = [r[0] for r in df.select(value).distinct().collect()]
+        refused = [v for v in values if path_exists(spark, partition_dir(root, key, DEFAULT_PARTITION if v is None else v))]
+        writer_df = df.filter(~F.coalesce(value, F.lit(DEFAULT_PARTITION)).isin([DEFAULT_PARTITION if v is None else v for v in refused]))
     writer = writer_df.write.partitionBy(key).format(fmt)
     if mode == "overwrite":
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(root)

@@ -5,7 +5,7 @@ column, so no file is read on the driver. Each file is cut into
 record-aligned byte ranges; the ranges (a small table) are spread over tasks,
 and each task reads only its ranges, so one huge file is read by many tasks
 in parallel. Files named ``*.gz`` whose first bytes are the gzip magic are not
-splittable: each is one range, decompressed as a stream in its task.
+splittable: the task of its first range expands all of it as a stream.
 
 Output: ``file_uri``, ``record_index``, ``record_bytes``, the same shape as a
 table of slices, so every scan and job works on either. A trailing partial
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedspark.session import ship_package
-from feedspark.sources.gzip import GZIP_MAGIC, gunzip_stream
+from feedspark.sources.gzip import GZIP_MAGIC, OUTPUT_BYTES, cut_records, file_records
 
 SLICE_SCHEMA = "file_uri string, record_index bigint, record_bytes binary"
 
@@ -50,34 +50,31 @@ def _open(uri: str):
 def _read_ranges(record_length: int):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for uri, start, end in zip(
-                batch.column("path").to_pylist(),
-                batch.column("start").to_pylist(),
-                batch.column("end").to_pylist(),
-            ):
+            for uri, start, end in zip(*(batch.column(c).to_pylist() for c in ("path", "start", "end"))):
                 fs, local = _open(uri)
                 with fs.open_input_file(local) as f:
-                    f.seek(start)
-                    head = f.read(min(2, end - start))
-                    if uri.endswith(".gz") and start == 0 and head == GZIP_MAGIC:
-                        f.seek(0)
-                        chunks = iter(lambda: f.read(1 << 20), b"")
-                        data = b"".join(gunzip_stream(chunks))
-                        first = 0
-                    else:
-                        data = head + f.read(end - start - len(head))
-                        first = start // record_length
-                pieces = [data[i:i + record_length] for i in range(0, len(data), record_length)]
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "file_uri": [uri] * len(pieces),
-                        "record_index": list(range(first, first + len(pieces))),
-                        "record_bytes": pieces,
-                    },
-                    schema=pa.schema(
-                        [("file_uri", pa.string()), ("record_index", pa.int64()), ("record_bytes", pa.binary())]
-                    ),
-                )
+
+                    def chunks(begin: int = 0, until: int | None = None) -> Iterator[bytes]:
+                        f.seek(begin)
+                        while until is None or begin < until:
+                            data = f.read(OUTPUT_BYTES if until is None else min(OUTPUT_BYTES, until - begin))
+                            if not data:
+                                return
+                            begin += len(data)
+                            yield data
+
+                    if uri.endswith(".gz") and f.read(2) == GZIP_MAGIC:
+                        if start == 0:  # the first range expands the whole file
+                            yield from file_records(uri, chunks, record_length)
+                        continue
+                    at = start // record_length
+                    for records in cut_records(chunks(start, end), record_length):
+                        n = len(records)
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array([uri] * n), pa.array(range(at, at + n), pa.int64()), pa.array(records, pa.binary())],
+                            ["file_uri", "record_index", "record_bytes"],
+                        )
+                        at += n
 
     return read
 
@@ -94,18 +91,11 @@ def read_feed_files(
     ship_package(spark)
     listing = list_feed_files(spark, path, pattern).filter(F.col("length") > 0)
     span = record_length * records_per_range
-    whole = F.col("path").endswith(".gz")
-    chunks = F.when(whole, F.lit(1)).otherwise(F.ceil(F.col("length") / F.lit(span)).cast("int"))
-    ranges = (
-        listing.select("path", "length", F.explode(F.sequence(F.lit(0), chunks - 1)).alias("chunk"))
-        .select(
-            "path",
-            F.when(whole, F.lit(0)).otherwise(F.col("chunk") * span).cast("long").alias("start"),
-            F.when(whole, F.col("length"))
-            .otherwise(F.least(F.col("length"), (F.col("chunk") + 1) * span))
-            .cast("long")
-            .alias("end"),
-        )
+    chunks = F.ceil(F.col("length") / F.lit(span)).cast("int")
+    ranges = listing.select("path", "length", F.explode(F.sequence(F.lit(0), chunks - 1)).alias("chunk")).select(
+        "path", (F.col("chunk") * span).cast("long").alias("start"), F.least("length", (F.col("chunk") + 1) * span).cast("long").alias("end")
     )
-    ranges = ranges.repartition(max(1, spark.sparkContext.defaultParallelism), "path", "start")
+    # About one task per range of the usual size, however many small files there are.
+    total = listing.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
+    ranges = ranges.repartition(max(spark.sparkContext.defaultParallelism, -(-total // span)), "path", "start")
     return ranges.mapInArrow(_read_ranges(record_length), SLICE_SCHEMA)

@@ -9,46 +9,116 @@ so each compressed file is one task; plain files stay fully parallel.
 
 from __future__ import annotations
 
+import logging
 import zlib
-from typing import Iterator
+from typing import Callable, Iterable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedspark.session import join_small, ship_package
+from feedspark.session import ship_package
+
+log = logging.getLogger(__name__)
 
 GZIP_MAGIC = b"\x1f\x8b"
+SLICES = "file_uri string, record_index long, record_bytes binary"
+# Bytes that leave a file or a decompressor at once.
+OUTPUT_BYTES = 1 << 20
 
 
 def is_gzip_name(uri_col: str = "file_uri"):
     return F.col(uri_col).endswith(".gz")
 
 
-def _reslice(record_length: int):
-    def gunzip_file(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("record_index")
-        uri = pdf["file_uri"].iloc[0]
-        inflater = zlib.decompressobj(16 + zlib.MAX_WBITS)
-        pending = b""
-        out_bytes: list[bytes] = []
-        for chunk in pdf["record_bytes"]:
-            pending += inflater.decompress(bytes(chunk))
-            whole = len(pending) - len(pending) % record_length
-            out_bytes.extend(pending[i:i + record_length] for i in range(0, whole, record_length))
-            pending = pending[whole:]
-        pending += inflater.flush()
+def gunzip_stream(chunks: Iterable[bytes]) -> Iterator[bytes]:
+    """Decompress a gzip byte stream of one or more members, chunk by chunk.
+
+    Raises ``EOFError`` when the stream ends inside a member and ``zlib.error``
+    when it is damaged.
+    """
+    inflater = zlib.decompressobj(16 + zlib.MAX_WBITS)
+    started = False
+    for chunk in chunks:
+        while chunk:
+            started = True
+            data = inflater.decompress(chunk, OUTPUT_BYTES)
+            if data:
+                yield data
+            chunk = inflater.unconsumed_tail
+            if inflater.eof:
+                chunk = inflater.unused_data.lstrip(b"\0")  # members may be padded
+                inflater = zlib.decompressobj(16 + zlib.MAX_WBITS)
+                started = bool(chunk)
+    while started and not inflater.eof and (data := inflater.decompress(inflater.unconsumed_tail, OUTPUT_BYTES)):
+        yield data
+    if started and not inflater.eof:
+        raise EOFError("the gzip stream ends early")
+
+
+def cut_records(data: Iterable[bytes], record_length: int) -> Iterator[list[bytes]]:
+    """Records of a byte stream, chunk by chunk; the last one may be short."""
+    pending = b""
+    for chunk in data:
+        pending += chunk
         whole = len(pending) - len(pending) % record_length
-        out_bytes.extend(pending[i:i + record_length] for i in range(0, whole, record_length))
-        if len(pending) > whole:
-            out_bytes.append(pending[whole:])  # a short tail fails the file later
-        return pd.DataFrame(
-            {
-                "file_uri": [uri] * len(out_bytes),
-                "record_index": list(range(len(out_bytes))),
-                "record_bytes": out_bytes,
-            }
+        if whole:
+            yield [pending[i : i + record_length] for i in range(0, whole, record_length)]
+        pending = pending[whole:]
+    if pending:
+        yield [pending]
+
+
+def file_records(name: str, chunks: Callable[[], Iterable[bytes]], record_length: int) -> Iterator[pa.RecordBatch]:
+    """Slices of one file, expanded first when it is named ``.gz`` and really is gzip.
+
+    ``chunks`` starts reading the file. A gzip is read to its end once before any
+    slice leaves, so a damaged one gives no rows; it is reported as a warning.
+    """
+    first = next(iter(chunks()), b"")
+    zipped = name.endswith(".gz") and first.startswith(GZIP_MAGIC)
+    if zipped:
+        try:
+            for _ in gunzip_stream(chunks()):
+                pass
+        except (EOFError, zlib.error) as e:
+            log.warning("cannot expand %s: %s", name, e)
+            return
+    at = 0
+    for records in cut_records(gunzip_stream(chunks()) if zipped else chunks(), record_length):
+        n = len(records)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([name] * n), pa.array(range(at, at + n), pa.int64()), pa.array(records, pa.binary())],
+            ["file_uri", "record_index", "record_bytes"],
         )
+        at += n
+
+
+def content_slices(files: DataFrame, record_length: int) -> DataFrame:
+    """Record slices of whole files given as ``path`` and ``content``, as the ``binaryFile`` source reads them.
+
+    Empty and NULL contents give no rows, a last slice may be short, and gzip files
+    that cannot be expanded are left out with a warning.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, content in zip(batch.column(0), batch.column(1)):
+                view = memoryview(content.as_buffer() or b"")
+                yield from file_records(
+                    name.as_py(), lambda: (bytes(view[i : i + OUTPUT_BYTES]) for i in range(0, len(view), OUTPUT_BYTES)), record_length
+                )
+
+    ship_package(files.sparkSession)
+    return files.select("path", "content").mapInArrow(cut, SLICES)
+
+
+def _reslice(record_length: int):
+    def gunzip_file(table: pa.Table) -> pa.Table:
+        table = table.sort_by("record_index")
+        chunks = table.column("record_bytes").to_pylist()
+        parts = list(file_records(table.column("file_uri")[0].as_py(), lambda: iter(chunks), record_length))
+        return pa.Table.from_batches(parts, pa.schema([("file_uri", pa.string()), ("record_index", pa.int64()), ("record_bytes", pa.binary())]))
 
     return gunzip_file
 
@@ -66,22 +136,7 @@ def gz_feed_slices(records: DataFrame, record_length: int) -> DataFrame:
         .select("file_uri")
         .distinct()
     )
-    plain = join_small(gz, compressed, on="file_uri", how="left_anti")
-    zipped = join_small(gz, compressed, on="file_uri", how="left_semi")
-    inflated = zipped.groupBy("file_uri").applyInPandas(
-        _reslice(record_length),
-        schema="file_uri string, record_index long, record_bytes binary",
-    )
+    plain = gz.join(compressed, on="file_uri", how="left_anti")
+    zipped = gz.join(compressed, on="file_uri", how="left_semi")
+    inflated = zipped.groupBy("file_uri").applyInArrow(_reslice(record_length), SLICES)
     return plain.unionByName(inflated)
-
-
-def gunzip_stream(chunks: Iterator[bytes]) -> Iterator[bytes]:
-    """Decompress a gzip byte stream chunk by chunk."""
-    inflater = zlib.decompressobj(16 + zlib.MAX_WBITS)
-    for chunk in chunks:
-        data = inflater.decompress(chunk)
-        if data:
-            yield data
-    tail = inflater.flush()
-    if tail:
-        yield tail

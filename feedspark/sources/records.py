@@ -18,17 +18,11 @@ from pyspark.sql import functions as F
 
 from feedspark.functions import decode
 from feedspark.layout import Item, Layout
-from feedspark.session import join_small
 
 INPUT_FILE_COLUMN = "input_file_name"
 
-# Per-record strings every field slice is cut from (computed once per record).
-_TEXT = "__record_text"
-_DIGITS = "__record_digits"
-_HEX = "__record_hex"
 
-
-def decode_item_sql(src: decode.Source, item: Item) -> str:
+def decode_item_sql(src: decode.FieldSource, item: Item) -> str:
     """SQL for one leaf item; an ``OCCURS n`` leaf becomes an array of n values."""
     if item.occurs:
         parts = [
@@ -39,7 +33,7 @@ def decode_item_sql(src: decode.Source, item: Item) -> str:
     return decode.field_sql(src, item.offset, item.length, item.picture)
 
 
-def _item_sql(src: decode.Source, item: Item) -> str | None:
+def _item_sql(src: decode.FieldSource, item: Item) -> str | None:
     if not item.is_group:
         return decode_item_sql(src, item)
     members = []
@@ -55,7 +49,7 @@ def _item_sql(src: decode.Source, item: Item) -> str | None:
 
 
 def layout_sql(
-    src: decode.Source,
+    src: decode.FieldSource,
     layout: Layout,
     collapse_root: bool = True,
     fields: Iterable[str] | None = None,
@@ -80,30 +74,6 @@ def layout_sql(
     return out
 
 
-def record_strings(
-    records: DataFrame,
-    *,
-    encoding: str = "ebcdic",
-    bytes_col: str = "record_bytes",
-    keep: Sequence[str] = (),
-) -> tuple[DataFrame, decode.RecordSource]:
-    """Add the per-record text, digit and hex strings that fields are cut from.
-
-    Returns the projected frame (``keep`` columns plus the three strings) and
-    the :class:`~feedspark.functions.decode.RecordSource` reading them. A
-    following ``selectExpr`` of field SQL stays in the same generated stage,
-    and strings no field reads are pruned away.
-    """
-    b = decode.quote_name(bytes_col)
-    staged = records.selectExpr(
-        *[decode.quote_name(c) for c in dict.fromkeys(keep)],
-        f"{decode.text_chars_sql(b, encoding)} AS {_TEXT}",
-        f"{decode.digit_chars_sql(b, encoding)} AS {_DIGITS}",
-        f"hex({b}) AS {_HEX}",
-    )
-    return staged, decode.RecordSource(_TEXT, _DIGITS, _HEX)
-
-
 def full_slices(records: DataFrame, length: int, bytes_col: str = "record_bytes") -> DataFrame:
     """Slices of exactly ``length`` bytes."""
     return records.filter(F.octet_length(F.col(bytes_col)) == F.lit(length))
@@ -131,12 +101,11 @@ def complete_files(
 ) -> DataFrame:
     """Slices of files whose every slice is ``length`` bytes long.
 
-    A truncated file fails as a whole. Only truncated files are collected
-    (one row each), so the anti join normally broadcasts; a feed with very
-    many truncated files falls back to a shuffled anti join.
+    A truncated file fails as a whole. Spark picks the anti join by the number
+    of truncated files.
     """
     short = files_with_short_slices(records, length, bytes_col, file_col)
-    return join_small(records, short, on=file_col, how="left_anti")
+    return records.join(short, on=file_col, how="left_anti")
 
 
 def scan_records(
@@ -182,11 +151,9 @@ def scan_records(
             collapse_root=collapse_root,
             bytes_col=bytes_col,
             keep=(*keep, INPUT_FILE_COLUMN),
+            fields=fields,
         )
         cols = [c for c in out.columns if c != INPUT_FILE_COLUMN] + [INPUT_FILE_COLUMN]
-        if fields is not None:
-            wanted = {f.upper() for f in fields} | {k.upper() for k in keep} | {INPUT_FILE_COLUMN.upper()}
-            cols = [c for c in cols if c.upper() in wanted]
         return out.select(*cols)
     if engine != "native":
         raise ValueError(f"unknown engine {engine!r}")

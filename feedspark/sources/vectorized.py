@@ -13,16 +13,17 @@ Narrow scans keep the native expressions, which Catalyst prunes per query.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Iterator, Sequence
+from typing import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from feedspark.functions.decode import quote_name, sql_string
+from feedspark.functions.decode import ASCII_SIGNED_DIGITS, FieldSource, quote_name, sql_string
 from feedspark.layout import Item, Layout, Picture
 from feedspark.session import ship_package
+from feedspark.sources.records import decode_item_sql
 
 _CP037 = bytes(range(256)).decode("cp037")
 
@@ -101,17 +102,25 @@ def _to_arrow(value: np.ndarray, valid: np.ndarray, picture: Picture) -> pa.Arra
     return pa.array(value.astype(np.int64), mask=mask)
 
 
+# Place of each byte in the list of signed ASCII digits, -1 for all others.
+_ASCII_SIGNED = np.array([ASCII_SIGNED_DIGITS.find(chr(b)) for b in range(256)], dtype=np.int64)
+
+
 def _powers(k: int) -> np.ndarray:
     return (10 ** np.arange(k - 1, -1, -1, dtype=np.int64)).astype(np.int64)
 
 
 def _zoned(m: np.ndarray, picture: Picture, encoding: str) -> pa.Array:
     d0 = _DIGIT0[encoding]
-    if picture.signed and encoding == "ebcdic":
+    if picture.signed:
         body, last = m[:, :-1], m[:, -1]
-        zone, low = last >> 4, last & 0x0F
-        sign_ok = np.isin(zone, (0xC, 0xD, 0xF)) & (low <= 9)
-        negative = zone == 0xD
+        if encoding == "ebcdic":
+            zone, low = last >> 4, last & 0x0F
+            sign_ok = np.isin(zone, (0xC, 0xD, 0xF)) & (low <= 9)
+            negative = zone == 0xD
+        else:
+            place = _ASCII_SIGNED[last]
+            low, sign_ok, negative = place % 10, place >= 0, (place >= 10) & (place < 20)
         is_digit = (body >= d0) & (body <= d0 + 9)
         leading = np.cumprod(body == _SPACE[encoding], axis=1).astype(bool)
         valid = sign_ok & (is_digit | leading).all(axis=1)
@@ -133,8 +142,6 @@ def _packed(m: np.ndarray, picture: Picture) -> pa.Array:
     digits, sign = nib[:, :-1], nib[:, -1]
     signs = (0xC, 0xD, 0xF) if picture.signed else (0xC, 0xF)
     valid = (digits <= 9).all(axis=1) & np.isin(sign, signs)
-    if digits.shape[1] > 18:
-        digits = digits[:, -18:]
     value = np.where(valid[:, None], digits, 0) @ _powers(digits.shape[1])
     value = np.where(sign == 0xD, -value, value)
     return _to_arrow(value, valid, picture)
@@ -195,6 +202,11 @@ def _batch_decoder(specs: Sequence[FieldSpec], keep: Sequence[str], bytes_col: s
     return decode_batches
 
 
+def _digits(item: Item) -> int:
+    """Digits that a number's bytes can hold."""
+    return {"zoned": item.length, "packed": 2 * item.length - 1}.get(item.picture.kind, 0)
+
+
 def _leaf_name(item: Item) -> str:
     return f"__leaf_{item.seq}"
 
@@ -207,26 +219,42 @@ def scan_vectorized(
     collapse_root: bool = True,
     bytes_col: str = "record_bytes",
     keep: Sequence[str] = (),
+    fields: Iterable[str] | None = None,
 ) -> DataFrame:
-    """Decode every leaf of ``layout`` for records that are all full length.
+    """Decode ``layout`` for records that are all full length.
 
     Leaves are decoded flat in Arrow batches; groups are rebuilt as structs by
-    a native projection afterwards. ``keep`` columns pass through.
+    a native projection afterwards. ``keep`` columns pass through. ``fields``
+    restricts the top-level columns, and only their leaves are decoded. Numbers
+    with more digits than 64 bits hold are decoded by native expressions.
     """
     ship_package(full_records.sparkSession)
     encoding = encoding.lower()
-    specs = [
-        FieldSpec(_leaf_name(i), i.offset, i.length, i.picture, i.occurs or 0)
-        for i in layout.items
-        if not i.is_group and not (i.is_filler)
-    ]
+    wanted = None if fields is None else {f.upper() for f in fields}
+    top = [c for c in layout.root.children if not collapse_root or wanted is None or c.column.upper() in wanted]
+
+    def leaves(items: Iterable[Item]) -> Iterator[Item]:
+        for item in items:
+            if item.is_group:
+                yield from leaves(item.children)
+            elif not item.is_filler:
+                yield item
+
+    read = list(leaves(top))
+    wide = {i.seq for i in read if _digits(i) > 18}
+    specs = [FieldSpec(_leaf_name(i), i.offset, i.length, i.picture, i.occurs or 0) for i in read if i.seq not in wide]
+    native = FieldSource(quote_name(bytes_col), encoding)
     source = full_records.select(*keep, bytes_col)
+    if wide:
+        keep = [*keep, bytes_col]
     schema = T.StructType(
         [source.schema[k] for k in keep] + [T.StructField(s.name, _spark_type(s)) for s in specs]
     )
     flat = source.mapInArrow(_batch_decoder(specs, list(keep), bytes_col, layout.record_length, encoding), schema)
 
     def build(item: Item) -> str | None:
+        if item.seq in wide:
+            return decode_item_sql(native, item)
         if not item.is_group:
             return quote_name(_leaf_name(item))
         members = []
@@ -240,7 +268,7 @@ def scan_vectorized(
 
     if collapse_root:
         exprs = []
-        for child in layout.root.children:
+        for child in top:
             if child.is_filler and not child.is_group:
                 continue
             sql = build(child)
@@ -248,4 +276,5 @@ def scan_vectorized(
                 exprs.append(f"{sql} AS {quote_name(child.column)}")
     else:
         exprs = [f"{build(layout.root)} AS {quote_name(layout.root.column)}"]
-    return flat.selectExpr(*[quote_name(k) for k in keep], *exprs)
+    passed = [k for k in keep if not wide or k != bytes_col]
+    return flat.selectExpr(*[quote_name(k) for k in passed], *exprs)
