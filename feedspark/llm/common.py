@@ -46,6 +46,19 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sampled(df: DataFrame, key: str, limit: int, seed: int = 0) -> DataFrame:
+    """At most ``limit`` rows, chosen by a hash of ``key``: the same ones in every run.
+
+    Most other rows are dropped where they are read, so what is sorted and sent on
+    does not grow with the table.
+    """
+    rows = df.count()
+    order = F.xxhash64(key, F.lit(seed))
+    if rows > limit:
+        df = df.filter(F.pmod(order, F.lit(1_000_000)) <= 1_000_000 * (1.2 * limit + 100) / rows)
+    return df.orderBy(order, key).limit(limit)
+
+
 def remainder(column: str, divisor: int):
     """CRC-32 of an id written as text, modulo ``divisor``: a stable fold number."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % divisor

@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedspark.llm.common import sampled
+
 # Labelled documents that a classifier is fitted on, at most. They are picked by a hash of
 # their id, so the choice is the same in every run.
 MAX_LABELLED = 12_000
@@ -18,7 +20,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, learn_from:
     largest counts. A NULL text is the empty text.
     """
     known = labels.filter(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & learn_from).groupBy("doc_id").agg(F.max(label).alias("label"))
-    picked = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+    picked = sampled(known, "doc_id", limit)
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(picked), "doc_id").select("doc_id", "text", "label")
     found = rows.toPandas().sort_values(["doc_id", "text"])
     return found["text"].tolist(), found["label"].to_numpy(dtype=np.float64)

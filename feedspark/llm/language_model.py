@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedspark.llm.common import map_batches, saved, slices, texts
+from feedspark.llm.common import map_batches, sampled, saved, slices, texts
 
 STATES = 8
 # Words with an emission of their own; the next number stands for all rare words.
@@ -60,6 +60,22 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return map_batches(docs.select("text"), _count_rows, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def frequent_words(counts: DataFrame, most: int = FREQUENT) -> DataFrame:
+    """The words above a count that at most ``most`` words reach.
+
+    The limit is found from how many words have counts of each size, in steps of a
+    sixteenth of a power of two, so no task sorts or sends its own list of top words.
+    """
+    size = F.floor(F.log2("n") * 16)
+    total, least = 0, None
+    for row in sorted(counts.groupBy(size.alias("size")).count().collect(), reverse=True):
+        total += row["count"]
+        if total > most:
+            break
+        least = row["size"]
+    return counts.filter(size >= least) if least is not None else counts.limit(0)
+
+
 def _encode_rows(batches: Iterator[pa.RecordBatch], frequent) -> Iterator[pa.RecordBatch]:
     """Word numbers of each text, its rare words, and what its frequent words add to the counts."""
     words, counts = frequent.value
@@ -174,7 +190,7 @@ def _expected_rows(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.Reco
 def train(encoded: DataFrame, share: np.ndarray) -> Model:
     """Baum-Welch over the rows that may be learnt; ``share`` is each word number's part of all tokens."""
     learnt = encoded.filter("learnt").select("doc_id", "ids")
-    start = learnt.orderBy(F.xxhash64("doc_id"), "doc_id").limit(START_TEXTS).toPandas()
+    start = sampled(learnt, "doc_id", START_TEXTS).toPandas()
     model = Model.untrained(share)
     if start.empty:
         return model
@@ -212,7 +228,7 @@ def score_texts(docs: DataFrame, learn_from: Column | None = None) -> DataFrame:
     marked = docs.select("doc_id", "text", F.coalesce(F.lit(True) if learn_from is None else learn_from, F.lit(False)).alias("learnt"))
     counts = saved(word_counts(marked.filter("learnt")), "word-counts")
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
+    top = frequent_words(counts).toPandas()
     frequent = np.array(top["n"], np.int64)
     shared = spark.sparkContext.broadcast(([bytes(w) for w in top["word"]], frequent))
     encoded = saved(map_batches(marked.select("doc_id", "text", "learnt"), partial(_encode_rows, frequent=shared), ENCODED), "encoded")

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedspark.llm.common import map_batches, saved, slices
+from feedspark.llm.common import map_batches, sampled, saved, slices
 
 NEIGHBOURS = 20
 # Vectors that the tree is fitted on, at most, and vectors per leaf that it aims for.
@@ -175,7 +175,7 @@ def _trial_rows(batches: Iterator[pa.RecordBatch], trials, count: int) -> Iterat
 def calibrated_visits(rows: DataFrame, searches: DataFrame, tree: Tree, count: int, recall: float) -> int:
     """Leaves to visit so that they hold ``recall`` of the neighbours that some searches find among all rows."""
     spark = rows.sparkSession
-    picked = searches.orderBy(F.xxhash64("vec_id", F.lit(1)), "vec_id").limit(TRIALS).toPandas()
+    picked = sampled(searches, "vec_id", TRIALS, seed=1).toPandas()
     if picked.empty:
         return 1
     ids, vectors = picked["vec_id"].to_numpy(), _matrix(picked["embedding"].tolist())
@@ -203,7 +203,7 @@ def nearest(vectors: DataFrame, is_search: Column, count: int = NEIGHBOURS, reca
     rows = saved(usable(vectors.select("vec_id", "embedding")), "vectors")
     squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
     size, longest = rows.agg(F.count(F.lit(1)), F.coalesce(F.max(squares), F.lit(0.0))).first()
-    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toPandas()
+    sample = sampled(rows, "vec_id", SAMPLE).toPandas()
     tree = Tree(_levelled(_matrix(sample["embedding"].tolist()), longest), max(4.0, LEAF_ROWS * len(sample) / max(size, 1)))
     shared = spark.sparkContext.broadcast(tree)
     indexed = saved(map_batches(rows, partial(_leaf_rows, tree=shared, longest=longest), "vec_id long, embedding array<float>, leaf long"), "leaves")
