@@ -47,6 +47,7 @@ def inputs(some: list[str], rows: WordRows) -> tuple[np.ndarray, np.ndarray, np.
     split = [text.split() for text in some]
     count = np.fromiter(map(len, split), np.int64, len(split))
     statistics = np.zeros((len(some), STATISTICS), np.float32)
+    statistics[:, -1] = 1
     full = np.flatnonzero(count)
     flat = [w for words in split for w in words]
     if not flat:
@@ -64,14 +65,13 @@ def inputs(some: list[str], rows: WordRows) -> tuple[np.ndarray, np.ndarray, np.
     for i in full.tolist():
         text, words = some[i], split[i]
         lines = text.split("\n")
-        statistics[i, 2 * LOOKS + 1 :] = (
+        statistics[i, 2 * LOOKS + 1 : -1] = (
             len(set(words)) / len(words),
             len(set(lines)) / len(lines),
             min(3.0, len(words) / len(lines) / 30),
             np.log1p(len(words)) / 5,
             np.log1p(len(text)) / 8,
             (text.count(".") + text.count(",")) / len(words),
-            1.0,
         )
     return bucket, count, statistics
 
@@ -113,6 +113,7 @@ def fit(some: list[str], labels: np.ndarray) -> Machine:
     machine = Machine(random.normal(0, 0.01, (BUCKETS, width)).astype(np.float32), random.normal(0, 0.01, (STATISTICS, width)).astype(np.float32), centre, spread)
     machine.words[:, 0] = machine.statistics[:, 0] = 0
     if not some:
+        machine.words[:] = machine.statistics[:] = 0
         machine.statistics[-1, 0] = 10
     word_scale, statistic_scale = np.full((BUCKETS, width), 1e-4, np.float32), np.full((STATISTICS, width), 1e-2, np.float32)
     for _ in range(EPOCHS):
