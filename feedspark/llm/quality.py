@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedspark.llm.common import kept_rows, map_batches, slices, texts
-from feedspark.llm.labelled import MAX_LABELLED, labelled_sample
+from feedspark.llm.labelled import MAX_LABELLED, fitted_on_sample
 from feedspark.llm.words import WordRows
 
 BUCKETS = 1 << 16
@@ -105,7 +105,9 @@ def fit(some: list[str], labels: np.ndarray) -> Machine:
     prepared, order = [], random.permutation(len(some))
     for at in range(0, len(some), BATCH):
         some_rows = order[at : at + BATCH]
-        prepared.append((*inputs([some[i] for i in some_rows], rows), labels[some_rows]))
+        bucket, count, statistics = inputs([some[i] for i in some_rows], rows)
+        prepared.append((bucket.astype(np.uint16), count, statistics, labels[some_rows]))
+    rows.clear()
     seen = np.concatenate([p[2] for p in prepared]) if prepared else np.zeros((1, STATISTICS), np.float32)
     centre, spread = seen.mean(axis=0), np.maximum(seen.std(axis=0), 1e-3)
     centre[-1], spread[-1] = 0, 1
@@ -158,8 +160,7 @@ def _good_rows(batches: Iterator[pa.RecordBatch], machine) -> Iterator[pa.Record
 
 def fitted(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None, limit: int = MAX_LABELLED):
     """A broadcast machine, fitted on at most ``limit`` labelled documents whose ids satisfy ``learn_from``."""
-    some, wanted = labelled_sample(docs, labels, "quality", F.lit(True) if learn_from is None else learn_from, limit)
-    return docs.sparkSession.sparkContext.broadcast(fit(some, wanted))
+    return fitted_on_sample(docs, labels, "quality", learn_from, limit, fit)
 
 
 def quality(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None, limit: int = MAX_LABELLED) -> DataFrame:

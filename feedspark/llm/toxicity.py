@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedspark.llm.common import kept_rows, map_batches, slices, texts
-from feedspark.llm.labelled import MAX_LABELLED, labelled_sample
+from feedspark.llm.labelled import MAX_LABELLED, fitted_on_sample
 from feedspark.llm.words import WordRows
 
 WEIGHTS = 1 << 18
@@ -85,7 +85,7 @@ def fit(some: list[str], labels: np.ndarray) -> np.ndarray:
         features = [word_features(w) for w in number]
         size = np.fromiter(map(len, features), np.int64, len(features))
         flat = np.array([f for fs in features for f in fs], np.int64)
-        prepared.append((index.astype(np.int32), first, owner, np.repeat(np.arange(len(size)), size), flat, labels[rows]))
+        prepared.append((index.astype(np.int32), first, owner, np.repeat(np.arange(len(size), dtype=np.int32), size), flat.astype(np.int32), labels[rows]))
     for _ in range(EPOCHS):
         for index, first, owner, word, flat, wanted in prepared:
             total = np.bincount(word, weights[flat], int(index.max()) + 1)
@@ -148,8 +148,7 @@ def _clean_rows(batches: Iterator[pa.RecordBatch], weights) -> Iterator[pa.Recor
 
 def fitted(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None, limit: int = MAX_LABELLED):
     """Broadcast weights, fitted on at most ``limit`` labelled documents whose ids satisfy ``learn_from``."""
-    some, wanted = labelled_sample(docs, labels, "toxic", F.lit(True) if learn_from is None else learn_from, limit)
-    return docs.sparkSession.sparkContext.broadcast(fit(some, wanted))
+    return fitted_on_sample(docs, labels, "toxic", learn_from, limit, fit)
 
 
 def toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None, limit: int = MAX_LABELLED) -> DataFrame:
