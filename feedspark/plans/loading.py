@@ -16,17 +16,20 @@ from pyspark.sql import functions as F
 from feedspark.functions import paths as P
 from feedspark.plans import payables as pay
 from feedspark.plans.worklog import (
+    SUCCESS,
     WORK_LOG_COLUMNS,
     LoadWindow,
+    normalized_status,
     pending_batches_of,
     with_batch_context,
 )
 from feedspark.session import checkpoint_root, read_table, scratch_path
 from feedspark.sinks.partitioned import (
+    make_partitions,
     parse_save_mode,
-    partition_dir,
     path_exists,
     read_partitioned,
+    stored_partitions,
     write_partitioned,
 )
 from feedspark.sources.records import scan_records
@@ -132,14 +135,20 @@ def classify_batches(context: DataFrame, listing: DataFrame, record_length: int)
 
 
 def refuse_existing(classified: DataFrame, standard_root: str, key: str) -> DataFrame:
-    """Mark loadable batches as ``exists`` when the standard table already has their partition."""
-    spark = classified.sparkSession
-    value = P.partition_dir_value(F.col("file_read_path")).cast("string")
-    values = [r[0] for r in classified.filter("error_kind IS NULL").select(value).distinct().collect()]
-    taken = [v for v in values if v is not None and path_exists(spark, partition_dir(standard_root, key, v))]
-    exists = F.col("error_kind").isNull() & F.coalesce(value.isin(taken), F.lit(False))
-    return classified.withColumn("error_message", F.when(exists, F.concat(F.lit("partition exists: "), value)).otherwise(F.col("error_message"))).withColumn(
-        "error_kind", F.when(exists, "exists").otherwise(F.col("error_kind"))
+    """Mark loadable batches as ``exists`` when their partition is taken.
+
+    It is taken if the standard table has its directory, or if an earlier batch of
+    this run (by file name, then partition path) creates it.
+    """
+    order = F.struct("origin_feed_file", "sink_partition_path")
+    value = F.col(KEY).cast("string")
+    stored = F.coalesce(value.isin(stored_partitions(classified.sparkSession, standard_root, key)), F.lit(False))
+    first = classified.filter(F.col("error_kind").isNull()).groupBy(KEY).agg(F.min(order).alias("__first"))
+    exists = F.col("error_kind").isNull() & (stored | (order != F.col("__first")))
+    return classified.join(first, KEY, "left").select(
+        *[c for c in classified.columns if c not in ("error_kind", "error_message")],
+        F.when(exists, "exists").otherwise(F.col("error_kind")).alias("error_kind"),
+        F.when(exists, F.concat(F.lit("partition exists: "), value)).otherwise(F.col("error_message")).alias("error_message"),
     )
 
 
@@ -164,16 +173,24 @@ def stored_bytes(batches: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def refuse_incomplete(classified: DataFrame, listing: DataFrame, records: DataFrame) -> DataFrame:
-    """Mark loadable batches as ``incomplete`` when their slices do not add up to the listed length."""
+    """Mark loadable batches that cannot be stored whole.
+
+    ``incomplete``: their slices do not add up to the listed length;
+    ``no_partition``: their partition path gives no partition value.
+    """
     lengths = listing.groupBy(F.col("path").alias("file_read_path")).agg(F.max("length").alias("__listed"))
     joined = classified.join(stored_bytes(classified, records), "file_read_path", "left").join(lengths, "file_read_path", "left")
     stored = F.coalesce("__stored", F.lit(0))
     wrong = F.col("error_kind").isNull() & (stored != F.col("__listed"))
     text = F.format_string("%d of %d bytes present", stored, F.col("__listed"))
+    astray = F.col("error_kind").isNull() & F.col(KEY).isNull()
     return joined.select(
         *[c for c in classified.columns if c not in ("error_kind", "error_message")],
-        F.when(wrong, "incomplete").otherwise(F.col("error_kind")).alias("error_kind"),
-        F.when(wrong, text).otherwise(F.col("error_message")).alias("error_message"),
+        F.when(wrong, "incomplete").when(astray, "no_partition").otherwise(F.col("error_kind")).alias("error_kind"),
+        F.when(wrong, text)
+        .when(astray, F.concat(F.lit("no partition value: "), F.col("sink_partition_path")))
+        .otherwise(F.col("error_message"))
+        .alias("error_message"),
     )
 
 
@@ -247,6 +264,8 @@ def quarantine_failed_batches(spark: SparkSession, root: str) -> DataFrame:
 class LoadResult:
     loaded_batches: int
     failed_batches: int
+    # Every pending batch with its context, and why it was not loaded (error_kind, NULL if it was).
+    batches: DataFrame
 
 
 def incremental_load(
@@ -267,6 +286,7 @@ def incremental_load(
     """
     checkpoint_root(spark)
     params = pay.job_params(spark, root)
+    key = params.get("partition_column", KEY)
     mode = parse_save_mode(save_mode or params.get("save_mode", "append"))
     layout = pay.payables_layout(spark, root)
     work_log = spark.read.parquet(work_log_root)
@@ -275,7 +295,7 @@ def incremental_load(
     listing, slices = read_table(spark, root, "feed_listing"), pay.feed_records(spark, root)
     classified = refuse_incomplete(classify_batches(context, listing, layout.record_length), listing, slices)
     if mode == "errorifexists":
-        classified = refuse_existing(classified.checkpoint(), standard_root, params.get("partition_column", KEY))
+        classified = refuse_existing(classified.checkpoint(), standard_root, key)
     classified = classified.checkpoint()
     failed = classified.filter(F.col("error_kind").isNotNull())
     good = classified.filter(F.col("error_kind").isNull())
@@ -289,6 +309,7 @@ def incremental_load(
             F.col("origin_feed_file").alias("__rule_feed_file"),
             F.col("sink_partition_path").alias("__rule_partition_dir"),
             F.col("logical_batch_id").alias("__rule_batch_id"),
+            F.col(KEY).cast("string").alias("__rule_partition_value"),
         )
         records = slices.join(files.select("file_uri"), "file_uri", "left_semi")
         scanned = scan_records(
@@ -304,7 +325,7 @@ def incremental_load(
         )
         rows = pay.add_run_lineage(rows, pay.run_descriptor(params))
         # Batches whose partition exists are refused above, so what is left can be appended.
-        write_partitioned(rows, standard_root, params.get("partition_column", KEY), "append" if mode == "errorifexists" else mode)
+        write_partitioned(rows, standard_root, key, "append" if mode == "errorifexists" else mode)
     done = classified.select(
         *WORK_LOG_COLUMNS,
         F.lit(window.this_stage).alias("stage"),
@@ -313,7 +334,7 @@ def incremental_load(
         F.current_timestamp().alias("event_time"),
     )
     done.select(*work_log.columns).write.mode("append").parquet(work_log_root)
-    return LoadResult(n_good, n_failed)
+    return LoadResult(n_good, n_failed, classified)
 
 
 def incremental_payables_load(spark: SparkSession, root: str) -> DataFrame:
@@ -360,6 +381,47 @@ def restart_incremental_load(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def standard_partition_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, batches and exact cost of each partition that one incremental load stores, read back from the table."""
+    stored = incremental_payables_load(spark, root)
+    return stored.groupBy(F.col(KEY).cast("string").alias(KEY)).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct(F.struct("origin_feed_file", "source_path")).alias("batches"),
+        F.sum(F.col("invoice_cost").cast("decimal(11,2)")).alias("total_cost"),
+    )
+
+
+def guarded_incremental_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load only batches whose partition does not exist yet; what became of every pending batch.
+
+    The standard table starts with the partition directories that earlier loads
+    made by the work log, so their batches are refused and their content is kept.
+    """
+    base = scratch_path(spark, "guarded")
+    work_log_root, standard_root = f"{base}/work_log", f"{base}/standard"
+    work_log = read_table(spark, root, "work_log")
+    work_log.write.parquet(work_log_root)
+    loaded = work_log.filter((F.col("stage") == "standard") & (normalized_status() == SUCCESS))
+    values = loaded.select(P.partition_value("sink_partition_path").cast("string").alias("v")).dropna().distinct()
+    # One value an hour that was ever loaded.
+    make_partitions(spark, standard_root, KEY, [r.v for r in values.collect()])
+    result = incremental_load(spark, root, work_log_root, standard_root, f"{base}/error", "errorifexists")
+    key = ["origin_feed_file", "sink_partition_path"]
+    batches = result.batches.select(*key, "error_kind", F.col("partition_read_path").alias("source_path"))
+    if result.loaded_batches:
+        stored = spark.read.orc(standard_root).groupBy("origin_feed_file", "source_path").agg(F.count(F.lit(1)).alias("rows"))
+        batches = batches.join(stored, ["origin_feed_file", "source_path"], "left")
+    else:
+        batches = batches.withColumn("rows", F.lit(0).cast("long"))
+    written = F.col("error_kind").isNull()
+    return batches.select(
+        *key,
+        F.when(written, "written").when(F.col("error_kind") == "exists", "exists").otherwise("failed").alias("outcome"),
+        F.coalesce("rows", F.lit(0).cast("long")).alias("rows"),
+        F.when(written, SUCCESS).otherwise("FAILED").alias("logged_status"),
+    )
+
+
 # ---------------------------------------------------------------- current-state merge
 
 MERGE_KEY = ("vendor_id", "invoice")

@@ -121,7 +121,8 @@ def with_batch_params(
     ``files`` lists the URIs (a ``file_uri`` column; taken from ``scanned``
     when omitted). The batch id comes from the work log (one row per landed
     file) unless ``batches`` supplies it, with columns ``__rule_feed_file``,
-    ``__rule_partition_dir`` and ``__rule_batch_id``.
+    ``__rule_partition_dir`` and ``__rule_batch_id``; a column
+    ``__rule_partition_value`` there replaces the value cut from the URI.
 
     Returns the rows with helper columns, and the parameter map the rule set
     reads: partitionReadPath, originFeedFile, partnKeyYrHr and logicalBatchId.
@@ -148,6 +149,8 @@ def with_batch_params(
             F.col("sink_partition_path").alias("__rule_partition_dir"),
             F.col("logical_batch_id").alias("__rule_batch_id"),
         )
+    if "__rule_partition_value" in batches.columns:
+        per_file = per_file.drop("__rule_partition_value")
     per_file = per_file.join(batches, on=["__rule_feed_file", "__rule_partition_dir"], how="left")
     joined = scanned.join(per_file, on=F.col("input_file_name") == F.col("__rule_uri"), how="left")
     params = {

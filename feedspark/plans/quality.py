@@ -4,11 +4,12 @@ quarantine, sampling, approximations and linked records.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedspark.functions import decode
 from feedspark.functions import paths as P
+from feedspark.functions.dates import julian_to_date
 from feedspark.operators.graph import component_sizes, connected_components
 from feedspark.plans.payables import feed_records, job_params, payables_layout, payables_named
 from feedspark.session import read_table, scratch_path
@@ -63,6 +64,28 @@ def dedupe_resent_records(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def cash_requirements(spark: SparkSession, root: str) -> DataFrame:
+    """Cash needed per currency and due date, with the running total of the currency.
+
+    Resent copies of a record count once, so landing a file again changes nothing.
+    Invoices without a usable due date come last in the running total.
+    """
+    recs = payables_named(spark, root, keep=("record_bytes",))
+    once = (
+        recs.select(
+            record_content().alias("content"),
+            F.coalesce("currency_code", F.lit("")).alias("currency_code"),
+            julian_to_date("due_date").alias("due_date"),
+            F.coalesce("invoice_cost", F.lit(0).cast("decimal(11,2)")).alias("cost"),
+        )
+        # Copies agree in every column, so this keeps one of each and combines before its shuffle.
+        .distinct()
+    )
+    per_day = once.groupBy("currency_code", "due_date").agg(F.count(F.lit(1)).alias("invoices"), F.sum("cost").alias("amount"))
+    so_far = Window.partitionBy("currency_code").orderBy(F.col("due_date").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
+    return per_day.withColumn("amount_to_date", F.sum("amount").over(so_far).cast("decimal(21,2)"))
+
+
 def numeric_leaves(layout):
     """Named zoned, packed and binary leaves of a layout (overlays included)."""
     return [i for i in layout.leaves() if i.picture.kind in ("zoned", "packed", "binary") and not i.occurs]

@@ -50,6 +50,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def stored_partitions(spark: SparkSession, root: str, key: str) -> list[str]:
+    """Values of the partition directories below ``root``, empty ones included; one listing."""
+    fs, jpath = _hadoop_fs(spark, root)
+    if not fs.exists(jpath):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
+    return [n.removeprefix(f"{key}=") for n in names if n.startswith(f"{key}=")]
+
+
+def make_partitions(spark: SparkSession, root: str, key: str, values: list[str]) -> None:
+    """Create an empty partition directory for each value."""
+    for value in values:
+        fs, jpath = _hadoop_fs(spark, partition_dir(root, key, value))
+        fs.mkdirs(jpath)
+
+
 @dataclass(frozen=True)
 class PartitionOutcome:
     value: str | None
