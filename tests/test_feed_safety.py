@@ -140,3 +140,12 @@ def test_merge_after_a_stop_between_writes(spark, small, workdir):
     once = total(loading.merge_current_state(state, "one", rows))
     assert total(loading.merge_current_state(state, "two", rows)) == 2 * once
     assert total(loading.merge_current_state(state, "two", rows)) == 2 * once
+
+
+def test_one_batch_of_a_new_partition_is_loaded(spark, workdir):
+    os.makedirs(f"{workdir}/t/{loading.KEY}=3")
+    rows = [("b", "p=1", 1, None), ("a", "p=1", 1, None), ("0", "p=1", 1, "empty"), ("c", "p=2", 2, None), ("d", "p=3", 3, None), ("e", "x", None, "no_partition")]
+    schema = f"origin_feed_file string, sink_partition_path string, {loading.KEY} long, error_kind string, error_message string"
+    batches = spark.createDataFrame([(*r, None) for r in rows], schema)
+    kinds = {r.origin_feed_file: r.error_kind for r in loading.refuse_existing(batches, f"{workdir}/t", loading.KEY).collect()}
+    assert kinds == {"a": None, "b": "exists", "0": "empty", "c": None, "d": "exists", "e": "no_partition"}
