@@ -9,8 +9,10 @@ nearest one (best bin first), so it can visit leaves from near to far.
 How many leaves a search visits is measured: some vectors are compared with all
 rows, and visits widen until the leaves hold the wanted part of what that finds.
 
-Vectors and searches meet leaf by leaf. Large leaves, and leaves that many
-searches visit, are cut into blocks, so no task holds an unbounded group.
+Neighbouring leaves form shards. A search goes once to each shard in which it
+visits leaves, and brings back only the best of what it finds there. Large shards,
+and shards that many searches visit, are cut into blocks, so no task holds an
+unbounded group.
 """
 
 from __future__ import annotations
@@ -34,7 +36,9 @@ BRANCHES, ROUNDS = 8, 8
 # Searches that are compared with all rows, and the part of their neighbours that visited leaves must hold.
 TRIALS, RECALL = 200, 0.98
 # Rows and searches that meet in one task.
-BLOCK_ROWS, BLOCK_SEARCHES = 50_000, 5_000
+BLOCK_ROWS, BLOCK_SEARCHES = 16_384, 2_048
+# Inner products that a task holds at once, pairs that it sums anew at once, and searches that it finishes at once.
+PRODUCTS, PAIRS, TOGETHER = 1 << 21, 1 << 16, 512
 
 
 class Tree:
@@ -104,29 +108,39 @@ def _levelled(vectors: np.ndarray, longest: float) -> np.ndarray:
     return np.c_[vectors, np.sqrt(np.maximum(longest - (vectors**2).sum(axis=1), 0))]
 
 
-def best(ids: np.ndarray, vectors: np.ndarray, search_ids: np.ndarray, searches: np.ndarray, count: int) -> pd.DataFrame:
-    """The ``count`` rows with the largest inner product for each search, its own row left out.
+def first_of_each(search_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``count`` largest scores of each search, best first; ties go to the smaller id."""
+    order = np.lexsort((ids, -scores, search_ids))
+    search = search_ids[order]
+    top = np.arange(len(search)) - np.searchsorted(search, search) < count
+    return search[top], ids[order[top]], scores[order[top]]
+
+
+def joined(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Search ids, row ids and scores of several findings in one."""
+    return tuple(map(np.concatenate, zip((np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)), *found)))
+
+
+def best(ids: np.ndarray, vectors: np.ndarray, search_ids: np.ndarray, searches: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Search id, row id and score of the ``count`` largest inner products for each search, its own row left out.
 
     Products are first taken all at once. The best of them are then summed again one
     by one, in the same order everywhere, so equal vectors tie exactly.
     """
     found = []
-    for at in range(0, len(searches), 256):
-        rough = searches[at : at + 256] @ vectors.T
-        for i, row in enumerate(rough):
-            search, own = searches[at + i], search_ids[at + i]
-            row[ids == own] = -np.inf
-            if len(row) > count:
-                least = np.partition(row, len(row) - count)[len(row) - count]
-                keep = np.flatnonzero(row >= least - 1e-9 * (1 + abs(least)))
-            else:
-                keep = np.arange(len(row))
-            keep = keep[ids[keep] != own]
-            score = (vectors[keep] * search).sum(axis=1)
-            top = np.lexsort((ids[keep], -score))[:count]
-            found.append(pd.DataFrame({"query_id": own, "vec_id": ids[keep][top], "score": score[top]}))
-    empty = pd.DataFrame({"query_id": np.zeros(0, np.int64), "vec_id": np.zeros(0, np.int64), "score": np.zeros(0)})
-    return pd.concat([empty, *found], ignore_index=True) if found else empty
+    step = max(1, PRODUCTS // max(1, len(vectors)))
+    for at in range(0, len(searches) if len(vectors) else 0, step):
+        some, own = searches[at : at + step], search_ids[at : at + step]
+        rough, keep = some @ vectors.T, ids != own[:, None]
+        if len(ids) > count:
+            rough[~keep] = -np.inf
+            least = np.partition(rough, -count, axis=1)[:, -count, None]
+            keep &= rough >= least - 1e-9 * (1 + np.abs(least))
+        search, row = np.nonzero(keep)
+        for i in range(0, len(row), PAIRS):
+            s, r = search[i : i + PAIRS], row[i : i + PAIRS]
+            found.append(first_of_each(own[s], ids[r], (vectors[r] * some[s]).sum(axis=1), count))
+    return first_of_each(*joined(found), count)
 
 
 FOUND = "query_id long, vec_id long, score double"
@@ -159,17 +173,27 @@ def _leaf_rows(batches: Iterator[pa.RecordBatch], tree, longest: float) -> Itera
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaf)], ["vec_id", "embedding", "leaf"])
 
 
-def _visit_rows(batches: Iterator[pa.RecordBatch], tree, most: int) -> Iterator[pa.RecordBatch]:
+def _visit_rows(batches: Iterator[pa.RecordBatch], tree, shard_of: np.ndarray, most: int) -> Iterator[pa.RecordBatch]:
+    """Each search once for every shard it goes to, with the leaves it visits there."""
     for batch in slices(batches, 1024):
-        visits = [tree.value.visits(np.append(v, 0.0), most) for v in _matrix(batch.column(1).to_pylist())]
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(visits, pa.list_(pa.int64()))], ["query_id", "search", "visits"])
+        at, shards, leaves = [], [], []
+        for i, vector in enumerate(_matrix(batch.column(1).to_pylist())):
+            visited = np.sort(tree.value.visits(np.append(vector, 0.0), most))
+            shard, begin = np.unique(shard_of[visited], return_index=True)
+            at += [i] * len(shard)
+            shards += shard.tolist()
+            leaves += np.split(visited, begin[1:])
+        yield pa.RecordBatch.from_arrays(
+            [*(column.take(pa.array(at, pa.int64())) for column in batch.columns), pa.array(shards, pa.int64()), pa.array(leaves, pa.list_(pa.int64()))],
+            ["query_id", "search", "shard", "leaves"],
+        )
 
 
 def _trial_rows(batches: Iterator[pa.RecordBatch], trials, count: int) -> Iterator[pa.RecordBatch]:
     """Exact neighbours of the trial searches among one task's rows."""
     for batch in slices(batches, 16_384):
         found = best(batch.column(0).to_numpy(), _matrix(batch.column(1).to_pylist()), *trials.value, count)
-        yield pa.RecordBatch.from_pandas(found, preserve_index=False)
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, found)), ["query_id", "vec_id", "score"])
 
 
 def calibrated_visits(rows: DataFrame, searches: DataFrame, tree: Tree, count: int, recall: float) -> int:
@@ -188,7 +212,16 @@ def calibrated_visits(rows: DataFrame, searches: DataFrame, tree: Tree, count: i
 
 
 def _met(rows: pd.DataFrame, searches: pd.DataFrame, count: int) -> pd.DataFrame:
-    return best(rows["vec_id"].to_numpy(), _matrix(rows["embedding"]), searches["query_id"].to_numpy(), _matrix(searches["search"]), count)
+    """The best that each search finds in the leaves it visits among ``rows``."""
+    ids, vectors, at = rows["vec_id"].to_numpy(), _matrix(rows["embedding"]), rows.groupby("leaf").indices
+    search_ids, wanted = searches["query_id"].to_numpy(), _matrix(searches["search"])
+    found = []
+    for begin in range(0, len(searches), TOGETHER):
+        leaves = searches["leaves"].iloc[begin : begin + TOGETHER]
+        visits = pd.Series(np.repeat(np.arange(begin, begin + len(leaves)), leaves.map(len))).groupby(np.concatenate(leaves.tolist()))
+        here = [best(ids[at[leaf]], vectors[at[leaf]], search_ids[some], wanted[some], count) for leaf, some in visits if leaf in at]
+        found.append(first_of_each(*joined(here), count))
+    return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), joined(found))))
 
 
 def nearest(vectors: DataFrame, is_search: Column, count: int = NEIGHBOURS, recall: float = RECALL) -> DataFrame:
@@ -214,20 +247,25 @@ def nearest(vectors: DataFrame, is_search: Column, count: int = NEIGHBOURS, reca
     fewest = sorted(sizes.values())
     while most < len(tree.leaves) and sum(fewest[:most]) <= count:  # enough rows even in the smallest leaves
         most += 1
-    visits = map_batches(searches, partial(_visit_rows, tree=shared, most=most), "query_id long, search array<float>, visits array<long>")
-    visits = saved(visits.select("query_id", "search", F.explode("visits").alias("leaf")), "visits")
-    blocks = indexed.groupBy("leaf").count().select("leaf", F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("row_blocks"))
-    busy = visits.groupBy("leaf").count().select("leaf", F.ceil(F.col("count") / BLOCK_SEARCHES).cast("int").alias("search_blocks"))
-    blocks = blocks.join(busy, "leaf")
+    # Leaves are numbered in tree order, so those of a shard lie close together.
+    before = np.cumsum([0, *(sizes.get(leaf, 0) for leaf in range(len(tree.leaves)))])[:-1]
+    shard_of = before // BLOCK_ROWS
+    visit = partial(_visit_rows, tree=shared, shard_of=shard_of, most=most)
+    visits = saved(map_batches(searches, visit, "query_id long, search array<float>, shard long, leaves array<long>"), "visits")
+    shards = spark.createDataFrame(list(enumerate(shard_of.tolist())), "leaf long, shard long")
+    placed = indexed.join(F.broadcast(shards), "leaf")
+    blocks = placed.groupBy("shard").agg(F.greatest(F.round(F.count(F.lit(1)) / BLOCK_ROWS), F.lit(1)).cast("int").alias("row_blocks"))
+    busy = visits.groupBy("shard").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SEARCHES).cast("int").alias("search_blocks"))
+    blocks = blocks.join(busy, "shard")
 
     def dealt(df: DataFrame, key: str, own: str, other: str) -> DataFrame:
         """Each row in its own block, once for every block of the other side."""
         mine = F.pmod(F.xxhash64(key), F.col(own)).cast("int").alias(own)
         copies = F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other)
-        return df.join(F.broadcast(blocks), "leaf").select(*df.columns, mine, copies)
+        return df.join(F.broadcast(blocks), "shard").select(*df.columns, mine, copies)
 
-    keys = ["leaf", "row_blocks", "search_blocks"]
-    left = dealt(indexed, "vec_id", "row_blocks", "search_blocks").groupBy(keys)
+    keys = ["shard", "row_blocks", "search_blocks"]
+    left = dealt(placed, "vec_id", "row_blocks", "search_blocks").groupBy(keys)
     right = dealt(visits, "query_id", "search_blocks", "row_blocks").groupBy(keys)
     met = left.cogroup(right).applyInPandas(lambda a, b: _met(a, b, count), FOUND)
     return ranked(met, count)
