@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from feedspark.functions import paths as P
 from feedspark.plans.payables import feed_records, payables_layout, payables_named
 from feedspark.plans.quality import DUPLICATE_FLAG_OFFSET, landing_order, record_content
-from feedspark.session import read_table
+from feedspark.session import read_table, scratch_path
 from feedspark.sources.records import full_slices
 
 # EBCDIC 'Y' in the duplicate-flag byte marks a record the upstream flagged as resent.
@@ -26,18 +26,20 @@ FLAGGED_BYTE = b"\xe8"
 DUPLICATE_FEATURES = ("later_copy", "has_copies", "log_copies", "other_copies", "same_hour_copy")
 
 
-def duplicate_features(records: DataFrame, listing: DataFrame) -> DataFrame:
+def duplicate_features(records: DataFrame, listing: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per record: how its content repeats across files, never reading the flag byte.
 
     ``later_copy``: an identical record landed earlier; ``log_copies``: how
     many copies exist; ``other_copies``: copies besides this one;
-    ``same_hour_copy``: a copy in the same partition hour.
+    ``same_hour_copy``: a copy in the same partition hour. Columns named in
+    ``keep`` are carried along.
     """
     recs = records.select(
         "file_uri",
         "record_index",
         record_content().alias("content"),
         P.partition_dir_value("file_uri").alias("part"),
+        *keep,
     )
     recs = landing_order(recs, listing).withColumn(
         "order", F.struct(F.col("modification_time").isNull(), "modification_time", "file_uri", "record_index")
@@ -57,6 +59,7 @@ def duplicate_features(records: DataFrame, listing: DataFrame) -> DataFrame:
         F.log1p(F.col("copies").cast("double")).alias("log_copies"),
         (F.col("copies") - 1).cast("double").alias("other_copies"),
         (F.col("parts") < F.col("copies")).cast("double").alias("same_hour_copy"),
+        *keep,
     )
 
 
@@ -71,9 +74,7 @@ def duplicate_flag_model(
     length = payables_layout(spark, root).record_length
     records = full_slices(feed_records(spark, root), length)
     label = (F.substring("record_bytes", DUPLICATE_FLAG_OFFSET + 1, 1) == F.lit(FLAGGED_BYTE)).cast("double")
-    labelled = records.select("file_uri", "record_index", label.alias("label"))
-    feats = duplicate_features(records, read_table(spark, root, "feed_listing"))
-    data = feats.join(labelled, ["file_uri", "record_index"])
+    data = duplicate_features(records.withColumn("label", label), read_table(spark, root, "feed_listing"), ("label",))
     day = F.substring(F.coalesce(F.col("part"), F.lit("")), 1, 8)
     train = data.filter(day < split_day)
     score_set = data.filter(day >= split_day)
@@ -109,6 +110,11 @@ def invoice_cost_anomaly(
         *[F.coalesce(F.col(k).cast("string"), F.lit("")).alias(f"k_{k}") for k in GROUP],
     )
 
+    # Every statistic below reads the records again, so the few columns are decoded and stored once.
+    stored = scratch_path(spark, "invoice-costs")
+    recs.write.parquet(stored)
+    recs = spark.read.schema(recs.schema).parquet(stored)
+
     def stats(keys, prefix):
         med = recs.groupBy(*keys).agg(
             F.percentile_approx("cost", 0.5, 1000).alias(f"{prefix}_median"),

@@ -106,9 +106,6 @@ def discount_mismatch(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-
-
-
 def invoice_aging(spark: SparkSession, root: str) -> DataFrame:
     """Invoices and exact amounts per payment code and days-past-due bucket."""
     posted = julian_to_date(F.col("posting_date"))

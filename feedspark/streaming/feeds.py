@@ -15,6 +15,9 @@ restarted query continues where it stopped.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +27,22 @@ from feedspark.functions import paths as P
 from feedspark.layout import Layout
 
 FEED_SCHEMA = "file_uri string, record_index bigint, record_bytes binary"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def large_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, where it may outgrow an executor's memory."""
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, before)
 
 
 def feed_stream(
@@ -75,10 +94,10 @@ def hourly_totals_query(
     slices: DataFrame, layout: Layout, sink: str, checkpoint: str, zone: str = P.SOURCE_TIME_ZONE,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the hourly totals stream; every trigger rewrites the per-file window table."""
+    """Start the hourly totals stream; every trigger writes the totals of the files it saw records of."""
     writer = (
         hourly_file_totals(slices, layout, zone)
-        .writeStream.outputMode("complete")
+        .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_batch_writer(sink))
     )
@@ -87,15 +106,10 @@ def hourly_totals_query(
     return writer.start()
 
 
-def _latest_batch(spark: SparkSession, sink: str) -> DataFrame:
-    table = spark.read.parquet(sink)
-    last = table.agg(F.max("batch")).collect()[0][0]
-    return table.filter(F.col("batch") == last).drop("batch")
-
-
 def hourly_totals_result(spark: SparkSession, sink: str, record_length: int) -> DataFrame:
-    """Final hourly totals from the latest complete output: complete files only."""
-    per_file = _latest_batch(spark, sink)
+    """Final hourly totals from the latest output of every file: complete files only."""
+    latest = F.max_by(F.struct("records", "total_cost", "min_size", "max_size"), "batch")
+    per_file = spark.read.parquet(sink).groupBy("window", "file_uri").agg(latest.alias("last")).select("window", "last.*")
     return (
         per_file.filter((F.col("min_size") == record_length) & (F.col("max_size") == record_length))
         .groupBy("window")
@@ -136,7 +150,8 @@ def dedupe_query(
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with large_state(slices.sparkSession):
+        return writer.start()
 
 
 def finalized_hourly_stream(

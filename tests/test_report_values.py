@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from feedspark.plans import loading, quality, reports
+from feedspark.plans import landing, loading, quality, reports, worklog
 from feedspark.plans.worklog import batch_context
 from tests import pyebcdic
 
@@ -162,3 +162,56 @@ def test_partition_summary_matches_listed_lengths(spark, feed):
     assert len(result) == len({(r[0], r[1]) for r in result}) and len(result) >= len(outcomes)
     for r in result:
         assert tuple(r)[2:] == outcomes.get((r[0], r[1]), ("failed", 0, "FAILED"))
+
+
+def test_rollup_levels_and_wrong_discounts(spark, feed):
+    root, records = feed
+    levels = {
+        "store": lambda r: (r["division_id"], r["base_store_id"]),
+        "division": lambda r: (r["division_id"], None),
+        "total": lambda r: (None, None),
+    }
+    want = Counter((level, *k, len(g), total(r["invoice_cost"] for r in g)) for level, of in levels.items() for k, g in grouped(records, of).items())
+    assert got(reports.division_store_rollup(spark, root), "level", "division_id", "base_store_id", "records", "total_cost") == want
+    want = Counter()
+    for r in rows_of(root, "feed_records"):
+        b = r["record_bytes"]
+        if len(b) == 150:
+            rate, discount, cost = (pyebcdic.packed(b[i:j], 2) for i, j in ((73, 75), (75, 80), (80, 86)))
+            if None not in (rate, discount, cost) and abs(discount - cost * rate) > Decimal("0.01"):
+                want[r["file_uri"], r["record_index"], cost * rate, discount - cost * rate] += 1
+    assert got(reports.discount_mismatch(spark, root), "file_uri", "record_index", "expected", "difference") == want
+
+
+def test_files_against_listing_and_work_log(spark, feed):
+    root, _ = feed
+    listed = {r["path"]: r["length"] for r in rows_of(root, "feed_listing")}
+    slices = grouped(rows_of(root, "feed_records"), lambda r: r["file_uri"])
+    want = Counter()
+    for path in listed.keys() | slices.keys():
+        length, held = listed.get(path), [r["record_bytes"] for r in slices.get(path, [])]
+        size, costs = sum(map(len, held)), [pyebcdic.packed(b[80:86], 2) for b in held if len(b) == 150]
+        partial = None if length is None else length % 150
+        status = "unlisted" if length is None else "empty" if not length else "size_mismatch" if size != length else "truncated" if partial else "ok"
+        want[path, length, size, len(costs), partial, total(costs), costs.count(None), status] += 1
+    columns = "path length record_bytes full_records partial_bytes total_cost bad_cost status".split()
+    assert got(landing.file_reconciliation(spark, root), *columns) == want
+
+    base = {r["param_key"]: r["param_value"] for r in rows_of(root, "job_params")}["base_path"]
+    parts = [[base, r["staging_path"], r["sink_partition_path"], r["origin_feed_file"]] for r in rows_of(root, "work_log")]
+    logged = {"/".join(p) for p in parts if None not in p}
+    hour = lambda path: (found := re.search("partn_key_yr_hr=([^/]*)", path)) and found[1]
+    want = Counter((path, length, hour(path)) for path, length in listed.items() if path not in logged)
+    assert got(landing.unlogged_feed_files(spark, root), "path", "length", "partn_key_yr_hr") == want
+
+
+def test_latest_state_of_repeated_log_rows(spark, feed):
+    root, _ = feed
+    rows = {tuple(r.items()): r for r in rows_of(root, "work_log") if None not in (r["origin_feed_file"], r["sink_partition_path"])}
+    want = Counter()
+    for key, g in grouped(rows.values(), lambda r: (r["origin_feed_file"], r["sink_partition_path"], r["stage"])).items():
+        state = lambda r: r["status"].strip().upper()
+        last = max(g, key=lambda r: (r["event_time"], state(r) == "SUCCESS", r["pipeline"], r["logical_batch_id"]))
+        want[*key, state(last), last["pipeline"], last["logical_batch_id"], len(g)] += 1
+    columns = "origin_feed_file sink_partition_path stage status pipeline logical_batch_id attempts".split()
+    assert got(worklog.batch_latest_state(spark, root), *columns) == want
