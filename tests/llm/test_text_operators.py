@@ -223,3 +223,20 @@ def test_main_text(spark):
     got = {r.page_id: (r.text, r.n_chars) for r in main_text.extract(spark.createDataFrame(pages, "page_id long, url string, html string, text int")).collect()}
     want = {1: f"A title\n{plain} More\nShort.", 2: "", 3: "", 4: plain, 5: "a < b"}
     assert got == {i: (t, len(t)) for i, t in want.items()}
+
+
+def test_searches_over_many_shards_and_blocks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 100)
+    monkeypatch.setattr(neighbours, "BLOCK_SEARCHES", 7)
+    monkeypatch.setattr(neighbours, "LEAF_ROWS", 40)
+    # Half of the vectors are equal, so one leaf is far larger than a block.
+    vectors = [[1.0, 2.0, 0.5]] * 300 + np.random.default_rng(5).normal(size=(300, 3)).astype(np.float32).tolist()
+    frame = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<float>")
+    found = {}
+    for r in sorted(neighbours.nearest(frame, F.col("vec_id") % 20 == 0, 5, recall=1.0).collect(), key=lambda r: r["rank"]):
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    table = np.array(vectors, np.float64)
+    assert len(found) == 30
+    for search, ids in found.items():
+        scores = (table * table[search]).sum(axis=1)
+        assert ids == sorted((i for i in range(600) if i != search), key=lambda i: (-scores[i], i))[:5]
