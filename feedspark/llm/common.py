@@ -14,6 +14,7 @@ from feedspark.session import scratch_path, ship_package
 # Documents handled at once inside a task; bounds memory next to Arrow's own batches.
 SLICE = 1024
 SLICE_BYTES = 16 << 20
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def map_batches(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
@@ -75,3 +76,26 @@ def kept_rows(batches: Iterator[pa.RecordBatch], keeps: Callable[[list[str]], np
     """The rows, in all their columns, whose text ``keeps`` marks as true."""
     for batch in slices(batches, 256):
         yield batch.filter(pa.array(np.asarray(keeps(texts(batch.column("text"))), bool)))
+
+
+def mixed(x: np.ndarray) -> np.ndarray:
+    """Hashes in which every bit depends on all bits of ``x``."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def least(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` neighbours, by doubling."""
+    have = 1
+    while have < width:
+        step = min(have, width - have)
+        values = np.minimum(values[: len(values) - step], values[step:])
+        have += step
+    return values
+
+
+def runs_of(breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First positions and lengths of runs, from flags that mark where one begins."""
+    first = np.flatnonzero(breaks)
+    return first, np.diff(np.append(first, len(breaks)))

@@ -1,9 +1,10 @@
 """Similarity digests of texts from their most improbable byte windows.
 
-Candidate windows begin at words. A window's entropy says how varied its bytes
-are; an entropy that few windows of the collection have makes a window rare.
-Among neighbouring candidates the rarest one is chosen again and again, and those
-chosen often enough become the text's features. Features go into a chain of Bloom
+A window begins at every byte, so texts without blanks count in full. A window's
+entropy says how varied its bytes are; an entropy that few windows of the collection
+have makes a window rare. Among neighbouring windows the rarest one is chosen again
+and again, a hash deciding between equally rare ones, and those chosen often enough
+become the text's features. Features go into a chain of Bloom
 filters, a new one whenever the last is full, and the chain is the digest. Two
 digests are compared by the bits that their filters share, less the share that
 chance explains.
@@ -21,54 +22,55 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedspark.llm.common import map_batches, slices, texts
+from feedspark.llm.common import MULTIPLIER, least, map_batches, mixed, runs_of, slices, texts
 from feedspark.session import ship_package
 
 WINDOW_BYTES = 16
-# Candidates among which the rarest is chosen, and how often a feature must have been.
-NEIGHBOURS, CHOSEN = 8, 2
+# Windows among which the rarest is chosen, and the share of them that must have chosen a feature.
+NEIGHBOURS, CHOSEN = 64, 1 / 4
+# Short texts have so many neighbourhoods at least.
+NEIGHBOURHOODS = 8
 FILTER_BITS, FILTER_FEATURES, FEATURE_BITS = 2048, 160, 5
 # Steps into which the range of entropies is divided.
 LEVELS = 512
-COUNT_BITS = np.arange(WINDOW_BYTES + 1) * np.log2(np.maximum(1, np.arange(WINDOW_BYTES + 1))) / WINDOW_BYTES
-
-
-def candidates(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Where the windows that begin at words start, and the level of their entropy."""
-    raw = np.frombuffer(data.ljust(WINDOW_BYTES, b"\0"), np.uint8)
-    blank = raw <= 32
-    starts = np.flatnonzero(np.r_[True, blank[:-1] & ~blank[1:]][: len(raw) - WINDOW_BYTES + 1])
-    # Eight byte values are counted at once, each in one byte of a running 64-bit sum.
-    # A window holds fewer than 256 bytes, so differences of the sum never mix the counts.
-    entropy = np.full(len(starts), np.log2(WINDOW_BYTES))
-    present = np.flatnonzero(np.bincount(raw, minlength=256))
-    for at in range(0, len(present), 8):
-        unit = np.zeros(256, np.uint64)
-        some = present[at : at + 8]
-        unit[some] = np.uint64(1) << (np.arange(len(some), dtype=np.uint64) * np.uint64(8))
-        total = np.zeros(len(raw) + 1, np.uint64)
-        np.cumsum(unit[raw], out=total[1:])
-        counts = (total[starts + WINDOW_BYTES] - total[starts]).view(np.uint8).reshape(-1, 8)
-        entropy -= COUNT_BITS[counts].sum(axis=1)
-    return starts, np.clip(np.rint(entropy / np.log2(WINDOW_BYTES) * (LEVELS - 1)), 0, LEVELS - 1).astype(np.int64)
+# What one more byte of a value adds to the sum of n * log2(n) over a window's byte values, by how many are
+# there already. In whole steps, so that running sums stay exact; FULL is the sum of a window of equal bytes.
+STEPS = 1 << 12
+GROWTH = np.diff(np.rint([n * np.log2(max(1, n)) * STEPS for n in range(WINDOW_BYTES + 1)])).astype(np.int32)
+FULL = int(GROWTH.sum())
+
+
+def entropy_levels(data: bytes) -> np.ndarray:
+    """The level of entropy of the window at each byte; ``data`` holds one window at least."""
+    raw = np.frombuffer(data, np.uint8)
+    # How many of the bytes that share a window with a byte, before and after it, are equal to it.
+    before, after = np.zeros(len(raw), np.uint8), np.zeros(len(raw), np.uint8)
+    for i in range(1, WINDOW_BYTES):
+        same = raw[i:] == raw[:-i]
+        before[i:] += same
+        after[:-i] += same
+    # From one window to the next, one byte enters and one leaves.
+    change = GROWTH[before]
+    change[WINDOW_BYTES:] -= GROWTH[after[:-WINDOW_BYTES]]
+    alike = np.cumsum(change, dtype=np.int32)[WINDOW_BYTES - 1 :]
+    return ((FULL - alike) * (LEVELS - 1) + FULL // 2) // FULL
 
 
 def digest(text: str, rank: np.ndarray) -> str:
     """The digest of one text; ``rank`` orders entropy levels from rare to common."""
-    data = text.encode()
-    if not data:
+    if not text:
         return ""
-    starts, level = candidates(data)
-    order = rank[level]
-    width = min(NEIGHBOURS, 1 + len(order) // NEIGHBOURS)  # short texts keep more of their windows
-    picked = np.lib.stride_tricks.sliding_window_view(order, width).argmin(axis=1) + np.arange(len(order) - width + 1)
-    often = np.bincount(picked, minlength=len(order))
-    chosen = starts[often >= min(CHOSEN, often.max())].tolist()
-    features = dict.fromkeys(xxhash.xxh3_64_intdigest(data[i : i + WINDOW_BYTES]) for i in chosen)
+    data = text.encode().ljust(WINDOW_BYTES, b"\0")
+    halves = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    # Rank in the highest 9 bits, then a hash of the window.
+    order = rank[entropy_levels(data)].astype(np.uint64) << np.uint64(55) | mixed(halves[:-8] * MULTIPLIER + halves[8:]) >> np.uint64(9)
+    width = min(NEIGHBOURS, 1 + len(order) // NEIGHBOURHOODS)
+    rarest = least(order, width)
+    first, often = runs_of(np.r_[True, rarest[1:] != rarest[:-1]])
+    features = dict.fromkeys(rarest[first[often >= min(width * CHOSEN, often.max())]].tolist())
     values = np.fromiter(features, np.uint64, len(features))
     filters = np.zeros((-(-len(values) // FILTER_FEATURES), FILTER_BITS), bool)
     row = np.arange(len(values)) // FILTER_FEATURES
@@ -106,7 +108,7 @@ def _level_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         for text in texts(batch.column(0)):
             if text:
-                total += np.bincount(candidates(text.encode())[1], minlength=LEVELS)
+                total += np.bincount(entropy_levels(text.encode().ljust(WINDOW_BYTES, b"\0")), minlength=LEVELS)
     seen = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["level", "windows"])
 

@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedspark.llm.common import binary_array, map_batches, slices, texts
+from feedspark.llm.common import MULTIPLIER, binary_array, least, map_batches, mixed, runs_of, slices, texts
 
 WINDOW_WORDS = 13
 # Words of the grams whose least hash is a window's key.
@@ -37,7 +37,6 @@ KEY_WORDS = 2
 # Documents that settle their repeats among themselves before anything is sent.
 SETTLED = 4096
 SIGNATURE_BYTES = 6
-MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 RUNS = "key long, doc_id long, start int, length int, signatures binary"
 
 
@@ -46,40 +45,18 @@ def words_of(text: str) -> list[bytes]:
     return text.encode().split()
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
 def _grams(hashes: np.ndarray, size: int) -> np.ndarray:
     """One hash per run of ``size`` word hashes, in order."""
     out = np.zeros(len(hashes) - size + 1, np.uint64)
     for i in range(size):
         out = out * MULTIPLIER + hashes[i : i + len(out)]
-    return _mixed(out)
-
-
-def _least(values: np.ndarray, width: int) -> np.ndarray:
-    """The least of every ``width`` neighbours, by doubling."""
-    have = 1
-    while have < width:
-        step = min(have, width - have)
-        values = np.minimum(values[: len(values) - step], values[step:])
-        have += step
-    return values
-
-
-def _runs(breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First positions and lengths of runs, from flags that mark where one begins."""
-    first = np.flatnonzero(breaks)
-    return first, np.diff(np.append(first, len(breaks)))
+    return mixed(out)
 
 
 def _later(node: np.ndarray, doc: np.ndarray) -> np.ndarray:
     """Which entries have a smaller document with the same node."""
     order = np.argsort(node, kind="stable")
-    first, size = _runs(np.r_[True, node[order][1:] != node[order][:-1]])
+    first, size = runs_of(np.r_[True, node[order][1:] != node[order][:-1]])
     out = np.empty(len(node), bool)
     out[order] = doc[order] > np.repeat(np.minimum.reduceat(doc[order], first), size)
     return out
@@ -104,11 +81,11 @@ def _run_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Rec
         doc = np.repeat(np.array(ids, np.int64), count)[valid]
         start = place[valid].astype(np.int32)
         signature = _grams(flat, window)[valid]
-        key = _least(_grams(flat, KEY_WORDS), window - KEY_WORDS + 1)[valid]
+        key = least(_grams(flat, KEY_WORDS), window - KEY_WORDS + 1)[valid]
         settled = _later(signature, doc)
-        key[settled] = _mixed(doc[settled].view(np.uint64))
+        key[settled] = mixed(doc[settled].view(np.uint64))
         breaks = np.r_[True, (doc[1:] != doc[:-1]) | (start[1:] != start[:-1] + 1) | (key[1:] != key[:-1]) | (settled[1:] != settled[:-1])]
-        first, length = _runs(breaks)
+        first, length = runs_of(breaks)
         sent = signature[~settled].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :SIGNATURE_BYTES]
         ends = np.cumsum(np.where(settled[first], 0, length)) * SIGNATURE_BYTES
         columns = [pa.array(key[first].view(np.int64)), pa.array(doc[first]), pa.array(start[first]), pa.array(length.astype(np.int32))]
@@ -127,12 +104,12 @@ def _repeat_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wide = np.zeros((len(raw), 8), np.uint8)
         wide[:, :SIGNATURE_BYTES] = raw
         size = length[open_rows].astype(np.int64)
-        node = _mixed(np.repeat(key[open_rows].view(np.uint64), size) * MULTIPLIER + wide.view("<u8")[:, 0])
+        node = mixed(np.repeat(key[open_rows].view(np.uint64), size) * MULTIPLIER + wide.view("<u8")[:, 0])
         docs = np.repeat(doc[open_rows], size)
         at = np.repeat(start[open_rows], size) + (np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)).astype(np.int32)
         later = _later(node, docs) if len(node) else np.zeros(0, bool)
         docs, at = docs[later], at[later]
-        first, run = _runs(np.r_[True, (docs[1:] != docs[:-1]) | (at[1:] != at[:-1] + 1)]) if len(docs) else (np.zeros(0, int), np.zeros(0, int))
+        first, run = runs_of(np.r_[True, (docs[1:] != docs[:-1]) | (at[1:] != at[:-1] + 1)]) if len(docs) else (np.zeros(0, int), np.zeros(0, int))
         columns = [np.r_[doc[~open_rows], docs[first]], np.r_[start[~open_rows], at[first]], np.r_[length[~open_rows], run]]
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32()))], ["doc_id", "start", "length"])
 

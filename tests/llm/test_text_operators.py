@@ -189,6 +189,27 @@ def test_digests(spark, docs, none):
     assert digests.digests(none.select("doc_id", "text"), ["text"], ranks).collect() == []
 
 
+def test_digests_cover_texts_without_blanks():
+    """Made-up texts in one unbroken run: an edited second half shows, and so does each quarter."""
+    random, rank = np.random.default_rng(7), np.arange(digests.LEVELS)[::-1]
+    for letters in ([chr(c) for c in range(0x4E00, 0x5200)], list("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/")):
+        a, b = ("".join(random.choice(letters, 1200)) for _ in range(2))
+        one = digests.digest(a, rank)
+        assert 0.3 < digests.likeness_of(one, digests.digest(a[:600] + b[:600], rank)) < 0.8
+        assert digests.likeness_of(one, digests.digest(a[:20] + b[20:], rank)) < 0.15
+        for at in range(0, 1200, 300):
+            assert digests.digest(a[:at] + b[at : at + 300] + a[at + 300 :], rank) != one
+
+
+def test_entropy_levels_of_every_window():
+    for data in (b"abcdefghijklmnop", b"a" * 40, "no blanks 漢字漢字漢字 in here, aaaaaaaaaaaaaaaaaaaaa".encode()):
+        want = []
+        for i in range(len(data) - 15):
+            counts = collections.Counter(data[i : i + 16]).values()
+            want.append(-sum(n / 16 * math.log2(n / 16) for n in counts) / 4 * (digests.LEVELS - 1))
+        assert digests.entropy_levels(data) == pytest.approx(want, abs=0.6)
+
+
 def test_nearest_vectors(spark):
     random = np.random.default_rng(8)
     vectors = (random.normal(0, 1, (12, 8))[random.integers(0, 12, 900)] + random.normal(0, 0.3, (900, 8))).astype(np.float32)
