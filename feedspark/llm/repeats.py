@@ -13,6 +13,11 @@ each head, and the words themselves stay where they are. Within a group, heads
 with equal signatures are one node; the suffixes in it that do not come from its
 smallest document are repeats.
 
+Some word pairs are so frequent that the windows with their key would fill a task.
+Keys are therefore counted first, and windows whose key is too frequent get a longer
+one: the least hash of their runs of five words or, where that is too frequent as
+well, the hash of the whole window. Equal windows still have equal keys.
+
 A passage that a third of all documents share does not gather in one task: each
 batch of documents settles its own repeats first and only sends the smallest
 document of every node.
@@ -32,8 +37,12 @@ from pyspark.sql import functions as F
 from feedspark.llm.common import MULTIPLIER, binary_array, least, map_batches, mixed, runs_of, slices, texts
 
 WINDOW_WORDS = 13
-# Words of the grams whose least hash is a window's key.
-KEY_WORDS = 2
+# Words of the grams whose least hash is a window's key; the longer ones are for frequent keys.
+KEY_WORDS = (2, 5)
+# Windows that may share a key before it counts as too frequent.
+GROUP_WINDOWS = 1 << 20
+# Keys are counted by their highest bits.
+COUNTER_BITS = 20
 # Documents that settle their repeats among themselves before anything is sent.
 SETTLED = 4096
 SIGNATURE_BYTES = 6
@@ -62,9 +71,10 @@ def _later(node: np.ndarray, doc: np.ndarray) -> np.ndarray:
     return out
 
 
-def _run_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Runs of neighbouring windows with one key. Runs without signatures are repeats already."""
-    for batch in slices(batches, SETTLED):
+class Windows:
+    """All windows of some documents: their document, first word and hashes."""
+
+    def __init__(self, batch: pa.RecordBatch, window: int):
         ids, counts, hashes = [], [], []
         for doc_id, text in zip(batch.column(0).to_pylist(), texts(batch.column(1))):
             words = words_of(text)
@@ -72,16 +82,64 @@ def _run_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Rec
                 ids.append(doc_id)
                 counts.append(len(words))
                 hashes.append(np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)))
-        if not ids:
+        self.count, self.window = np.array(counts, np.int64), window
+        self.ids, self.flat = np.array(ids, np.int64), np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
+        begin = np.cumsum(self.count) - self.count
+        self.place = np.arange(len(self.flat)) - np.repeat(begin, self.count)
+        self.valid = np.flatnonzero(self.place <= np.repeat(self.count - window, self.count))
+
+    def keys(self, words: int) -> np.ndarray:
+        """For each window the least hash of its grams of so many words."""
+        words = min(words, self.window)
+        return least(_grams(self.flat, words), self.window - words + 1)[self.valid]
+
+
+def _counter(key: np.ndarray) -> np.ndarray:
+    return (key >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+
+
+def _count_rows(batches: Iterator[pa.RecordBatch], window: int, fewest: float) -> Iterator[pa.RecordBatch]:
+    """Windows by kind and counter of their key, where a task has more than ``fewest``."""
+    total = np.zeros((len(KEY_WORDS), 1 << COUNTER_BITS), np.int64)
+    for batch in slices(batches, SETTLED):
+        found = Windows(batch, window)
+        if len(found.ids):
+            for kind, words in enumerate(KEY_WORDS):
+                np.add.at(total[kind], _counter(found.keys(words)), 1)
+    kind, counter = np.nonzero(total > fewest)
+    yield pa.RecordBatch.from_arrays([pa.array(kind), pa.array(counter), pa.array(total[kind, counter])], ["kind", "counter", "windows"])
+
+
+def frequent_keys(docs: DataFrame, window: int, most: int) -> list[list[int]]:
+    """For each kind of key the counters with more than ``most`` windows, and perhaps some with more than half as many.
+
+    A task leaves out counters so small that all tasks together leave out at most half of ``most``.
+    """
+    fewest = most / 2 / max(1, docs.rdd.getNumPartitions())
+    counts = map_batches(docs, partial(_count_rows, window=window, fewest=fewest), "kind long, counter long, windows long")
+    rows = counts.groupBy("kind", "counter").agg(F.sum("windows").alias("windows")).filter(F.col("windows") > most / 2).collect()
+    return [[r.counter for r in rows if r.kind == kind] for kind in range(len(KEY_WORDS))]
+
+
+def _run_rows(batches: Iterator[pa.RecordBatch], window: int, frequent: list[list[int]]) -> Iterator[pa.RecordBatch]:
+    """Runs of neighbouring windows with one key. Runs without signatures are repeats already."""
+    marks = np.zeros((len(KEY_WORDS), 1 << COUNTER_BITS), bool)
+    for mark, counters in zip(marks, frequent):
+        mark[counters] = True
+    for batch in slices(batches, SETTLED):
+        found = Windows(batch, window)
+        if not len(found.ids):
             continue
-        flat, count = np.concatenate(hashes), np.array(counts)
-        begin = np.cumsum(count) - count
-        place = np.arange(len(flat)) - np.repeat(begin, count)
-        valid = np.flatnonzero(place <= np.repeat(count - window, count))
-        doc = np.repeat(np.array(ids, np.int64), count)[valid]
-        start = place[valid].astype(np.int32)
-        signature = _grams(flat, window)[valid]
-        key = least(_grams(flat, KEY_WORDS), window - KEY_WORDS + 1)[valid]
+        doc = np.repeat(found.ids, found.count)[found.valid]
+        start = found.place[found.valid].astype(np.int32)
+        signature = _grams(found.flat, window)[found.valid]
+        key = found.keys(KEY_WORDS[0])
+        long = marks[0][_counter(key)]
+        for mark, words in zip(marks[1:], KEY_WORDS[1:]):
+            if long.any():
+                key[long] = found.keys(words)[long]
+                long &= mark[_counter(key)]
+        key[long] = signature[long]
         settled = _later(signature, doc)
         key[settled] = mixed(doc[settled].view(np.uint64))
         breaks = np.r_[True, (doc[1:] != doc[:-1]) | (start[1:] != start[:-1] + 1) | (key[1:] != key[:-1]) | (settled[1:] != settled[:-1])]
@@ -126,9 +184,16 @@ def _repeat_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield found(pa.Table.from_batches(kept))
 
 
-def repeated_runs(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
+def keyed_runs(docs: DataFrame, window_words: int = WINDOW_WORDS, group_windows: int = GROUP_WINDOWS) -> DataFrame:
+    """Runs of windows with the key by which equal windows meet; different windows share a key ``group_windows`` times at most."""
+    docs = docs.select("doc_id", "text")
+    frequent = frequent_keys(docs, window_words, group_windows)
+    return map_batches(docs, partial(_run_rows, window=window_words, frequent=frequent), RUNS)
+
+
+def repeated_runs(docs: DataFrame, window_words: int = WINDOW_WORDS, group_windows: int = GROUP_WINDOWS) -> DataFrame:
     """``(doc_id, start, length)``: runs of windows whose words also begin in a smaller document."""
-    runs = map_batches(docs.select("doc_id", "text"), partial(_run_rows, window=window_words), RUNS)
+    runs = keyed_runs(docs, window_words, group_windows)
     return map_batches(runs.repartition("key").sortWithinPartitions("key"), _repeat_rows, "doc_id long, start int, length int")
 
 

@@ -85,6 +85,24 @@ def test_repeats(docs, none, rows):
     assert repeats.remove_repeats(none).collect() == []
 
 
+def test_frequent_word_pairs_do_not_share_one_group(spark):
+    """Made-up texts in which every window holds the same few word pairs; half of them end like an earlier one."""
+    random = np.random.default_rng(9)
+    texts = [" ".join(f"of the w{n}" for n in random.integers(0, 5000, 80)) for _ in range(60)]
+    texts += [f"{t[:300]} {' '.join(texts[i].split()[-40:])}" for i, t in enumerate(reversed(texts))]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    sizes = lambda most: [r.n for r in repeats.keyed_runs(made, group_windows=most).filter("length(signatures) > 0").groupBy("key").agg(F.sum("length").alias("n")).collect()]
+    assert max(sizes(1 << 20)) > 100 and max(sizes(50)) <= 50
+    found = lambda most: {(r.doc_id, r.start + i) for r in repeats.repeated_runs(made, group_windows=most).collect() for i in range(r.length)}
+    first, want = {}, set()
+    for i, text in enumerate(texts):
+        words = text.split()
+        for k in range(len(words) - 12):
+            if first.setdefault(tuple(words[k : k + 13]), i) < i:
+                want.add((i, k))
+    assert want and found(50) == found(1 << 20) == want
+
+
 def test_byte_pairs_match_the_library(docs, none, rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     ranks = bpe.Vocabulary(bpe.read_ranks(path)).tokens
