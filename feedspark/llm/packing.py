@@ -8,6 +8,9 @@ cut anywhere, the amount served after ``w`` of ``n`` rounds is the whole part of
 source come before it. No task needs to know what another one has packed, and
 deficits carry over between partitions as they do between windows.
 
+Only the largest sources have queues of their own. The documents of all others share
+one queue, in which each source's documents are spread evenly from end to end.
+
 Windows follow each other without gaps and are cut into sequences, so only the
 last sequence is shorter than the others.
 """
@@ -35,6 +38,8 @@ SEQUENCE_TOKENS = 2048
 WINDOW_TOKENS = 32 * SEQUENCE_TOKENS
 # Largest sources with a queue of their own; all others share one more queue.
 QUEUES = 256
+# Parts of the shared queue that are put in order separately.
+STRETCHES = 4096
 END_OF_DOCUMENT = 1
 END_OF_TEXT = "<|endoftext|>"
 
@@ -113,6 +118,27 @@ def _piece_rows(batches: Iterator[pa.RecordBatch], queues: list[int], sequence_t
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
 
+def shared_queue(tokens: DataFrame, blocks: DataFrame, queue: int) -> DataFrame:
+    """Documents of many small sources in one queue, each source spread evenly over all of it.
+
+    A document stands where its source is as far along as the queue. Sources begin at
+    different points and go round, or all first documents would stand at the beginning.
+    """
+    source = Window.partitionBy("source")
+    before = source.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    parts = blocks.select("source", "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("source_before"), F.sum("n").over(source).alias("source_tokens"))
+    shift = F.pmod(F.xxhash64("source"), F.lit(1 << 30)) / (1 << 30)
+    turn = (shift + (F.col("source_before") + F.col("before")) / F.col("source_tokens")) % 1
+    turns = tokens.select("source", "block", "before", "doc_tokens").join(parts, ["source", "block"]).withColumn("turn", turn)
+    turns = turns.withColumn("stretch", F.floor(F.col("turn") * STRETCHES))
+    earlier = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    stretches = turns.groupBy("stretch").agg(F.sum("doc_tokens").alias("n")).select("stretch", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("stretch_before"))
+    within = Window.partitionBy("stretch").orderBy("turn", "source", "block", "before").rowsBetween(Window.unboundedPreceding, -1)
+    begin = F.col("stretch_before") + F.coalesce(F.sum("doc_tokens").over(within), F.lit(0))
+    begins = turns.join(stretches, "stretch").select("source", "block", "before", begin.alias("begin"))
+    return tokens.join(begins, ["source", "block", "before"]).select("doc_id", "doc_tokens", "ids", F.lit(queue).alias("queue"), "begin")
+
+
 def pack(
     docs: DataFrame,
     tokenizer_dir: str | None = None,
@@ -136,16 +162,20 @@ def pack(
     largest = blocks.groupBy("source").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "source").limit(QUEUES).collect()
     total = blocks.agg(F.sum("n")).first()[0] or 0
     sizes = [r.n for r in largest]
-    number = F.lit(len(sizes))
+    number = F.lit(None).cast("int")
     if largest:
         known = F.create_map(*[x for i, r in enumerate(largest) for x in (F.lit(r.source), F.lit(i))])
-        number = F.coalesce(F.try_element_at(known, F.col("source")), number)
-    earlier = Window.partitionBy("queue").orderBy("block", "source").rowsBetween(Window.unboundedPreceding, -1)
-    begins = blocks.withColumn("queue", number).select("source", "block", "queue", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("queue_before"))
+        number = F.try_element_at(known, F.col("source"))
+    earlier = Window.partitionBy("queue").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    begins = blocks.withColumn("queue", number).filter("queue is not null")
+    begins = begins.select("source", "block", "queue", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("queue_before"))
 
     # One row per source and block: as a table its size is known, and Spark broadcasts it while it is small.
     begins = saved(begins, "queue-begins")
     placed = tokens.join(begins, ["source", "block"]).select("doc_id", "doc_tokens", "ids", "queue", (F.col("queue_before") + F.col("before")).alias("begin"))
     rest = total - sum(sizes)
+    if rest:
+        small = number.isNull()
+        placed = placed.unionByName(shared_queue(tokens.filter(small), blocks.filter(small), len(sizes)))
     work = partial(_piece_rows, queues=[*sizes, rest] if rest else sizes or [0], sequence_tokens=sequence_tokens, window_tokens=window_tokens)
     return map_batches(placed, work, PIECES)

@@ -143,6 +143,22 @@ def test_packing_serves_every_queue_its_share():
     assert sorted(places) == list(range(sum(queues)))
 
 
+def test_packing_spreads_sources_without_a_queue(spark, monkeypatch):
+    monkeypatch.setattr(packing, "QUEUES", 2)
+    made = [(i, "one two three four five six", f"s{i // 40:02}") for i in range(480)] + [(480 + i, "alone", f"t{i}") for i in range(80)]
+    pieces = packing.pack(spark.createDataFrame(made, "doc_id long, text string, source string").coalesce(2), sequence_tokens=64, window_tokens=256).collect()
+    end = max(p.sequence_id for p in pieces) + 1
+    quarters = collections.defaultdict(collections.Counter)
+    for p in pieces:
+        quarters[made[p.doc_id][2][: 3 if p.doc_id < 480 else 1]][p.sequence_id * 4 // end] += p.length
+    assert len(quarters) == 13
+    for source, found in quarters.items():
+        assert all(0.1 < found[q] / found.total() < 0.4 for q in range(4)), source
+    assert sorted({(p.doc_id, p.doc_tokens) for p in pieces}) == [(i, sum(p.length for p in ps)) for i, ps in itertools.groupby(sorted(pieces, key=lambda p: p.doc_id), lambda p: p.doc_id)]
+    places = sorted((p.sequence_id * 64 + p.offset, p.length) for p in pieces)
+    assert [at for at, _ in places] == [0, *itertools.accumulate(n for _, n in places)][:-1]
+
+
 def test_likelihood_sums_over_all_state_paths():
     random = np.random.default_rng(2)
     part = lambda *shape: (x := random.random(shape)) / x.sum(axis=-1, keepdims=True)
