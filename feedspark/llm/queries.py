@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedspark.llm import bpe, language_model, main_text, neighbours, packing, quality, repeats, simhash, toxicity
+from feedspark.llm import bpe, language_model, main_text, neighbours, packing, phrases, quality, repeats, simhash, suffixes, toxicity, whitening
 from feedspark.llm.common import remainder
 from feedspark.session import read_table
 
@@ -65,3 +65,20 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def main_texts(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every page."""
     return main_text.extract(read_table(spark, root, "pages"))
+
+
+def without_repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes of every document, how many of them repeat a smaller document, and a checksum of the rest."""
+    found = suffixes.remove_repeated_bytes(read_table(spark, root, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(read_table(spark, root, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The eight strongest components of every vector, whitened over all vectors."""
+    found = whitening.whiten(read_table(spark, root, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
