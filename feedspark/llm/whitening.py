@@ -45,9 +45,9 @@ def _matrix(column: pa.Array) -> np.ndarray:
 def _whole_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Vectors of finite entries as whole numbers; others are left out."""
     for batch in batches:
-        vectors = batch.column("vector")
+        vectors = batch.column("embedding")
         batch = batch.filter(pc.fill_null(pc.greater(pc.list_value_length(vectors), 0), False))
-        vectors = batch.column("vector")
+        vectors = batch.column("embedding")
         if not len(vectors):
             continue
         entries = vectors.flatten().cast(pa.float64()).to_numpy(zero_copy_only=False)  # NULL becomes NaN
@@ -101,7 +101,7 @@ def _block_rows(block) -> Iterator[tuple[int, list[float]]]:
 
 
 def whiten(vectors: DataFrame, components: int = COMPONENTS) -> DataFrame:
-    """Components of every vector of ``vectors`` (``vec_id``, ``vector``), whitened over all of them.
+    """Components of every vector of ``vectors`` (``vec_id``, ``embedding``), whitened over all of them.
 
     One row per vector and component, at most ``components`` and no more than a vector
     has entries: ``vec_id``, ``component`` (from 1, by falling variance), ``n`` (vectors),
@@ -118,7 +118,7 @@ def whiten(vectors: DataFrame, components: int = COMPONENTS) -> DataFrame:
     kind = vectors.schema["vec_id"].dataType.simpleString()
     schema = "vec_id long, component int, n long, deviation decimal(38,0), whitened double, explained double, identity_error double"
     spark = vectors.sparkSession
-    rows = map_batches(vectors.select("vec_id", "vector"), _whole_rows, f"vec_id {kind}, x array<long>")
+    rows = map_batches(vectors.select("vec_id", "embedding"), _whole_rows, f"vec_id {kind}, x array<long>")
     rows = saved(rows.withColumn("at", F.monotonically_increasing_id()), "whole-vectors")
     place = F.col("at").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
     lengths = rows.groupBy(F.size("x").alias("size")).agg(F.count(F.lit(1)).alias("n"), F.max(place).alias("last"))

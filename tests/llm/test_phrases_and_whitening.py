@@ -107,13 +107,13 @@ def test_whitening_equals_plain_computation(spark):
     vectors = (rng.normal(size=(300, 5)) @ rng.normal(size=(5, 5))).astype(np.float32).astype(float)
     rows = [(i, v.tolist(), "x") for i, v in enumerate(vectors)]
     odd = [(900, None, "x"), (901, [], "x"), (902, [1.0, None, 0.0, 0.0, 0.0], "x"), (903, [float("nan")] * 5, "x"), (904, [float("inf")] + [0.0] * 4, "x"), (905, [1.0], "x"), (906, [1e300] * 5, "x")]
-    table = spark.createDataFrame(rows + odd, "vec_id long, vector array<double>, whitened string").repartition(4)
+    table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>, whitened string").repartition(4)
     check_whitened(sorted(whitening.whiten(table, 3).collect(), key=lambda r: r.vec_id), vectors, 3)
     assert whitening.whiten(table, 8).count() == 300 * 5
 
 
 def test_whitening_of_vectors_without_variance(spark):
-    table = spark.createDataFrame([(1, [1.0, 2.0]), (1, [1.0, 2.0])], "vec_id long, vector array<double>")
+    table = spark.createDataFrame([(1, [1.0, 2.0]), (1, [1.0, 2.0])], "vec_id long, embedding array<double>")
     rows = whitening.whiten(table).collect()
     assert len(rows) == 4 and {(r.whitened, r.explained, r.identity_error, int(r.deviation)) for r in rows} == {(None, 0.0, None, 0)}
     assert whitening.whiten(table.filter("false")).count() == 0
