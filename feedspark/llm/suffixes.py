@@ -28,7 +28,7 @@ from feedspark.llm.common import MULTIPLIER, binary_array, least, map_batches, m
 WINDOW = 50
 # Bytes of the grams whose least hash names a block.
 GRAM = 16
-ROUNDS = 4
+ROUNDS = 2
 # Blocks of a round for each input partition.
 SPREAD = 64
 # Bytes of text that a block may gather; beyond, it is divided by whole windows.
@@ -178,7 +178,7 @@ def _settled(data: np.ndarray, pieces: np.ndarray, place: np.ndarray, window: in
 
 def _piece_rows(batches: Iterator[pa.RecordBatch], window: int, rounds: int, turn: int, blocks: int) -> Iterator[pa.RecordBatch]:
     """One row for each block with its pieces. Those of block -1 are repeats already and have no text."""
-    for batch in slices(batches, 4096):
+    for batch in slices(batches, 2048):
         texts = Texts(batch, window)
         pieces, place = texts.pieces(rounds, turn)
         if not len(pieces):
