@@ -1,8 +1,8 @@
 """Collocations: phrases whose words stand together more often than their parts suggest.
 
 Each task counts the phrases of its texts in a shallow trie. A branch is keyed by the
-id of its first word and holds a hash table of what follows; a table that grows too
-large bursts into one table for each second word. When the trie is full, its largest
+id of its first word, or by a range of ids for rare words, and holds a hash table of the
+phrases below it; a table that grows too large bursts into branches by the second word. When the trie is full, its largest
 subtrees leave it whole, as sorted runs of phrases, each for the partition that their
 first two words name. All runs of a partition meet in one task, which merges them.
 Words that begin very many phrases so spread over as many partitions as words follow them.
@@ -30,12 +30,15 @@ LEAST_COUNT = 10
 TOP = 2000
 NO_LANGUAGE = "und"
 # Entries of a hash table before it bursts, and of a trie before subtrees leave it.
-BURST = 1 << 14
-FULL = 3 << 20
+BURST = 1 << 16
+FULL = 2 << 20
 # Bits of a word id within a phrase; ids begin anew when they run out.
 ID_BITS = 21
+ID_MASK = (1 << ID_BITS) - 1
+# Words with a branch of their own; later ones share one for each range of so many bits.
+OWN_BRANCH, RANGE_BITS = 2048, 14
 # Partitions that the runs of one input partition are dealt to.
-SPREAD = 32
+SPREAD = 16
 RUNS = "lang string, part long, phrases binary, ends binary, counts binary"
 COUNTS = "lang string, phrase string, size int, count long"
 
@@ -45,21 +48,29 @@ GAP, END = 0, 1
 
 
 class WordIds(dict):
-    """Ids of words in the order in which they are met."""
+    """Ids of words in the order in which they are met, and a hash of each that all tasks share."""
 
     def __init__(self) -> None:
         super().__init__({b"": GAP, b"\n": END})
+        self.hashes = [0, 0]
 
     def __missing__(self, word: bytes) -> int:
         self[word] = number = len(self)
+        self.hashes.append(xxhash.xxh3_64_intdigest(word))
         return number
 
 
+def _branch(ids: np.ndarray) -> np.ndarray:
+    """The branch of each word: its own for those met early, which most frequent words are, or one for a range of ids."""
+    return np.where(ids < OWN_BRANCH, ids, OWN_BRANCH + (ids >> RANGE_BITS))
+
+
 class PhraseTrie:
     """Counts of one task's phrases by language.
 
-    ``tables`` maps a prefix, one word or two where the first one's table has burst,
-    to counts of the phrases below it. A phrase is the ids of its words, packed.
+    ``tables`` maps a prefix to counts of the phrases below it. A prefix is the branch of
+    the first word, or those of the first two where the first one's table has burst. A
+    phrase is the ids of its words, packed.
     """
 
     def __init__(self, partitions: int, most: int = BURST):
@@ -73,35 +84,44 @@ class PhraseTrie:
         tokens = data.split(b" ")
         ids = np.fromiter(map(self.ids.__getitem__, tokens), np.int64, len(tokens))
         ids = np.append(ids[ids != GAP], END)
-        self.words[lang] += int((ids != END).sum())
-        phrases, inside = [], ids != END
+        inside = ids != END
+        self.words[lang] += int(inside.sum())
         key = ids << (2 * ID_BITS)
-        phrases.append(key[inside])
+        phrases = [key[inside]]
         for shift, step in ((ID_BITS, 1), (0, 2)):
             inside = inside[:-1] & (ids[step:] != END)
             key = key[:-1] | (ids[step:] << shift)
             phrases.append(key[inside])
         found = np.sort(np.concatenate(phrases))
-        if not len(found):
-            return
-        first = found >> (2 * ID_BITS)
-        burst = self.burst.setdefault(lang, set())
-        prefix = np.where(np.isin(first, np.fromiter(burst, np.int64, len(burst))), found >> ID_BITS, first << ID_BITS)
+        if len(found):
+            self._count(lang, found)
+
+    def _prefixes(self, lang: str, phrases: np.ndarray) -> np.ndarray:
+        first = phrases >> (2 * ID_BITS)
+        burst = np.zeros(OWN_BRANCH, bool)
+        burst[list(self.burst.setdefault(lang, set()))] = True
+        split = burst[np.minimum(first, OWN_BRANCH - 1)] & (first < OWN_BRANCH)
+        return _branch(first) << ID_BITS | np.where(split, _branch(phrases >> ID_BITS & ID_MASK) + 1, 0)
+
+    def _count(self, lang: str, phrases: np.ndarray) -> None:
+        prefix = self._prefixes(lang, phrases)
         begin, size = runs_of(np.r_[True, prefix[1:] != prefix[:-1]])
-        listed = found.tolist()
+        listed = phrases.tolist()
         for at, length, name in zip(begin.tolist(), size.tolist(), prefix[begin].tolist()):
             table = self.tables.get((lang, name))
             if table is None:
                 table = self.tables[lang, name] = Counter()
             table.update(listed[at : at + length])
-            if len(table) > self.most and name >> ID_BITS not in burst:
+            if len(table) > self.most and name >> ID_BITS < OWN_BRANCH and not name & ID_MASK:
                 self._split(lang, name)
 
     def _split(self, lang: str, name: int) -> None:
-        """Give each second word of a table a table of its own."""
+        """Give the second words below a table tables of their own."""
         self.burst[lang].add(name >> ID_BITS)
-        for phrase, count in self.tables.pop((lang, name)).items():
-            self.tables.setdefault((lang, phrase >> ID_BITS), Counter())[phrase] += count
+        counts = self.tables.pop((lang, name))
+        prefixes = self._prefixes(lang, np.fromiter(counts, np.int64, len(counts)))
+        for prefix, (phrase, count) in zip(prefixes.tolist(), counts.items()):
+            self.tables.setdefault((lang, prefix), Counter())[phrase] = count
 
     def entries(self) -> int:
         return sum(map(len, self.tables.values()))
@@ -115,28 +135,24 @@ class PhraseTrie:
             table = self.tables.pop((lang, name))
             have -= len(table)
             leaving.setdefault(lang, []).append(table)
-        words = pa.array(list(self.ids), pa.binary())
+        words = list(self.ids)
+        whole, spaced = pa.array(words, pa.binary()), pa.array([b"", b"", *(b" " + w for w in words[2:])], pa.binary())
+        rank = np.empty(len(words), np.int64)  # phrases are sorted by numbers instead of words
+        rank[pc.sort_indices(whole).to_numpy().astype(np.int64)] = np.arange(len(words))
+        hashes = np.array(self.ids.hashes, np.uint64)
         for lang, tables in leaving.items():
-            size = sum(map(len, tables))
-            phrase = np.fromiter((p for t in tables for p in t), np.int64, size)
-            count = np.fromiter((c for t in tables for c in t.values()), np.int64, size)
-            yield from self._runs(lang, phrase, count, words)
+            phrase = np.concatenate([np.fromiter(t, np.int64, len(t)) for t in tables])
+            count = np.concatenate([np.fromiter(t.values(), np.int64, len(t)) for t in tables])
+            one, two, three = phrase >> (2 * ID_BITS), phrase >> ID_BITS & ID_MASK, phrase & ID_MASK
+            part = (mixed(hashes[one] * np.uint64(3) + hashes[two]) % np.uint64(self.partitions)).astype(np.int64)
+            by = np.lexsort((rank[one] << (2 * ID_BITS) | rank[two] << ID_BITS | rank[three], part))
+            text = pc.binary_join_element_wise(whole.take(pa.array(one[by])), spaced.take(pa.array(two[by])), spaced.take(pa.array(three[by])), pa.scalar(b""))
+            yield _packed(lang, part[by], text, count[by])
         if not left:
             yield from self._totals()
             self.ids = WordIds()
             self.burst.clear()
 
-    def _runs(self, lang: str, phrase: np.ndarray, count: np.ndarray, words: pa.Array) -> Iterator[pa.RecordBatch]:
-        mask = (1 << ID_BITS) - 1
-        ids = [phrase >> (2 * ID_BITS), phrase >> ID_BITS & mask, phrase & mask]
-        names = np.fromiter(map(_name, words.to_pylist()), np.uint64, len(words))
-        part = (mixed(names[ids[0]] * np.uint64(3) + names[ids[1]]) % np.uint64(self.partitions)).astype(np.int64)
-        spaced = pa.array([b"", b"", *(b" " + w for w in words.to_pylist()[2:])], pa.binary())
-        text = pc.binary_join_element_wise(words.take(pa.array(ids[0])), spaced.take(pa.array(ids[1])), spaced.take(pa.array(ids[2])), pa.scalar(b""))
-        order = pc.sort_indices(pa.table({"part": part, "text": text}), [("part", "ascending"), ("text", "ascending")])
-        text, part, count = text.take(order), part[order.to_numpy()], count[order.to_numpy()]
-        yield _packed(lang, part, text, count)
-
     def _totals(self) -> Iterator[pa.RecordBatch]:
         """The number of words of each language, as the count of the empty phrase."""
         for lang, total in self.words.items():
@@ -144,10 +160,6 @@ class PhraseTrie:
         self.words.clear()
 
 
-def _name(word: bytes) -> int:
-    return 0 if word in (b"", b"\n") else xxhash.xxh3_64_intdigest(word)
-
-
 def _packed(lang: str, part: np.ndarray, text: pa.Array, count: np.ndarray) -> pa.RecordBatch:
     """One row for each partition: its phrases end to end, where each ends, and their counts."""
     begin, size = runs_of(np.r_[True, part[1:] != part[:-1]])
@@ -162,7 +174,7 @@ def _packed(lang: str, part: np.ndarray, text: pa.Array, count: np.ndarray) -> p
 
 def _run_rows(batches: Iterator[pa.RecordBatch], partitions: int) -> Iterator[pa.RecordBatch]:
     trie = PhraseTrie(partitions)
-    for batch in slices(batches, 4096):
+    for batch in slices(batches, 512):
         by_lang: dict[str, list[str]] = {}
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             if text:
@@ -185,7 +197,7 @@ def _merged_rows(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.R
         lengths = np.concatenate([np.frombuffer(e, "<i4") for _, e, _ in held])
         text = pa.Array.from_buffers(pa.large_binary(), len(lengths), [None, pa.py_buffer(np.r_[0, np.cumsum(lengths, dtype=np.int64)]), pa.py_buffer(b"".join(p for p, _, _ in held))])
         table = pa.table({"phrase": text, "count": np.concatenate([np.frombuffer(c, "<i8") for _, _, c in held])})
-        table = table.group_by("phrase").aggregate([("count", "sum")])
+        table = table.group_by("phrase", use_threads=False).aggregate([("count", "sum")])
         table = table.filter(pc.or_(pc.greater_equal(table["count_sum"], least), pc.equal(table["phrase"], pa.scalar(b"", pa.large_binary()))))
         phrase = table["phrase"].combine_chunks().cast(pa.binary()).cast(pa.string())
         blanks = pc.add(pc.count_substring(phrase, " "), 1)
