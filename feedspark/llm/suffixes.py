@@ -35,6 +35,7 @@ SPREAD = 64
 BLOCK_BYTES = 16 << 20
 # Places 0, 1 and 3 modulo 7 differ by every number modulo 7.
 PERIOD, COVER = 7, (0, 1, 3)
+SAMPLED = np.isin(np.arange(PERIOD), COVER)
 # STEPS[a, b]: how far both of two places, a and b modulo PERIOD, go to reach sampled ones.
 STEPS = np.array([[next(k for k in range(PERIOD) if (a + k) % PERIOD in COVER and (b + k) % PERIOD in COVER) for b in range(PERIOD)] for a in range(PERIOD)])
 WORD = 8
@@ -101,7 +102,7 @@ def equal_windows(data: np.ndarray, places: np.ndarray, window: int) -> np.ndarr
     sampled = np.zeros(len(data), bool)
     for step in range(PERIOD):
         at = places + step
-        sampled[at[np.isin(at % PERIOD, COVER)]] = True
+        sampled[at[SAMPLED[at % PERIOD]]] = True
     sampled = np.flatnonzero(sampled)
     rank = np.zeros(len(data), np.int64)
     rank[sampled] = cover_ranks(data, sampled, window - PERIOD + 1)
@@ -142,7 +143,7 @@ class Texts:
     def pieces(self, rounds: int, turn: int) -> tuple[np.ndarray, np.ndarray]:
         """Runs of windows with one key that belong to this turn, and where in ``data`` each begins."""
         words = _words(self.data)
-        grams = mixed(words[:-WORD] * MULTIPLIER ^ mixed(words[WORD:]))
+        grams = mixed(words[:-WORD] * MULTIPLIER + (words[WORD:] ^ (words[WORD:] >> np.uint64(29))))
         key = least(grams, self.window - GRAM + 1)
         count = np.maximum(self.size - self.window + 1, 0)
         place = _ranges(self.begin, count)
@@ -159,7 +160,7 @@ class Texts:
 
 
 def _settled(data: np.ndarray, pieces: np.ndarray, place: np.ndarray, window: int) -> np.ndarray:
-    """Pieces whose whole text a smaller document of the same batch holds as a piece as well."""
+    """Pieces whose whole text a smaller document holds as a piece as well."""
     words = _words(data)
     last = place + pieces["count"] + window - 1 - WORD
     mark = mixed(pieces["key"] ^ mixed(words[place] * MULTIPLIER + words[last]) + pieces["count"].astype(np.uint64))
@@ -206,6 +207,8 @@ def repeats_of(pieces: np.ndarray, data: np.ndarray, window: int) -> np.ndarray:
     """Runs of windows that also begin in a smaller document, among the pieces of one block."""
     length = pieces["count"].astype(np.int64) + window - 1
     begin = np.cumsum(length) - length
+    copied = _settled(data, pieces, begin, window)
+    whole, pieces, begin = pieces[copied], pieces[~copied], begin[~copied]
     key = np.unique(pieces["key"], return_inverse=True)[1]
     low, high = np.full(len(key), LAST), np.full(len(key), -LAST - 1)
     np.minimum.at(low, key, pieces["doc"])
@@ -214,16 +217,16 @@ def repeats_of(pieces: np.ndarray, data: np.ndarray, window: int) -> np.ndarray:
     count = pieces["count"][shared].astype(np.int64)
     place, piece = _ranges(begin[shared], count), np.repeat(shared, count)
     if not len(place):
-        return pieces[:0]
+        return whole
     later = _later(pieces["doc"][piece], equal_windows(data, place, window))
     place, piece = place[later], piece[later]
     if not len(place):
-        return pieces[:0]
+        return whole
     first, size = runs_of(np.r_[True, (piece[1:] != piece[:-1]) | (place[1:] != place[:-1] + 1)])
     out = pieces[piece[first]]
     out["start"] += (place[first] - begin[piece[first]]).astype(np.int32)
     out["count"] = size
-    return out
+    return np.concatenate([whole, out])
 
 
 def _found_rows(batches: Iterator[pa.RecordBatch], window: int, most: int) -> Iterator[pa.RecordBatch]:
