@@ -244,6 +244,48 @@ def build_layout(name: str, rows: list[dict]) -> Layout:
     return Layout(name, roots[0], ordered)
 
 
+def declare_layout(name: str, declarations: list[tuple]) -> Layout:
+    """A layout from ``(level, item name, picture)``, the way a record description lists its items.
+
+    A fourth value repeats the item, and a fifth names the earlier item whose bytes it
+    overlays. Groups have no picture. Offsets and lengths follow from the pictures.
+    """
+    rows, ends, open_groups = [], {}, []
+
+    def close(level: int) -> None:
+        while open_groups and open_groups[-1]["level"] >= level:
+            group = open_groups.pop()
+            group["byte_length"] = ends[group["field_seq"]] - group["byte_offset"]
+            settle(group)
+
+    def settle(row: dict) -> None:
+        """Let the enclosing group reach to the end of an item."""
+        if open_groups:
+            end = row["byte_offset"] + row["byte_length"] * (row["occurs"] or 1)
+            parent = open_groups[-1]["field_seq"]
+            ends[parent] = max(ends[parent], end)
+            if not row["redefines"]:
+                open_groups[-1]["next"] = end
+
+    for seq, (level, item, picture, *rest) in enumerate(declarations):
+        occurs, redefines = (*rest, None, None)[:2]
+        close(level)
+        at = open_groups[-1]["next"] if open_groups else 0
+        if redefines:
+            at = next(r["byte_offset"] for r in reversed(rows) if r["field_name"] == redefines)
+        row = {"field_seq": seq, "level": level, "field_name": item, "byte_offset": at, "picture": picture, "occurs": occurs, "redefines": redefines}
+        row["parent_seq"] = open_groups[-1]["field_seq"] if open_groups else None
+        rows.append(row)
+        if picture:
+            row["byte_length"] = parse_picture(picture).byte_width()
+            settle(row)
+        else:
+            ends[seq] = row["next"] = at
+            open_groups.append(row)
+    close(0)
+    return build_layout(name, rows)
+
+
 def load_layout(layouts: DataFrame, name: str) -> Layout:
     """Load one layout from a layout table.
 

@@ -8,9 +8,10 @@ shared checkpoint folder, so reruns never collide.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedspark.functions import paths as P
@@ -32,6 +33,7 @@ from feedspark.sinks.partitioned import (
     stored_partitions,
     write_partitioned,
 )
+from feedspark.sinks.versions import VersionedTable
 from feedspark.sources.records import scan_records
 
 KEY = P.PARTITION_KEY
@@ -134,7 +136,7 @@ def classify_batches(context: DataFrame, listing: DataFrame, record_length: int)
     )
 
 
-def refuse_existing(classified: DataFrame, standard_root: str, key: str) -> DataFrame:
+def refuse_existing(classified: DataFrame, standard_root: str, key: str, table: VersionedTable | None = None) -> DataFrame:
     """Mark loadable batches as ``exists`` when their partition is taken.
 
     It is taken if the standard table has its directory, or if an earlier batch of
@@ -142,11 +144,15 @@ def refuse_existing(classified: DataFrame, standard_root: str, key: str) -> Data
     """
     order = F.struct("origin_feed_file", "sink_partition_path")
     value = F.col(KEY).cast("string")
-    stored = F.coalesce(value.isin(stored_partitions(classified.sparkSession, standard_root, key)), F.lit(False))
+    spark = classified.sparkSession
+    taken = set(table.version().folders.values()) if table else stored_partitions(spark, standard_root, key)
+    taken = spark.createDataFrame([(v,) for v in taken], "__taken string")
+    classified = classified.join(taken, value == F.col("__taken"), "left")
+    stored = F.col("__taken").isNotNull()
     first = classified.filter(F.col("error_kind").isNull()).groupBy(KEY).agg(F.min(order).alias("__first"))
     exists = F.col("error_kind").isNull() & (stored | (order != F.col("__first")))
     return classified.join(first, KEY, "left").select(
-        *[c for c in classified.columns if c not in ("error_kind", "error_message")],
+        *[c for c in classified.columns if c not in ("error_kind", "error_message", "__taken")],
         F.when(exists, "exists").otherwise(F.col("error_kind")).alias("error_kind"),
         F.when(exists, F.concat(F.lit("partition exists: "), value)).otherwise(F.col("error_message")).alias("error_message"),
     )
@@ -197,12 +203,12 @@ def refuse_incomplete(classified: DataFrame, listing: DataFrame, records: DataFr
 def record_failures(failed: DataFrame, records: DataFrame, error_root: str) -> None:
     """Log failed batches and keep their raw bytes.
 
-    A retry replaces a batch's bytes. A failure in here is reported and swallowed,
+    Bytes are kept by file, so a retry replaces those of its own batches only. A failure in here is reported and swallowed,
     so it never stops the load of other batches.
     """
     try:
         append_error_log(failed, f"{error_root}/error_log")
-        slices = quarantine_slices(failed, records).withColumn("batch", F.col("logical_batch_id"))
+        slices = quarantine_slices(failed, records).withColumn("batch", F.sha2("error_path", 256))
         writer = slices.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("batch").orc(f"{error_root}/quarantine")
     except Exception:
@@ -268,6 +274,41 @@ class LoadResult:
     batches: DataFrame
 
 
+BATCH_KEY = ("origin_feed_file", "sink_partition_path")
+# So many batches failing one by one look like trouble of the cluster, not of their files.
+MOST_FAILURES = 16
+
+
+def load_apart(batches: DataFrame, load: Callable[[DataFrame], None], most_failures: int = MOST_FAILURES) -> DataFrame:
+    """Load all batches at once, or as many as can be loaded when some make the load fail.
+
+    A set that fails is halved until the failing batches stand alone. After
+    ``most_failures`` of them, sets that have failed are given up untried. Returns the key
+    of each batch that was not loaded, with the ``load_error``.
+    """
+    spark = batches.sparkSession
+    numbered = batches.withColumn("__number", F.row_number().over(Window.orderBy(*BATCH_KEY))).checkpoint()
+    sets, failures, alone = [(1, numbered.count(), "")], [], 0
+    while sets:
+        first, last, error = sets.pop()
+        if error and alone >= most_failures:
+            failures.append((first, last, error))
+            continue
+        try:
+            load(numbered.filter(F.col("__number").between(first, last)).drop("__number"))
+        except Exception as e:
+            log.exception("could not load %d batches at once", last - first + 1)
+            error = f"{type(e).__name__}: {e}".strip().splitlines()[0][:500]
+            if first == last:
+                failures.append((first, last, error))
+                alone += 1
+            else:
+                middle = (first + last) // 2
+                sets += [(middle + 1, last, error), (first, middle, error)]
+    failed = spark.createDataFrame(failures, "__first int, __last int, load_error string")
+    return numbered.join(F.broadcast(failed), F.col("__number").between(F.col("__first"), F.col("__last"))).select(*BATCH_KEY, "load_error")
+
+
 def incremental_load(
     spark: SparkSession,
     root: str,
@@ -275,6 +316,7 @@ def incremental_load(
     standard_root: str,
     error_root: str,
     save_mode: str | None = None,
+    table: VersionedTable | None = None,
 ) -> LoadResult:
     """Load every pending batch once: standard rows in, error rows and quarantine out.
 
@@ -282,7 +324,9 @@ def incremental_load(
     appended after the data write, so a rerun finds nothing pending. Failed
     batches get an error row (written before their quarantine copy) and stay
     pending, to be retried by the next run. All loadable files go in one
-    partitioned write.
+    partitioned write; if that fails, the failing batches are found and the others
+    loaded (see :func:`load_apart`). With ``table``, rows are appended to that
+    versioned table and ``standard_root`` is not used.
     """
     checkpoint_root(spark)
     params = pay.job_params(spark, root)
@@ -295,15 +339,15 @@ def incremental_load(
     listing, slices = read_table(spark, root, "feed_listing"), pay.feed_records(spark, root)
     classified = refuse_incomplete(classify_batches(context, listing, layout.record_length), listing, slices)
     if mode == "errorifexists":
-        classified = refuse_existing(classified.checkpoint(), standard_root, key)
+        classified = refuse_existing(classified.checkpoint(), standard_root, key, table)
+    elif table and mode == "overwrite":
+        raise ValueError("a versioned table is overwritten by replacing its partitions")
     classified = classified.checkpoint()
     failed = classified.filter(F.col("error_kind").isNotNull())
-    good = classified.filter(F.col("error_kind").isNull())
-    n_failed = failed.count()
-    if n_failed:
+    if not failed.isEmpty():
         record_failures(failed, slices, error_root)
-    n_good = good.count()
-    if n_good:
+
+    def load(good: DataFrame) -> None:
         files = good.select(
             F.col("file_read_path").alias("file_uri"),
             F.col("origin_feed_file").alias("__rule_feed_file"),
@@ -324,8 +368,23 @@ def incremental_load(
             files=files.select("file_uri"),
         )
         rows = pay.add_run_lineage(rows, pay.run_descriptor(params))
-        # Batches whose partition exists are refused above, so what is left can be appended.
-        write_partitioned(rows, standard_root, key, "append" if mode == "errorifexists" else mode)
+        if table:
+            table.append(rows)
+        else:
+            # Batches whose partition exists are refused above, so what is left can be appended.
+            write_partitioned(rows, standard_root, key, "append" if mode == "errorifexists" else mode)
+
+    good = classified.filter(F.col("error_kind").isNull())
+    if not good.isEmpty():
+        errors = load_apart(good, load)
+        if not errors.isEmpty():
+            classified = classified.join(errors, list(BATCH_KEY), "left").select(
+                *[c for c in classified.columns if c not in ("error_kind", "error_message")],
+                F.when(F.col("load_error").isNotNull(), "load_error").otherwise(F.col("error_kind")).alias("error_kind"),
+                F.coalesce("load_error", "error_message").alias("error_message"),
+            ).checkpoint()
+            record_failures(classified.filter("error_kind = 'load_error'"), slices, error_root)
+    counts = classified.agg(F.count_if(F.col("error_kind").isNull()).alias("good"), F.count("error_kind").alias("failed")).first()
     done = classified.select(
         *WORK_LOG_COLUMNS,
         F.lit(window.this_stage).alias("stage"),
@@ -334,7 +393,7 @@ def incremental_load(
         F.current_timestamp().alias("event_time"),
     )
     done.select(*work_log.columns).write.mode("append").parquet(work_log_root)
-    return LoadResult(n_good, n_failed, classified)
+    return LoadResult(counts.good, counts.failed, classified)
 
 
 def incremental_payables_load(spark: SparkSession, root: str) -> DataFrame:

@@ -38,7 +38,8 @@ def partition_dir(root: str, key: str, value) -> str:
     return f"{root.rstrip('/')}/{key}={value}"
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as its object."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
@@ -46,13 +47,13 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or directory exists, through the Hadoop file system of its URI."""
-    fs, jpath = _hadoop_fs(spark, path)
+    fs, jpath = hadoop_fs(spark, path)
     return bool(fs.exists(jpath))
 
 
 def stored_partitions(spark: SparkSession, root: str, key: str) -> list[str]:
     """Values of the partition directories below ``root``, empty ones included; one listing."""
-    fs, jpath = _hadoop_fs(spark, root)
+    fs, jpath = hadoop_fs(spark, root)
     if not fs.exists(jpath):
         return []
     names = [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
@@ -62,7 +63,7 @@ def stored_partitions(spark: SparkSession, root: str, key: str) -> list[str]:
 def make_partitions(spark: SparkSession, root: str, key: str, values: list[str]) -> None:
     """Create an empty partition directory for each value."""
     for value in values:
-        fs, jpath = _hadoop_fs(spark, partition_dir(root, key, value))
+        fs, jpath = hadoop_fs(spark, partition_dir(root, key, value))
         fs.mkdirs(jpath)
 
 

@@ -22,30 +22,41 @@ from feedspark.layout import Item, Layout
 INPUT_FILE_COLUMN = "input_file_name"
 
 
-def decode_item_sql(src: decode.FieldSource, item: Item) -> str:
-    """SQL for one leaf item; an ``OCCURS n`` leaf becomes an array of n values."""
+def decode_item_sql(src: decode.FieldSource, item: Item, start: int = 0) -> str:
+    """SQL for one leaf item of bytes that begin at ``start`` of the record; an ``OCCURS n`` leaf becomes an array of n values."""
+    at = item.offset - start
     if item.occurs:
         parts = [
-            decode.field_sql(src, item.offset + k * item.length, item.length, item.picture)
+            decode.field_sql(src, at + k * item.length, item.length, item.picture)
             for k in range(item.occurs)
         ]
         return "array(" + ", ".join(parts) + ")"
-    return decode.field_sql(src, item.offset, item.length, item.picture)
+    return decode.field_sql(src, at, item.length, item.picture)
 
 
-def _item_sql(src: decode.FieldSource, item: Item) -> str | None:
+def item_sql(src: decode.FieldSource, item: Item, start: int = 0) -> str | None:
+    """SQL for a leaf or group; a group becomes a struct, or an array of structs when it is repeated.
+
+    Each occurrence is cut from the record first, and its items are decoded from that piece.
+    """
     if not item.is_group:
-        return decode_item_sql(src, item)
+        return decode_item_sql(src, item, start)
+    name = f"__occurrence_{item.seq}"
+    own = decode.FieldSource(name, src.encoding) if item.occurs else src
     members = []
     for child in item.children:
         if child.is_filler and not child.is_group:
             continue  # padding takes bytes but gives no field
-        sql = _item_sql(src, child)
+        sql = item_sql(own, child, item.offset if item.occurs else start)
         if sql is not None:
             members.append(f"{decode.sql_string(child.column)}, {sql}")
     if not members:
         return None
-    return "named_struct(" + ", ".join(members) + ")"
+    struct = "named_struct(" + ", ".join(members) + ")"
+    if not item.occurs:
+        return struct
+    pieces = ", ".join(f"substring({src.binary}, {item.offset - start + k * item.length + 1}, {item.length})" for k in range(item.occurs))
+    return f"transform(array({pieces}), {name} -> {struct})"
 
 
 def layout_sql(
@@ -60,7 +71,7 @@ def layout_sql(
     otherwise one struct named after the root holds them.
     """
     if not collapse_root:
-        return [f"{_item_sql(src, layout.root)} AS {decode.quote_name(layout.root.column)}"]
+        return [f"{item_sql(src, layout.root)} AS {decode.quote_name(layout.root.column)}"]
     wanted = None if fields is None else {f.upper() for f in fields}
     out = []
     for child in layout.root.children:
@@ -68,7 +79,7 @@ def layout_sql(
             continue
         if wanted is not None and child.column.upper() not in wanted:
             continue
-        sql = _item_sql(src, child)
+        sql = item_sql(src, child)
         if sql is not None:
             out.append(f"{sql} AS {decode.quote_name(child.column)}")
     return out

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from feedspark.functions.decode import ASCII_SIGNED_DIGITS, FieldSource, quote_name, sql_string
 from feedspark.layout import Item, Layout, Picture
 from feedspark.session import ship_package
-from feedspark.sources.records import decode_item_sql
+from feedspark.sources.records import item_sql
 
 _CP037 = bytes(range(256)).decode("cp037")
 
@@ -182,8 +182,48 @@ def decode_matrix(m: np.ndarray, spec: FieldSpec, encoding: str) -> pa.Array:
     return one(spec.offset)
 
 
-def _spark_type(spec: FieldSpec) -> T.DataType:
-    t = spec.picture.spark_type()
+@dataclass(frozen=True)
+class GroupSpec:
+    """A repeated group: an array of structs. Offsets of its members count from where an occurrence begins."""
+
+    name: str
+    offset: int
+    length: int
+    occurs: int
+    members: tuple[FieldSpec | GroupSpec, ...]
+
+
+def decode_group(m: np.ndarray, spec: GroupSpec, encoding: str) -> pa.Array:
+    """Decode all occurrences as the rows of one matrix, then cut the result into lists."""
+    if spec.occurs:
+        end = spec.offset + spec.occurs * spec.length
+        m = np.ascontiguousarray(m[:, spec.offset:end]).reshape(-1, spec.length)
+    values = pa.StructArray.from_arrays([decode_any(m, s, encoding) for s in spec.members], names=[s.name for s in spec.members])
+    if not spec.occurs:
+        return values
+    offsets = pa.array(np.arange(0, len(values) + 1, spec.occurs, dtype=np.int32))
+    return pa.ListArray.from_arrays(offsets, values)
+
+
+def decode_any(m: np.ndarray, spec: FieldSpec | GroupSpec, encoding: str) -> pa.Array:
+    return decode_group(m, spec, encoding) if isinstance(spec, GroupSpec) else decode_matrix(m, spec, encoding)
+
+
+def _spec(item: Item, name: str, start: int = 0) -> FieldSpec | GroupSpec | None:
+    """How to decode an item of bytes that begin at ``start`` of the record; None for a group without columns."""
+    if not item.is_group:
+        return FieldSpec(name, item.offset - start, item.length, item.picture, item.occurs or 0)
+    begin = item.offset if item.occurs else start
+    named = [c for c in item.children if c.is_group or not c.is_filler]
+    members = tuple(s for c in named if (s := _spec(c, c.column, begin)))
+    return GroupSpec(name, item.offset - start, item.length, item.occurs or 0, members) if members else None
+
+
+def _spark_type(spec: FieldSpec | GroupSpec) -> T.DataType:
+    if isinstance(spec, GroupSpec):
+        t = T.StructType([T.StructField(s.name, _spark_type(s)) for s in spec.members])
+    else:
+        t = spec.picture.spark_type()
     return T.ArrayType(t) if spec.occurs else t
 
 
@@ -196,14 +236,16 @@ def _batch_decoder(specs: Sequence[FieldSpec], keep: Sequence[str], bytes_col: s
             data = np.frombuffer(raw.buffers()[2], dtype=np.uint8)
             m = data[offsets[0]:offsets[0] + n * length].reshape(n, length)
             cols = [batch.column(k) for k in keep]
-            cols += [decode_matrix(m, s, encoding) for s in specs]
+            cols += [decode_any(m, s, encoding) for s in specs]
             yield pa.RecordBatch.from_arrays(cols, names=[*keep, *[s.name for s in specs]])
 
     return decode_batches
 
 
 def _digits(item: Item) -> int:
-    """Digits that a number's bytes can hold."""
+    """Digits that a number's bytes can hold; for a group the most of any of its items."""
+    if item.is_group:
+        return max(map(_digits, item.children), default=0)
     return {"zoned": item.length, "packed": 2 * item.length - 1}.get(item.picture.kind, 0)
 
 
@@ -223,8 +265,8 @@ def scan_vectorized(
 ) -> DataFrame:
     """Decode ``layout`` for records that are all full length.
 
-    Leaves are decoded flat in Arrow batches; groups are rebuilt as structs by
-    a native projection afterwards. ``keep`` columns pass through. ``fields``
+    Leaves and repeated groups are decoded flat in Arrow batches; other groups are
+    rebuilt as structs by a native projection afterwards. ``keep`` columns pass through. ``fields``
     restricts the top-level columns, and only their leaves are decoded. Numbers
     with more digits than 64 bits hold are decoded by native expressions.
     """
@@ -235,14 +277,15 @@ def scan_vectorized(
 
     def leaves(items: Iterable[Item]) -> Iterator[Item]:
         for item in items:
-            if item.is_group:
+            if item.is_group and not item.occurs:
                 yield from leaves(item.children)
-            elif not item.is_filler:
+            elif item.is_group or not item.is_filler:
                 yield item
 
     read = list(leaves(top))
     wide = {i.seq for i in read if _digits(i) > 18}
-    specs = [FieldSpec(_leaf_name(i), i.offset, i.length, i.picture, i.occurs or 0) for i in read if i.seq not in wide]
+    specs = [s for i in read if i.seq not in wide and (s := _spec(i, _leaf_name(i)))]
+    known = {s.name for s in specs}
     native = FieldSource(quote_name(bytes_col), encoding)
     source = full_records.select(*keep, bytes_col)
     if wide:
@@ -254,9 +297,9 @@ def scan_vectorized(
 
     def build(item: Item) -> str | None:
         if item.seq in wide:
-            return decode_item_sql(native, item)
-        if not item.is_group:
-            return quote_name(_leaf_name(item))
+            return item_sql(native, item)
+        if not item.is_group or item.occurs:
+            return quote_name(_leaf_name(item)) if _leaf_name(item) in known else None
         members = []
         for child in item.children:
             if child.is_filler and not child.is_group:
