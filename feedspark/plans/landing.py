@@ -12,14 +12,33 @@ from pyspark.sql import functions as F
 
 from feedspark.functions import paths as P
 from feedspark.functions.decode import packed_sql, FieldSource
+from feedspark.layout import Layout
 from feedspark.plans.payables import feed_records, job_params, payables_layout
 from feedspark.session import read_table
+from feedspark.sources.feed_format import layout_option, register_feed_format
 
 
 def _listing(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "feed_listing")
 
 
+def landed_records(
+    spark: SparkSession, path: str, layout: Layout, *, encoding: str = "ebcdic", root_policy: str = "collapse_root", base: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """All records of the files below ``path`` as one typed table, and the files that gave none.
+
+    The first table has ``file_path`` (relative to ``base``, by default ``path``),
+    ``record_index``, the partition number from the path and the layout's columns. The
+    second names each unusable file and its problem.
+    """
+    register_feed_format(spark)
+    reader = spark.read.format("feed").options(layout=layout_option(layout), encoding=encoding, root_policy=root_policy, base=base or path)
+    rows = reader.load(path)
+    value = P.partition_dir_value("file_path").try_cast("long").alias(P.PARTITION_KEY)
+    columns = [F.col(f"`{c}`") for c in rows.columns[2:]]
+    return rows.select("file_path", "record_index", value, *columns), reader.option("problems", "true").load(path)
+
+
 def clock_hms(ts) -> F.Column:
     """``HH:mm:ss`` of a timestamp's UTC clock (independent of the session zone)."""
     secs = F.pmod(F.unix_seconds(ts), F.lit(86400))

@@ -219,14 +219,26 @@ def _spec(item: Item, name: str, start: int = 0) -> FieldSpec | GroupSpec | None
     return GroupSpec(name, item.offset - start, item.length, item.occurs or 0, members) if members else None
 
 
-def _spark_type(spec: FieldSpec | GroupSpec) -> T.DataType:
+def spark_type(spec: FieldSpec | GroupSpec) -> T.DataType:
     if isinstance(spec, GroupSpec):
-        t = T.StructType([T.StructField(s.name, _spark_type(s)) for s in spec.members])
+        t = T.StructType([T.StructField(s.name, spark_type(s)) for s in spec.members])
     else:
         t = spec.picture.spark_type()
     return T.ArrayType(t) if spec.occurs else t
 
 
+def column_specs(layout: Layout, collapse_root: bool = True) -> list[FieldSpec | GroupSpec]:
+    """How to decode each column of a layout, groups as structs.
+
+    Numbers whose bytes can hold more than 18 digits are refused, since those may not fit 64 bits.
+    """
+    wide = [i.name for i in layout.leaves() if _digits(i) > 18]
+    if wide:
+        raise ValueError(f"numbers of more than 18 digits: {', '.join(wide)}")
+    top = [c for c in layout.root.children if c.is_group or not c.is_filler] if collapse_root else [layout.root]
+    return [s for c in top if (s := _spec(c, c.column))]
+
+
 def _batch_decoder(specs: Sequence[FieldSpec], keep: Sequence[str], bytes_col: str, length: int, encoding: str):
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -291,7 +303,7 @@ def scan_vectorized(
     if wide:
         keep = [*keep, bytes_col]
     schema = T.StructType(
-        [source.schema[k] for k in keep] + [T.StructField(s.name, _spark_type(s)) for s in specs]
+        [source.schema[k] for k in keep] + [T.StructField(s.name, spark_type(s)) for s in specs]
     )
     flat = source.mapInArrow(_batch_decoder(specs, list(keep), bytes_col, layout.record_length, encoding), schema)
 
