@@ -2,14 +2,15 @@
 
 A page is cut into blocks at block-level tags. What tells articles from menus,
 notices and footers is how many words a block has, how many of them are links, the
-same of the blocks before and after it, and the part of the page it stands in. A
-decision tree learns this from ``EXAMPLES``.
+same of the blocks before and after it, the part of the page it stands in, and whether
+it reads like a notice. A decision tree learns this from ``EXAMPLES`` and ``NOTICES``.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,15 +30,20 @@ BLOCKS = set(
 )
 # Elements that hold other blocks, and so lend them their part of the page.
 HOLDERS = BLOCKS - set("p h1 h2 h3 h4 h5 h6 hr li dd dt td th tr tbody thead tfoot pre html body".split())
-MAIN, PLAIN, ASIDE = 1, 0, -1
-PART_OF_TAG = {"article": MAIN, "main": MAIN, "nav": ASIDE, "menu": ASIDE, "aside": ASIDE, "footer": ASIDE, "form": ASIDE, "dialog": ASIDE, "header": ASIDE}
+# Parts of a page. What only a form or a name sets apart may still be an article.
+MAIN, PLAIN, FORM, NAMED, ASIDE = 1, 0, -1, -2, -3
+PART_OF_TAG = {"article": MAIN, "main": MAIN, "nav": ASIDE, "menu": ASIDE, "aside": ASIDE, "footer": ASIDE, "form": FORM, "dialog": ASIDE, "header": ASIDE}
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-# Words in class names, ids and roles that mark what surrounds an article.
+# Words in the class names, ids and roles of what surrounds an article.
 ASIDE_NAMES = set(
-    "ad ads adv advert advertisement advertising sponsor sponsored promo banner cookie cookies consent gdpr notice alert popup modal "
-    "nav navbar navigation menu breadcrumb breadcrumbs sidebar related recommended footer masthead contentinfo complementary search "
-    "comment comments disqus reply replies respond share sharing social subscribe newsletter signup login toolbar pagination widget".split()
+    "ads adv advert advertisement advertising sponsored cookie cookies consent gdpr popup modal nav navbar navigation menu breadcrumb "
+    "breadcrumbs sidebar footer masthead contentinfo complementary comment comments disqus reply replies respond newsletter signup login toolbar pagination".split()
 )
+# The same, but articles are sometimes named so as well.
+LIKELY_NAMES = set("ad sponsor promo banner notice alert related recommended search share sharing social subscribe widget".split())
+# Words that may stand beside them in a name; with any other word, it names something else.
+FILLING = set("area bar block body bottom box container content form global group holder inner item items left links list main message outer page primary right row secondary section site slot top wrap wrapper".split())
+NOTICE = re.compile(r"^(?:©|\(c\)|copyright\b)|\b(?:all rights reserved|(?:uses?|accept)(?: \w+)? cookies|cookie (?:policy|settings|preferences))\b", re.I)
 
 # Labelled blocks: part of the page, words, share of them in links, the same two of the block before and
 # of the block after (-1: there is none), and whether the block is main text.
@@ -58,6 +64,17 @@ EXAMPLES = [
     (PLAIN, 30, 0.0, 48, 0.05, 3, 1.0, 1), (PLAIN, 5, 0.0, 50, 0.0, 40, 0.0, 1), (PLAIN, 22, 0.2, 35, 0.0, 28, 0.0, 1),
     (PLAIN, 3, 0.0, 2, 1.0, 30, 0.0, 1), (PLAIN, 2, 0.0, 16, 0.0, 3, 0.0, 1), (PLAIN, 2, 0.0, 2, 0.0, 18, 0.0, 1),
     (PLAIN, 4, 0.0, 25, 0.0, -1, 0.0, 1), (PLAIN, 18, 0.0, 2, 1.0, 25, 0.0, 1), (PLAIN, 200, 0.0, -1, 0.0, -1, 0.0, 1), (PLAIN, 40, 0.1, -1, 0.0, 2, 1.0, 1),
+    (FORM, 60, 0.0, 5, 0.0, 40, 0.0, 1), (FORM, 40, 0.05, 60, 0.0, 2, 0.0, 1), (FORM, 25, 0.0, -1, 0.0, -1, 0.0, 1), (FORM, 90, 0.1, 2, 1.0, -1, 0.0, 1),
+    (FORM, 1, 0.0, -1, 0.0, 2, 0.0, 0), (FORM, 3, 0.0, 2, 0.0, 1, 0.0, 0), (FORM, 6, 0.0, 60, 0.0, 1, 0.0, 0), (FORM, 12, 0.2, 3, 0.0, 2, 0.0, 0), (FORM, 30, 0.8, 3, 0.0, 2, 1.0, 0),
+    (FORM, 2, 0.0, 2, 0.0, -1, 0.0, 0), (FORM, 1, 0.0, -1, 0.0, 50, 0.0, 0), (FORM, 1, 0.0, 50, 0.0, -1, 0.0, 0), (FORM, 4, 0.0, 70, 0.0, 2, 0.0, 0), (FORM, 8, 0.0, -1, 0.0, 60, 0.0, 0), (FORM, 2, 0.0, 45, 0.0, 3, 0.0, 0),
+    (NAMED, 160, 0.0, 8, 0.0, 90, 0.0, 1), (NAMED, 110, 0.05, 160, 0.0, -1, 0.0, 1), (NAMED, 300, 0.1, -1, 0.0, -1, 0.0, 1),
+    (NAMED, 8, 0.0, 3, 1.0, 60, 0.0, 0), (NAMED, 30, 0.0, 60, 0.0, 40, 0.0, 0), (NAMED, 70, 0.0, 5, 0.0, 120, 0.0, 0), (NAMED, 120, 0.7, 5, 0.0, 12, 0.0, 0), (NAMED, 3, 1.0, -1, 0.0, 9, 0.0, 0),
+]
+# The same for blocks that read like a notice.
+NOTICES = [
+    (PLAIN, 4, 0.0, 60, 0.0, -1, 0.0, 0), (PLAIN, 9, 0.2, -1, 0.0, 5, 0.0, 0), (PLAIN, 25, 0.1, 80, 0.0, 2, 1.0, 0), (PLAIN, 35, 0.0, -1, 0.0, 50, 0.0, 0), (FORM, 28, 0.0, 40, 0.0, 2, 0.0, 0),
+    (PLAIN, 70, 0.0, 9, 0.0, 50, 0.0, 1), (PLAIN, 120, 0.05, 70, 0.0, 30, 0.0, 1), (MAIN, 12, 0.0, 60, 0.0, 40, 0.0, 1), (MAIN, 60, 0.0, 9, 0.0, 80, 0.0, 1), (MAIN, 30, 0.1, 70, 0.0, -1, 0.0, 1),
+    (ASIDE, 5, 0.0, 40, 0.0, -1, 0.0, 0), (ASIDE, 60, 0.0, 2, 1.0, -1, 0.0, 0), (NAMED, 40, 0.0, -1, 0.0, 9, 0.0, 0),
 ]
 
 
@@ -88,21 +105,32 @@ class Tree:
 
 
 def fitted() -> Tree:
-    table = np.array(EXAMPLES, float)
+    table = np.array([(notice, *row) for notice, rows in enumerate((EXAMPLES, NOTICES)) for row in rows], float)
     return Tree(table[:, :-1], table[:, -1])
 
 
+def part_of_names(attributes: str) -> int:
+    """What the class names, id and role of an element say about its part of the page."""
+    found = PLAIN
+    for names in NAMES.findall(attributes):
+        for name in names.strip("\"'").split():
+            words = set(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", name).lower())) - FILLING
+            if words and words <= ASIDE_NAMES | LIKELY_NAMES:
+                found = min(found, NAMED if words <= LIKELY_NAMES else ASIDE)
+    return found
+
+
 def part_of(tag: str, attributes: str, around: int) -> int:
-    """Part of the page that an element opens; inside something set aside, everything is."""
+    """Part of the page that an element opens. Inside something set aside everything is; an article may stand in a form or a named element."""
     if around == ASIDE:
         return ASIDE
-    if len(attributes) > 1:
-        for names in NAMES.findall(attributes):
-            if not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names.lower())):
-                return ASIDE
+    named = part_of_names(attributes) if len(attributes) > 1 else PLAIN
+    if named == ASIDE:
+        return ASIDE
     if tag == "header" and around == MAIN:  # an article's own heading
         return MAIN
-    return PART_OF_TAG.get(tag, around)
+    part = PART_OF_TAG.get(tag, PLAIN)
+    return part if part in (MAIN, ASIDE) else min(named, part) if min(named, part) < PLAIN else around
 
 
 def blocks(page: str) -> list[tuple[int, int, float, str]]:
@@ -110,6 +138,7 @@ def blocks(page: str) -> list[tuple[int, int, float, str]]:
     found, holders = [], []
     pieces, linked, link_from, own = [], 0, None, PLAIN
     at, silent = 0, None
+    opened, unclosed = Counter(), set()
 
     def close() -> None:
         nonlocal pieces, linked, link_from
@@ -135,18 +164,24 @@ def blocks(page: str) -> list[tuple[int, int, float, str]]:
                 silent = None
         elif tag in SILENT:
             # Script and style hold anything but their own end tag; others without one are skipped as if empty.
-            if not closing and not token[3].endswith("/>") and (tag in ("script", "style") or re.compile(rf"</{tag}\b", re.I).search(page, at)):
+            if closing or token[3].endswith("/>") or tag in unclosed:
+                continue
+            if tag in ("script", "style") or re.compile(rf"</{tag}\b", re.I).search(page, at):
                 silent = tag
+            else:
+                unclosed.add(tag)
         elif tag in BLOCKS:
             close()
             if tag in HOLDERS:
                 if not closing:
+                    opened[tag] += 1
                     holders.append((tag, part_of(tag, token[3], holders[-1][1] if holders else PLAIN)))
-                elif any(name == tag for name, _ in holders):
-                    while holders.pop()[0] != tag:
-                        pass
-            around = holders[-1][1] if holders else PLAIN
-            own = around if closing or tag in HOLDERS else part_of(tag, token[3], around)
+                elif opened[tag]:
+                    name = None
+                    while name != tag:
+                        name, _ = holders.pop()
+                        opened[name] -= 1
+            own = holders[-1][1] if holders else PLAIN
         elif tag == "a":
             if link_from is not None:
                 linked += len("".join(pieces[link_from:]).split())
@@ -163,7 +198,7 @@ def main_text(page: str, tree: Tree) -> str:
     """The page's main blocks, joined by line breaks."""
     found = blocks(page)
     around = [(-1, 0.0), *((words, links) for _, words, links, _ in found), (-1, 0.0)]
-    return "\n".join(text for i, (part, words, links, text) in enumerate(found) if tree((part, words, links, *around[i], *around[i + 2])))
+    return "\n".join(text for i, (part, words, links, text) in enumerate(found) if tree((bool(NOTICE.search(text)), part, words, links, *around[i], *around[i + 2])))
 
 
 def _text_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
