@@ -33,7 +33,7 @@ from feedspark.sinks.partitioned import (
     stored_partitions,
     write_partitioned,
 )
-from feedspark.sinks.versions import VersionedTable
+from feedspark.sinks.versions import Version, VersionedTable
 from feedspark.sources.records import scan_records
 
 KEY = P.PARTITION_KEY
@@ -484,6 +484,8 @@ def guarded_incremental_load(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- current-state merge
 
 MERGE_KEY = ("vendor_id", "invoice")
+# Buckets of the state by vendor, and how many of each a vendor's invoices are spread over.
+VENDOR_BUCKETS, VENDOR_SHARES = 16, 4
 
 
 def _winner_order() -> F.Column:
@@ -499,37 +501,31 @@ def _winner_order() -> F.Column:
     )
 
 
-def merge_current_state(state_root: str, batch_id: str, rows: DataFrame) -> str:
-    """Merge a batch of standard rows into the keyed current-state table.
+def state_bucket(buckets: int = VENDOR_BUCKETS, shares: int = VENDOR_SHARES) -> F.Column:
+    """Bucket of an invoice: one of a few that its vendor has, so large vendors are spread and small batches touch few."""
+    return F.format_string("%03d-%d", F.pmod(F.xxhash64("vendor_id"), F.lit(buckets)), F.pmod(F.xxhash64("invoice"), F.lit(shares)))
 
-    The state is a series of versions ``<state_root>/v=<n>``; a merge reads
-    the latest version, combines it with the batch by key (max of the winner
-    order, versions summed) and writes the next version, so a failed merge
-    leaves the previous version intact. Batches are recorded in
-    ``<state_root>/_batches``: merging a batch again is a no-op, and since
-    the winner is a max, any batch order gives the same table. A batch is noted
-    under the version it makes, before that version is complete, and notes of
-    versions that never completed do not count.
-    Returns the path of the current version.
+
+def merge_current_state(table: VersionedTable, batch_id: str, rows: DataFrame) -> Version:
+    """Merge a batch of standard rows into the keyed current-state table, a versioned table by ``bucket``.
+
+    Only the buckets that the batch has invoices in are read and replaced, in one step,
+    so a merge that stops changes nothing. The version notes the batch: merging it again
+    is a no-op. The winner is a maximum, so any batch order gives the same rows.
     """
-    spark = rows.sparkSession
-    applied_root = f"{state_root}/_batches"
-    versions_root = f"{state_root}/versions"
-    latest = _latest_version(spark, versions_root)
-    if path_exists(spark, applied_root):
-        noted = spark.read.schema("batch_id string, version long").parquet(applied_root)
-        if not noted.filter((F.col("batch_id") == batch_id) & (F.col("version") <= latest)).isEmpty():
-            return f"{versions_root}/v={latest}"
+    base = table.version()
+    if batch_id in base.applied:
+        return base
     updates = rows.filter(F.col("vendor_id").isNotNull() & F.col("invoice").isNotNull()).select(
         *MERGE_KEY,
         _winner_order().alias("w"),
         F.lit(1).cast("long").alias("versions"),
     )
-    if latest >= 0:
-        current = spark.read.parquet(f"{versions_root}/v={latest}").select(
-            *MERGE_KEY, _winner_order().alias("w"), "versions"
-        )
-        updates = current.unionByName(updates)
+    touched = {r.bucket for r in updates.select(state_bucket().alias("bucket")).distinct().collect()}
+    current = table.part(base, touched.__contains__)
+    if current.folders:
+        stored = table.read(current).select(*MERGE_KEY, _winner_order().alias("w"), "versions")
+        updates = stored.unionByName(updates)
     merged = updates.groupBy(*MERGE_KEY).agg(
         F.max("w").alias("w"), F.sum("versions").alias("versions")
     ).select(
@@ -540,26 +536,9 @@ def merge_current_state(state_root: str, batch_id: str, rows: DataFrame) -> str:
         F.col("w.file_arrival_datetime").alias("file_arrival_datetime"),
         F.col("w.source_timestamp").alias("source_timestamp"),
         "versions",
+        state_bucket().alias("bucket"),
     )
-    target = f"{versions_root}/v={latest + 1}"
-    note = spark.createDataFrame([(batch_id, latest + 1)], "batch_id string, version long")
-    note.write.mode("overwrite").parquet(f"{applied_root}/made={latest + 1}")
-    merged.write.mode("overwrite").parquet(target)
-    return target
-
-
-def _latest_version(spark: SparkSession, versions_root: str) -> int:
-    if not path_exists(spark, versions_root):
-        return -1
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(versions_root)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    best = -1
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            best = max(best, int(name[2:]))
-    return best
+    return table.replace(merged.repartition("bucket"), touched.__contains__, batch_id)
 
 
 def merge_invoice_current_state(spark: SparkSession, root: str) -> DataFrame:
@@ -567,13 +546,13 @@ def merge_invoice_current_state(spark: SparkSession, root: str) -> DataFrame:
     standard = scratch_path(spark, "standard-rows")
     pay.standardize_payables_feed(spark, root).select("origin_feed_file", *MERGE_KEY, "file_arrival_datetime", "source_timestamp", "invoice_cost", "payment_code").write.parquet(standard)
     rows = spark.read.parquet(standard)
-    state = scratch_path(spark, "invoice-state")
+    state = VersionedTable(spark, scratch_path(spark, "invoice-state"), "bucket", "parquet")
     bucket = F.abs(F.hash("origin_feed_file")) % 2
     first = rows.filter(bucket == 1)
     second = rows.filter(bucket == 0)
     merge_current_state(state, "second", second)
     merge_current_state(state, "first", first)
     current = merge_current_state(state, "second", second)
-    return spark.read.parquet(current).select(
+    return state.read(current).select(
         *MERGE_KEY, "invoice_cost", "payment_code", "origin_feed_file", "file_arrival_datetime", "versions"
     )

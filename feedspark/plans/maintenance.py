@@ -1,4 +1,4 @@
-"""Upkeep of the standard table: rebuilding partitions from landed files, merging small files."""
+"""Upkeep of the standard table: rebuilding partitions from landed files, merging small files, removing batches loaded twice."""
 
 from __future__ import annotations
 
@@ -56,6 +56,32 @@ def _exact_cost() -> F.Column:
     return F.sum(F.col("invoice_cost").cast("decimal(11,2)")).alias("total_cost")
 
 
+BATCH = ["source_path", "origin_feed_file"]
+
+
+def remove_surplus_loads(table: VersionedTable) -> Version:
+    """Where loads stored a batch more than once, keep the rows of the first one.
+
+    A load writes all rows of a batch at once and stamps them with its start, so rows
+    of one batch with another stamp are surplus, and records that repeat within a file
+    or in other files stay. Only partitions with a surplus are replaced, in one step.
+    """
+    base = table.version()
+    loads = table.read(base).groupBy(KEY, *BATCH).agg(F.min("record_process_datetime").alias("first"), F.max("record_process_datetime").alias("last")).checkpoint()
+    doubled = {r[0] for r in loads.filter("first < last").select(KEY).distinct().collect()}
+    if not doubled:
+        return base
+    rows = table.read(table.part(base, doubled.__contains__))
+    first = loads.select(*[F.col(c).alias(f"__{c}") for c in BATCH], F.col(KEY).alias("__value"), "first")
+    same = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in BATCH] + [F.col(KEY).eqNullSafe(F.col("__value")), F.col("record_process_datetime").eqNullSafe(F.col("first"))]
+    return table.replace(rows.join(first, same, "left_semi"), doubled.__contains__)
+
+
+def batches_of(rows: DataFrame) -> DataFrame:
+    """Rows and exact cost of each stored batch."""
+    return rows.groupBy(F.col("source_path").alias("origin_feed_path"), "origin_feed_file", KEY).agg(F.count(F.lit(1)).alias("rows"), _exact_cost())
+
+
 def rebuild_partitions(spark: SparkSession, root: str) -> DataFrame:
     """Load the table incrementally, rebuild a week of it from the landed files, and sum up each partition."""
     base = scratch_path(spark, "rebuilt")

@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +25,8 @@ from pyspark.sql import types as T
 
 from feedspark.sinks.partitioned import DEFAULT_PARTITION, hadoop_fs
 
-# Each listed folder; the row without one carries the schema.
-LIST = "folder string, partition string, schema string"
+# Each listed folder. Rows without one carry the schema, or the name of a change that was applied.
+LIST = "folder string, partition string, schema string, applied string"
 
 
 class TableChanged(RuntimeError):
@@ -34,11 +35,15 @@ class TableChanged(RuntimeError):
 
 @dataclass(frozen=True)
 class Version:
-    """The live folders of a table, below ``data``, with their partition value (NULL for rows without one)."""
+    """The live folders of a table, below ``data``, with their partition value (NULL for rows without one).
+
+    ``applied`` names the changes that the version contains, so a repeated one can be told.
+    """
 
     number: int
     folders: dict[str, str | None]
     schema: T.StructType | None
+    applied: frozenset[str] = frozenset()
 
 
 class VersionedTable:
@@ -61,8 +66,9 @@ class VersionedTable:
             return Version(0, {}, None)
         # One row for each folder, as Spark's own listing of a table holds them on the driver.
         rows = self.spark.read.schema(LIST).parquet(f"{self.root}/versions/v={number}").collect()
-        schema = next(r.schema for r in rows if r.folder is None)
-        return Version(number, {r.folder: r.partition for r in rows if r.folder is not None}, T.StructType.fromJson(json.loads(schema)))
+        schema = T.StructType.fromJson(json.loads(next(r.schema for r in rows if r.schema is not None)))
+        folders = {r.folder: r.partition for r in rows if r.folder is not None}
+        return Version(number, folders, schema, frozenset(r.applied for r in rows if r.applied is not None))
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, the latest by default; partition values are strings."""
@@ -75,6 +81,10 @@ class VersionedTable:
         rows = reader.load([f"{self.root}/data/{folder}" for folder in sorted(version.folders)])
         return rows.select(*[F.col(f"`{name}`") for name in version.schema.names])  # without the id of the write
 
+    def part(self, version: Version, covers: Callable[[str | None], bool]) -> Version:
+        """The partitions of a version whose value ``covers`` accepts."""
+        return replace(version, folders={f: v for f, v in version.folders.items() if covers(v)})
+
     def write_files(self, rows: DataFrame) -> Version:
         """Store rows without adding them to the table: a version of their own, not published."""
         fields = [f for f in rows.schema.fields if f.name != self.key]
@@ -86,22 +96,25 @@ class VersionedTable:
         values = {n: unquote(n.removeprefix(marker)) for n in names if n.startswith(marker)}
         return Version(-1, {f"{folder}/{n}": None if v == DEFAULT_PARTITION else v for n, v in values.items()}, schema)
 
-    def publish(self, base: Version, folders: dict[str, str | None], schema: T.StructType) -> Version:
+    def publish(self, base: Version, folders: dict[str, str | None], schema: T.StructType, change: str | None = None) -> Version:
         """Make ``folders`` the table's content, in one step, if ``base`` is still the latest version."""
         if self.version().number != base.number:
             raise TableChanged(f"{self.root} is no longer at version {base.number}")
         number = max([0, *self._numbers()]) + 1  # unfinished versions keep their number
-        rows = [(None, None, schema.json()), *((f, v, None) for f, v in sorted(folders.items()))]
+        applied = base.applied | ({change} if change else set())
+        rows = [(None, None, schema.json(), None), *((None, None, None, c) for c in sorted(applied)), *((f, v, None, None) for f, v in sorted(folders.items()))]
         self.spark.createDataFrame(rows, LIST).coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/versions/v={number}")
-        return Version(number, folders, schema)
+        return Version(number, folders, schema, applied)
 
-    def append(self, rows: DataFrame) -> Version:
-        """Add rows to their partitions."""
+    def append(self, rows: DataFrame, change: str | None = None) -> Version:
+        """Add rows to their partitions. A named change that the table already contains does nothing."""
         base = self.version()
+        if change in base.applied:
+            return base
         new = self.write_files(rows)
-        return self.publish(base, base.folders | new.folders, new.schema)
+        return self.publish(base, base.folders | new.folders, new.schema, change)
 
-    def replace(self, rows: DataFrame, covers) -> Version:
+    def replace(self, rows: DataFrame, covers: Callable[[str | None], bool], change: str | None = None) -> Version:
         """Replace all partitions whose value ``covers`` accepts by ``rows``.
 
         A covered partition without rows is gone afterwards. Rows outside the covered
@@ -112,7 +125,7 @@ class VersionedTable:
         astray = sorted(str(v) for v in new.folders.values() if not covers(v))
         if astray:
             raise ValueError(f"rows outside the replaced partitions: {', '.join(astray[:5])}")
-        return self.publish(base, {f: v for f, v in base.folders.items() if not covers(v)} | new.folders, new.schema)
+        return self.publish(base, {f: v for f, v in base.folders.items() if not covers(v)} | new.folders, new.schema, change)
 
     def data_files(self, version: Version | None = None) -> DataFrame:
         """``(partition, folder, file, length)`` of every stored file that isn't empty."""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from feedspark.plans import loading, payables, reports
 from feedspark.sinks.partitioned import write_partitioned
+from feedspark.sinks.versions import VersionedTable
 from feedspark.sources.gzip import content_slices, gunzip_stream
 
 
@@ -132,16 +133,28 @@ def test_retries_replace_quarantined_bytes_and_log_trouble_is_survived(spark, fe
 def test_merge_after_a_stop_between_writes(spark, small, workdir):
     rows = payables.standardize_payables_feed(spark, small).limit(50)
     rows.write.parquet(f"{workdir}/rows")
-    rows, state = spark.read.parquet(f"{workdir}/rows"), f"{workdir}/state"
+    rows, state = spark.read.parquet(f"{workdir}/rows"), VersionedTable(spark, f"{workdir}/state", "bucket")
     loading.merge_current_state(state, "one", rows)
-    # The note of the next version is written, but the version itself is not.
-    spark.createDataFrame([("two", 1)], "batch_id string, version long").write.parquet(f"{state}/_batches/made=1")
-    total = lambda path: spark.read.parquet(path).agg(F.sum("versions")).first()[0]
+    # The files of the next version are written, but its list is not complete.
+    state.write_files(state.read())
+    os.makedirs(f"{workdir}/state/versions/v=2")
+    total = lambda version: state.read(version).agg(F.sum("versions")).first()[0]
     once = total(loading.merge_current_state(state, "one", rows))
+    assert once == rows.dropna(subset=["vendor_id", "invoice"]).count()
     assert total(loading.merge_current_state(state, "two", rows)) == 2 * once
     assert total(loading.merge_current_state(state, "two", rows)) == 2 * once
 
 
+def test_merge_leaves_other_buckets_alone(spark, small, workdir):
+    state = VersionedTable(spark, f"{workdir}/state", "bucket")
+    rows = payables.standardize_payables_feed(spark, small)
+    before = loading.merge_current_state(state, "all", rows)
+    vendor = rows.filter("vendor_id is not null and invoice is not null").first().vendor_id
+    after = loading.merge_current_state(state, "vendor", rows.filter(F.col("vendor_id") == vendor))
+    changed = {v for f, v in before.folders.items() if f not in after.folders}
+    assert 0 < len(changed) <= loading.VENDOR_SHARES < len(before.folders)
+
+
 def test_one_batch_of_a_new_partition_is_loaded(spark, workdir):
     os.makedirs(f"{workdir}/t/{loading.KEY}=3")
     rows = [("b", "p=1", 1, None), ("a", "p=1", 1, None), ("0", "p=1", 1, "empty"), ("c", "p=2", 2, None), ("d", "p=3", 3, None), ("e", "x", None, "no_partition")]

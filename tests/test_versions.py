@@ -112,3 +112,17 @@ def test_many_failing_batches_are_given_up(spark):
 
     failed = loading.load_apart(batches, load, most_failures=2).collect()
     assert len(failed) == 10 and {r.load_error for r in failed} == {"RuntimeError: down"} and len(calls) < 10
+
+
+def test_surplus_loads_are_removed_once(spark, workdir):
+    """Two loads stored file b; records repeated within a file stay."""
+    rows = [("p", "a", "1", 1, 5), ("p", "a", "1", 1, 5), ("p", "b", "2", 1, 6), ("p", "b", "2", 1, 6), ("p", "b", "2", 2, 6), ("p", "b", "2", 2, 6), ("p", "a", "3", 1, 5)]
+    schema = f"source_path string, origin_feed_file string, {loading.KEY} string, second int, v int"
+    made = spark.createDataFrame(rows, schema).withColumn("record_process_datetime", F.timestamp_seconds("second"))
+    table = VersionedTable(spark, f"{workdir}/t", loading.KEY)
+    before = table.append(made)
+    after = maintenance.remove_surplus_loads(table)
+    assert sorted((r.origin_feed_file, r[loading.KEY], r.second) for r in table.read().collect()) == [("a", "1", 1)] * 2 + [("a", "3", 1)] + [("b", "2", 1)] * 2
+    assert {f for f, v in before.folders.items() if v != "2"} < set(after.folders)
+    assert maintenance.remove_surplus_loads(table).number == after.number
+    assert table.append(made, "again").number == table.append(made, "again").number
