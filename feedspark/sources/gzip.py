@@ -113,6 +113,33 @@ def content_slices(files: DataFrame, record_length: int) -> DataFrame:
     return files.select("path", "content").mapInArrow(cut, SLICES)
 
 
+def expanded_lengths(files: DataFrame) -> DataFrame:
+    """``(path, expanded, problem)`` of whole files given as ``path`` and ``content``.
+
+    ``expanded`` is the length after gunzipping what really is gzip; a file that cannot
+    be expanded in full has none, but a ``problem``.
+    """
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for name, content in zip(batch.column(0).to_pylist(), batch.column(1)):
+                view, length, problem = memoryview(content.as_buffer() or b""), None, None
+                try:
+                    zipped = name.endswith(".gz") and bytes(view[:2]) == GZIP_MAGIC
+                    chunks = (bytes(view[i : i + OUTPUT_BYTES]) for i in range(0, len(view), OUTPUT_BYTES))
+                    length = sum(map(len, gunzip_stream(chunks))) if zipped else len(view)
+                except (EOFError, zlib.error) as e:
+                    problem = str(e)
+                rows.append((name, length, problem))
+            columns = list(zip(*rows)) or [(), (), ()]
+            kinds = (pa.string(), pa.int64(), pa.string())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["path", "expanded", "problem"])
+
+    ship_package(files.sparkSession)
+    return files.select("path", "content").mapInArrow(measure, "path string, expanded long, problem string")
+
+
 def _reslice(record_length: int):
     def gunzip_file(table: pa.Table) -> pa.Table:
         table = table.sort_by("record_index")
