@@ -8,7 +8,7 @@ with equal heads always meet in the same group, and every group holds the part o
 the tree below its key.
 
 The key is the least hash among the word pairs of the head. Neighbouring suffixes
-mostly share it, so a run of them travels as one row with a 48-bit signature for
+mostly share it, so a run of them travels as one row with a 64-bit signature for
 each head, and the words themselves stay where they are. Within a group, heads
 with equal signatures are one node; the suffixes in it that do not come from its
 smallest document are repeats.
@@ -34,7 +34,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedspark.llm.common import MULTIPLIER, binary_array, least, map_batches, mixed, runs_of, slices, texts
+from feedspark.llm.common import MULTIPLIER, binary_array, least, map_batches, mixed, runs_of, saved, shuffles_removed, slices, texts
 
 WINDOW_WORDS = 13
 # Words of the grams whose least hash is a window's key; the longer ones are for frequent keys.
@@ -45,7 +45,7 @@ GROUP_WINDOWS = 1 << 20
 COUNTER_BITS = 20
 # Documents that settle their repeats among themselves before anything is sent.
 SETTLED = 4096
-SIGNATURE_BYTES = 6
+SIGNATURE_BYTES = 8
 RUNS = "key long, doc_id long, start int, length int, signatures binary"
 
 
@@ -144,7 +144,7 @@ def _run_rows(batches: Iterator[pa.RecordBatch], window: int, frequent: list[lis
         key[settled] = mixed(doc[settled].view(np.uint64))
         breaks = np.r_[True, (doc[1:] != doc[:-1]) | (start[1:] != start[:-1] + 1) | (key[1:] != key[:-1]) | (settled[1:] != settled[:-1])]
         first, length = runs_of(breaks)
-        sent = signature[~settled].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :SIGNATURE_BYTES]
+        sent = signature[~settled].astype("<u8").view(np.uint8)
         ends = np.cumsum(np.where(settled[first], 0, length)) * SIGNATURE_BYTES
         columns = [pa.array(key[first].view(np.int64)), pa.array(doc[first]), pa.array(start[first]), pa.array(length.astype(np.int32))]
         yield pa.RecordBatch.from_arrays([*columns, binary_array(sent, ends)], ["key", "doc_id", "start", "length", "signatures"])
@@ -158,11 +158,9 @@ def _repeat_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, doc, start, length = (table.column(i).to_numpy() for i in range(4))
         signatures = table.column(4).to_pylist()
         open_rows = np.fromiter(map(bool, signatures), bool, len(signatures))
-        raw = np.frombuffer(b"".join(signatures), np.uint8).reshape(-1, SIGNATURE_BYTES)
-        wide = np.zeros((len(raw), 8), np.uint8)
-        wide[:, :SIGNATURE_BYTES] = raw
+        signature = np.frombuffer(b"".join(signatures), "<u8")
         size = length[open_rows].astype(np.int64)
-        node = mixed(np.repeat(key[open_rows].view(np.uint64), size) * MULTIPLIER + wide.view("<u8")[:, 0])
+        node = mixed(np.repeat(key[open_rows].view(np.uint64), size) * MULTIPLIER + signature)
         docs = np.repeat(doc[open_rows], size)
         at = np.repeat(start[open_rows], size) + (np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)).astype(np.int32)
         later = _later(node, docs) if len(node) else np.zeros(0, bool)
@@ -186,7 +184,7 @@ def _repeat_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def keyed_runs(docs: DataFrame, window_words: int = WINDOW_WORDS, group_windows: int = GROUP_WINDOWS) -> DataFrame:
     """Runs of windows with the key by which equal windows meet; different windows share a key ``group_windows`` times at most."""
-    docs = docs.select("doc_id", "text")
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(np.iinfo(np.int64).max)).alias("doc_id"), "text")
     frequent = frequent_keys(docs, window_words, group_windows)
     return map_batches(docs, partial(_run_rows, window=window_words, frequent=frequent), RUNS)
 
@@ -204,8 +202,8 @@ def _cut(text: str, runs: list[dict] | None, window: int) -> tuple[int, int, str
         return len(words), 0, b" ".join(words).decode()
     covered = np.zeros(len(words) + 1, np.int32)
     for run in runs:
-        covered[run["start"]] += 1
-        covered[run["start"] + run["length"] + window - 1] -= 1
+        covered[min(run["start"], len(words))] += 1
+        covered[min(run["start"] + run["length"] + window - 1, len(words))] -= 1
     keep = np.cumsum(covered[:-1]) == 0
     return len(words), len(words) - int(keep.sum()), b" ".join([w for w, k in zip(words, keep.tolist()) if k]).decode()
 
@@ -227,7 +225,9 @@ def _text_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Re
 
 
 def _with_runs(docs: DataFrame, window_words: int) -> DataFrame:
-    found = repeated_runs(docs, window_words).groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("repeated_runs"))
+    with shuffles_removed(docs.sparkSession):
+        runs = saved(repeated_runs(docs, window_words), "repeated-runs")
+    found = runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("repeated_runs"))
     return docs.join(found, "doc_id", "left").select(*docs.columns, "repeated_runs")
 
 
@@ -238,8 +238,9 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
     in a document with a smaller ``doc_id``; a passage repeated only within one
     document stays. ``kept`` joins the other words by one space. NULL, empty and
     blank texts have no words, and texts shorter than a window lose none. Windows
-    are compared by 64-bit key and 48-bit signature. Other columns are ignored. An
-    empty table gives no rows.
+    are compared by 64-bit key and 64-bit signature. A document without ``doc_id`` keeps
+    all its words, and ``doc_id`` should name one text: rows that share one share their
+    removed places. Other columns are ignored. An empty table gives no rows.
     """
     joined = _with_runs(docs.select("doc_id", "text"), window_words)
     return map_batches(joined, partial(_word_rows, window=window_words), "doc_id long, n_words long, n_removed long, kept string")

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from feedspark.llm import suffixes
+from feedspark.llm import repeats, suffixes
 
 
 def brute_force(rows, window):
@@ -66,3 +66,12 @@ def test_ranks_follow_byte_order(monkeypatch):
     monkeypatch.setattr(suffixes, "mixed", lambda x: x % np.uint64(8))  # now many strings share a hash
     again = suffixes.cover_ranks(data, places, 44)
     assert [order[s] for s in strings] == again.tolist()
+
+
+def test_passages_of_documents_without_or_with_shared_ids(spark):
+    """Made-up rows: one without an id, and two with one id and different texts."""
+    passage = " ".join(f"w{i}" for i in range(15))
+    rows = [(1, passage), (None, passage), (2, f"x {passage} y"), (3, passage), (3, "short text")]
+    got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = sorted(((r.doc_id, r.n_words, r.n_removed) for r in got), key=str)
+    assert found == [(1, 15, 0), (2, 17, 15), (3, 15, 15), (3, 2, 2), (None, 15, 0)]
