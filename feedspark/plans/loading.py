@@ -86,10 +86,11 @@ def write_error_if_exists(spark: SparkSession, root: str) -> DataFrame:
     outcome_df = spark.createDataFrame(
         [(o.value, o.outcome) for o in outcomes], f"{KEY} string, outcome string"
     )
-    stored = read_partitioned(spark, table, rows.schema).groupBy(KEY).agg(
+    stored = read_partitioned(spark, table, rows.schema).groupBy(F.col(KEY).alias("stored_value")).agg(
         F.count(F.lit(1)).alias("rows")
     )
-    return outcome_df.join(stored, KEY, "left").select(
+    # Rows without a partition value are stored as well.
+    return outcome_df.join(stored, F.col(KEY).eqNullSafe(F.col("stored_value")), "left").select(
         KEY, "outcome", F.coalesce(F.col("rows"), F.lit(0).cast("long")).alias("rows")
     )
 
