@@ -22,6 +22,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,16 +31,16 @@ from feedspark.llm.common import map_batches, sampled, saved, slices, texts
 STATES = 8
 # Words with an emission of their own; the next number stands for all rare words.
 FREQUENT = 65_535
-# Training texts are learnt in sequences of at most so many tokens.
+# Tokens of a piece; the pieces of all texts are learnt side by side.
 SEQUENCE = 128
-# Sequences that a task learns side by side.
-LANES = 4096
+# Pieces that a task learns at once, and those whose products of odds it works out at once.
+LANES, PRODUCT_LANES = 4096, 512
 # Texts of the sample that training starts from, rounds over it, and rounds over everything.
 START_TEXTS, START_ROUNDS, ROUNDS = 2_000, 12, 2
 # Part of each emission that stays with the words' overall frequency.
 SMOOTHING = 0.02
 END = b""
-ENCODED = "doc_id long, learnt boolean, n_tokens long, n_known long, log_counts double, ids binary, rare array<binary>"
+ENCODED = "row long, doc_id long, learnt boolean, n_tokens long, n_known long, log_counts double, ids binary, rare array<binary>"
 
 
 def tokens(text: str) -> list[bytes]:
@@ -65,15 +66,18 @@ def frequent_words(counts: DataFrame, most: int = FREQUENT) -> DataFrame:
 
     The limit is found from how many words have counts of each size, in steps of a
     sixteenth of a power of two, so no task sorts or sends its own list of top words.
+    Of the size at which the room runs out, words are chosen by a hash.
     """
     size = F.floor(F.log2("n") * 16)
-    total, least = 0, None
+    room, chosen = most, F.lit(False)
     for row in sorted(counts.groupBy(size.alias("size")).count().collect(), reverse=True):
-        total += row["count"]
-        if total > most:
+        if row["count"] > room:
+            part = max(0.0, room - 5 * room**0.5) / row["count"]
+            chosen |= (size == row["size"]) & (F.pmod(F.xxhash64("word"), F.lit(1 << 30)) < part * (1 << 30))
             break
-        least = row["size"]
-    return counts.filter(size >= least) if least is not None else counts.limit(0)
+        room -= row["count"]
+        chosen |= size == row["size"]
+    return counts.filter(chosen).limit(most)
 
 
 def _encode_rows(batches: Iterator[pa.RecordBatch], frequent) -> Iterator[pa.RecordBatch]:
@@ -81,6 +85,7 @@ def _encode_rows(batches: Iterator[pa.RecordBatch], frequent) -> Iterator[pa.Rec
     words, counts = frequent.value
     number = {w: i for i, w in enumerate(words)}
     log_counts = np.append(np.log10(counts + 1.0), 0.0)
+    first = TaskContext.get().partitionId() << 40
     for batch in slices(batches):
         rows = []
         for text in texts(batch.column(1)):
@@ -90,7 +95,9 @@ def _encode_rows(batches: Iterator[pa.RecordBatch], frequent) -> Iterator[pa.Rec
             rows.append((len(some), len(some) - len(rare), float(log_counts[ids].sum()), ids.tobytes(), [some[i] for i in rare]))
         kinds = (pa.int64(), pa.int64(), pa.float64(), pa.binary(), pa.list_(pa.binary()))
         columns = [pa.array(c, t) for c, t in zip(zip(*rows), kinds)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *columns], ["doc_id", "learnt", "n_tokens", "n_known", "log_counts", "ids", "rare"])
+        number_of_row = pa.array(np.arange(first, first + len(rows)))
+        first += len(rows)
+        yield pa.RecordBatch.from_arrays([number_of_row, batch.column(0), batch.column(2), *columns], ["row", "doc_id", "learnt", "n_tokens", "n_known", "log_counts", "ids", "rare"])
 
 
 class Model:
@@ -135,39 +142,89 @@ class Model:
         return found
 
     def expected(self, some: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Expected counts of first states, of state pairs, and of words by state."""
+        """Expected counts of first states, of state pairs, and of words by state.
+
+        Texts are cut into pieces, but the counts are those of whole texts: what comes
+        before and after a piece is carried into it.
+        """
         parts = [x[i : i + SEQUENCE] for x in some for i in range(0, len(x), SEQUENCE)]
-        parts.sort(key=len, reverse=True)
-        found = [self._expected(parts[i : i + LANES]) for i in range(0, len(parts), LANES)]
+        count = np.fromiter((-(-len(x) // SEQUENCE) for x in some), np.int64, len(some))
+        order = np.argsort([-len(x) for x in parts], kind="stable")
+        borders = self._borders(parts, count)
+        found = []
+        for at in range(0, len(order), LANES):
+            chosen = order[at : at + LANES]
+            found.append(self._expected([parts[i] for i in chosen], *(x[chosen] for x in borders)))
         return tuple(sum(x) for x in zip(*found))
 
-    def _expected(self, parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """``expected`` for sequences that are sorted from long to short."""
+    def _side_by_side(self, parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Words of pieces that are sorted from long to short, and how many pieces have more than t tokens."""
         size = np.fromiter(map(len, parts), np.int64, len(parts))
-        longest, lanes = int(size[0]), len(parts)
-        word = np.zeros((longest, lanes), np.int64)
+        word = np.zeros((int(size[0]), len(parts)), np.int64)
         for i, x in enumerate(parts):
             word[: len(x), i] = x
-        live = np.searchsorted(-size, -np.arange(longest), side="left")  # lanes with more than t tokens
+        return word, np.searchsorted(-size, -np.arange(len(word)), side="left")
+
+    def _products(self, parts: list[np.ndarray]) -> np.ndarray:
+        """Odds of each piece by its first (rows) and last state, up to a factor for each piece."""
+        word, live = self._side_by_side(parts)
+        out = np.zeros((len(parts), STATES, STATES))
+        for t, (words, n) in enumerate(zip(word, live)):
+            emitted = self.emit[words[:n]]
+            emitted /= emitted.max(axis=1, keepdims=True)
+            if t:
+                out[:n] = (out[:n].reshape(-1, STATES) @ self.follow).reshape(n, STATES, STATES) * emitted[:, None, :]
+            else:
+                out[:, range(STATES), range(STATES)] = emitted
+            if t % 16 == 15:
+                out[:n] /= out[:n].max(axis=(1, 2), keepdims=True)
+        return out
+
+    def _borders(self, parts: list[np.ndarray], count: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each piece the odds of the state before it (zero at the start of a text), of its first state, and
+        of all that follows by its last state. ``count`` holds the pieces of each text."""
+        before, first, after = np.zeros((len(parts), STATES)), np.tile(self.first, (len(parts), 1)), np.ones((len(parts), STATES))
+        begin = np.cumsum(count) - count
+        cut = np.flatnonzero(np.repeat(count > 1, count))
+        cut = cut[np.argsort([-len(parts[i]) for i in cut], kind="stable")]
+        product, place = [np.zeros((0, STATES, STATES))], np.zeros(len(parts), np.int64)
+        for at in range(0, len(cut), PRODUCT_LANES):
+            product.append(self._products([parts[i] for i in cut[at : at + PRODUCT_LANES]]))
+        product, place[cut] = np.concatenate(product), np.arange(len(cut))
+        for k in range(1, int(count.max())):
+            at = begin[count > k] + k
+            ended = np.einsum("ni,nij->nj", first[at - 1], product[place[at - 1]])
+            before[at] = ended / ended.sum(axis=1, keepdims=True)
+            first[at] = before[at] @ self.follow
+        for k in range(int(count.max()) - 1, 0, -1):
+            at = begin[count > k] + k
+            ahead = np.einsum("nij,nj->ni", product[place[at]], after[at]) @ self.follow.T
+            after[at - 1] = ahead / ahead.sum(axis=1, keepdims=True)
+        return before, first, after
+
+    def _expected(self, parts: list[np.ndarray], before: np.ndarray, first: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``expected`` for pieces that are sorted from long to short, with their ``_borders``."""
+        word, live = self._side_by_side(parts)
+        longest, lanes = word.shape
         emitted = self.emit[word]
         forward, scale = np.zeros((longest, lanes, STATES)), np.ones((longest, lanes))
         for t in range(longest):
             n = live[t]
-            now = emitted[t, :n] * (forward[t - 1, :n] @ self.follow if t else self.first)
+            now = emitted[t, :n] * (forward[t - 1, :n] @ self.follow if t else first)
             scale[t, :n] = now.sum(axis=1)
             forward[t, :n] = now / scale[t, :n, None]
+        last = forward[np.fromiter(map(len, parts), np.int64, lanes) - 1, np.arange(lanes)]
+        backward = after / (last * after).sum(axis=1, keepdims=True)
         follow = np.zeros((STATES, STATES))
-        backward = np.ones((lanes, STATES))
-        for t in range(longest - 1, 0, -1):
+        for t in range(longest - 1, -1, -1):
             n = live[t]
             ahead = emitted[t, :n] * backward[:n] / scale[t, :n, None]
-            follow += forward[t - 1, :n].T @ ahead
+            follow += (forward[t - 1, :n] if t else before).T @ ahead
             forward[t, :n] *= backward[:n]
             backward[:n] = ahead @ self.follow.T
-        forward[0] *= backward
         flat = word.ravel()
         emit = np.stack([np.bincount(flat, forward[:, :, k].ravel(), len(self.emit)) for k in range(STATES)], axis=1)
-        return forward[0].sum(axis=0), follow * self.follow, emit
+        return forward[0][~before.any(axis=1)].sum(axis=0), follow * self.follow, emit
 
 
 def _ids(column: pa.Array) -> list[np.ndarray]:
@@ -209,9 +266,10 @@ def train(encoded: DataFrame, share: np.ndarray) -> Model:
 
 
 def _score_rows(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
+    """Replace the last column, the word numbers, by the score of each text."""
     for batch in slices(batches, 4096):
-        found = model.value.log_likelihood(_ids(batch.column(1))) / np.log(10)
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found)], ["doc_id", "model_score"])
+        found = model.value.log_likelihood(_ids(batch.columns[-1])) / np.log(10)
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found)], [*batch.schema.names[:-1], "model_score"])
 
 
 def score_texts(docs: DataFrame, learn_from: Column | None = None) -> DataFrame:
@@ -222,7 +280,8 @@ def score_texts(docs: DataFrame, learn_from: Column | None = None) -> DataFrame:
     ``n_known`` counts tokens that occur in the training texts, which hold
     ``train_tokens``. ``score`` is the model's log10 probability of the text, and
     ``base_score`` that of word frequencies with one added to each count. Words that
-    training never saw share one probability in both. An empty table gives no rows.
+    training never saw share one probability in both. Repeated rows and ids are scored
+    row by row. An empty table gives no rows.
     """
     spark = docs.sparkSession
     marked = docs.select("doc_id", "text", F.coalesce(F.lit(True) if learn_from is None else learn_from, F.lit(False)).alias("learnt"))
@@ -237,12 +296,13 @@ def score_texts(docs: DataFrame, learn_from: Column | None = None) -> DataFrame:
     share = np.append(frequent, rare_tokens + 1.0)
     model = spark.sparkContext.broadcast(train(encoded, share / share.sum()))
 
-    rare = encoded.select("doc_id", F.explode("rare").alias("word")).join(counts, "word", "left")
-    rare = rare.groupBy("doc_id").agg(
+    rare = encoded.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
+    rare = rare.groupBy("row").agg(
         F.count("n").alias("rare_known"), F.count(F.lit(1)).alias("rare_all"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + F.lit(1.0))).alias("rare_counts")
     )
-    scores = map_batches(encoded.select("doc_id", "ids"), partial(_score_rows, model=model), "doc_id long, model_score double")
-    joined = encoded.drop("ids", "rare").join(scores, "doc_id").join(rare, "doc_id", "left").na.fill(0, ["rare_known", "rare_all", "rare_counts"])
+    kinds = ENCODED.replace("ids binary, rare array<binary>", "model_score double")
+    scored = map_batches(encoded.drop("rare"), partial(_score_rows, model=model), kinds)
+    joined = scored.join(rare, "row", "left").na.fill(0, ["rare_known", "rare_all", "rare_counts"])
     all_log, rare_log = float(np.log10(total[0] + total[1] + 1)), float(np.log10(rare_tokens + rare_words + 1))
     return joined.select(
         "doc_id",

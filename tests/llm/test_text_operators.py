@@ -176,6 +176,41 @@ def test_likelihood_sums_over_all_state_paths():
     assert (first.sum(), follow.sum(), emit.sum()) == pytest.approx((2, 2, 4))
 
 
+def test_expected_counts_are_those_of_whole_texts():
+    random = np.random.default_rng(4)
+    part = lambda *shape: (x := random.random(shape) ** 4) / x.sum(axis=-1, keepdims=True)
+    states, words = language_model.STATES, 30
+    model = language_model.Model(part(states), part(states, states), part(states, words).T)
+    texts = [random.integers(0, words, n) for n in (1000, 1, 128, 129, 300, 256)]
+    first, follow, emit = np.zeros(states), np.zeros((states, states)), np.zeros((words, states))
+    for text in texts:
+        ahead, behind = [model.first * model.emit[text[0]]], [np.ones(states)]
+        for w in text[1:]:
+            ahead.append(ahead[-1] @ model.follow * model.emit[w])
+            ahead[-1] /= ahead[-1].sum()
+        for w in text[:0:-1]:
+            behind.append(model.follow @ (model.emit[w] * behind[-1]))
+            behind[-1] /= behind[-1].sum()
+        behind.reverse()
+        odds = [a * b / (a @ b) for a, b in zip(ahead, behind)]
+        first += odds[0]
+        for w, o in zip(text, odds):
+            emit[w] += o
+        for a, w, b in zip(ahead, text[1:], behind[1:]):
+            pair = a[:, None] * model.follow * (model.emit[w] * b)
+            follow += pair / pair.sum()
+    for got, want in zip(model.expected(texts), (first, follow, emit)):
+        assert np.allclose(got, want)
+
+
+def test_likelihood_of_repeated_rows_and_tied_words(spark):
+    made = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (1, "d"), (None, None)], "doc_id long, text string")
+    assert sorted(r.n_tokens for r in language_model.score_texts(made).collect()) == [1, 2, 4, 4]
+    counts = spark.range(2000).selectExpr("cast(cast(id as string) as binary) as word", "if(id < 10, 50L, 3L) as n")
+    found = language_model.frequent_words(counts, 1000).collect()
+    assert 700 < len(found) <= 1000 and sum(r.n == 50 for r in found) == 10
+
+
 def test_text_likelihood_counts(docs, none, rows):
     got = {r.doc_id: r for r in language_model.score_texts(docs, F.col("doc_id") % 2 == 0).collect()}
     split = {i: [*(t or "").encode().lower().split(), None] for i, t, *_ in rows}
