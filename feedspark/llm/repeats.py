@@ -8,10 +8,10 @@ with equal heads always meet in the same group, and every group holds the part o
 the tree below its key.
 
 The key is the least hash among the word pairs of the head. Neighbouring suffixes
-mostly share it, so a run of them travels as one row with a 64-bit signature for
-each head, and the words themselves stay where they are. Within a group, heads
-with equal signatures are one node; the suffixes in it that do not come from its
-smallest document are repeats.
+mostly share it, so a run of them travels as one row with its words. Within a group,
+heads with the same words are one node; the suffixes in it that do not come from its
+smallest document are repeats. Signatures only bring equal heads together: words are
+compared before anything counts as a repeat.
 
 Some word pairs are so frequent that the windows with their key would fill a task.
 Keys are therefore counted first, and windows whose key is too frequent get a longer
@@ -25,7 +25,7 @@ document of every node.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -34,7 +34,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedspark.llm.common import MULTIPLIER, binary_array, least, map_batches, mixed, runs_of, saved, shuffles_removed, slices, texts
+from feedspark.llm.common import MULTIPLIER, least, map_batches, mixed, runs_of, saved, shuffles_removed, slices, texts
 
 WINDOW_WORDS = 13
 # Words of the grams whose least hash is a window's key; the longer ones are for frequent keys.
@@ -45,8 +45,12 @@ GROUP_WINDOWS = 1 << 20
 COUNTER_BITS = 20
 # Documents that settle their repeats among themselves before anything is sent.
 SETTLED = 4096
-SIGNATURE_BYTES = 8
-RUNS = "key long, doc_id long, start int, length int, signatures binary"
+SIGNATURE_BITS = 64
+# Bytes from which on two heads are compared by themselves.
+LONG_HEAD = 1024
+# Runs whose words are read at once.
+READ_RUNS = 4096
+RUNS = "key long, doc_id long, start int, length int, words binary"
 
 
 def words_of(text: str) -> list[bytes]:
@@ -62,31 +66,66 @@ def _grams(hashes: np.ndarray, size: int) -> np.ndarray:
     return mixed(out)
 
 
-def _later(node: np.ndarray, doc: np.ndarray) -> np.ndarray:
-    """Which entries have a smaller document with the same node."""
-    order = np.argsort(node, kind="stable")
-    first, size = runs_of(np.r_[True, node[order][1:] != node[order][:-1]])
-    out = np.empty(len(node), bool)
-    out[order] = doc[order] > np.repeat(np.minimum.reduceat(doc[order], first), size)
-    return out
-
-
 class Windows:
-    """All windows of some documents: their document, first word and hashes."""
+    """All windows of some word sequences: their sequence, first word, hashes and bytes.
 
-    def __init__(self, batch: pa.RecordBatch, window: int):
-        ids, counts, hashes = [], [], []
-        for doc_id, text in zip(batch.column(0).to_pylist(), texts(batch.column(1))):
-            words = words_of(text)
-            if len(words) >= window:
-                ids.append(doc_id)
-                counts.append(len(words))
-                hashes.append(np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)))
-        self.count, self.window = np.array(counts, np.int64), window
-        self.ids, self.flat = np.array(ids, np.int64), np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
+    ``pieces`` are lists of words, and ``counts`` the words of each sequence in them.
+    """
+
+    def __init__(self, pieces: Iterable[list[bytes]], counts: Callable[[], np.ndarray], window: int):
+        hashes, sizes, data = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], []
+        for words in pieces:
+            hashes.append(np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)))
+            sizes.append(np.fromiter(map(len, words), np.int64, len(words)))
+            data.append(b" ".join(words))
+        self.count, self.window = counts(), window
+        self.flat, self.data = np.concatenate(hashes), b" ".join(data)
+        self.word_end = np.cumsum(np.concatenate(sizes) + 1) - 1
         begin = np.cumsum(self.count) - self.count
         self.place = np.arange(len(self.flat)) - np.repeat(begin, self.count)
         self.valid = np.flatnonzero(self.place <= np.repeat(self.count - window, self.count))
+        self.end = self.word_end[self.valid + window - 1]
+        self.begin = np.where(self.valid > 0, self.word_end[self.valid - 1] + 1, 0)
+
+    def per_window(self, values: np.ndarray) -> np.ndarray:
+        """For each window the value of its sequence."""
+        return np.repeat(values, self.count)[self.valid]
+
+    def same(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether windows ``a`` have the same words as windows ``b``."""
+        size = self.end[a] - self.begin[a]
+        out = size == self.end[b] - self.begin[b]
+        a, b = self.begin[a], self.begin[b]
+        for i in np.flatnonzero(out & (size > LONG_HEAD) & (a != b)).tolist():
+            out[i] = self.data[a[i] : a[i] + size[i]] == self.data[b[i] : b[i] + size[i]]
+        todo = np.flatnonzero(out & (size <= LONG_HEAD) & (a != b))
+        eight = np.ndarray(len(self.data) + 1, "<u8", self.data + bytes(8), strides=(1,))
+        at = 0
+        while len(todo):
+            differ = eight[a[todo] + at] ^ eight[b[todo] + at]
+            differ <<= (8 * np.maximum(0, 8 - (size[todo] - at))).astype(np.uint64)
+            out[todo[differ != 0]] = False
+            at += 8
+            todo = todo[(differ == 0) & (size[todo] > at)]
+        return out
+
+    def signatures(self) -> np.ndarray:
+        return _grams(self.flat, self.window)[self.valid] >> np.uint64(64 - SIGNATURE_BITS)
+
+    def later(self, doc: np.ndarray) -> np.ndarray:
+        """Which windows have the words of a window in a smaller document; ``doc`` is each window's."""
+        signature, out = self.signatures(), np.zeros(len(doc), bool)
+        left = np.arange(len(doc))
+        while len(left):
+            order = left[np.argsort(signature[left], kind="stable")]
+            _, size = runs_of(np.r_[True, signature[order][1:] != signature[order][:-1]])
+            order, size = order[np.repeat(size > 1, size)], size[size > 1]
+            order = order[np.lexsort((doc[order], np.repeat(np.arange(len(size)), size)))]
+            head = np.repeat(order[np.cumsum(size) - size], size)
+            same = self.same(order, head)
+            out[order] = same & (doc[order] > doc[head])
+            left = order[~same]
+        return out
 
     def keys(self, words: int) -> np.ndarray:
         """For each window the least hash of its grams of so many words."""
@@ -94,6 +133,22 @@ class Windows:
         return least(_grams(self.flat, words), self.window - words + 1)[self.valid]
 
 
+def _windows_of(batch: pa.RecordBatch, window: int) -> tuple[Windows, np.ndarray]:
+    """Windows of a batch of documents, and the document of each."""
+    ids, counts = [], []
+
+    def pieces() -> Iterator[list[bytes]]:
+        for doc_id, text in zip(batch.column(0).to_pylist(), texts(batch.column(1))):
+            words = words_of(text)
+            if len(words) >= window:
+                ids.append(doc_id)
+                counts.append(len(words))
+                yield words
+
+    found = Windows(pieces(), lambda: np.array(counts, np.int64), window)
+    return found, found.per_window(np.array(ids, np.int64))
+
+
 def _counter(key: np.ndarray) -> np.ndarray:
     return (key >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
 
@@ -102,8 +157,8 @@ def _count_rows(batches: Iterator[pa.RecordBatch], window: int, fewest: float) -
     """Windows by kind and counter of their key, where a task has more than ``fewest``."""
     total = np.zeros((len(KEY_WORDS), 1 << COUNTER_BITS), np.int64)
     for batch in slices(batches, SETTLED):
-        found = Windows(batch, window)
-        if len(found.ids):
+        found, doc = _windows_of(batch, window)
+        if len(doc):
             for kind, words in enumerate(KEY_WORDS):
                 np.add.at(total[kind], _counter(found.keys(words)), 1)
     kind, counter = np.nonzero(total > fewest)
@@ -122,48 +177,46 @@ def frequent_keys(docs: DataFrame, window: int, most: int) -> list[list[int]]:
 
 
 def _run_rows(batches: Iterator[pa.RecordBatch], window: int, frequent: list[list[int]]) -> Iterator[pa.RecordBatch]:
-    """Runs of neighbouring windows with one key. Runs without signatures are repeats already."""
+    """Runs of neighbouring windows with one key. Runs without words are repeats already."""
     marks = np.zeros((len(KEY_WORDS), 1 << COUNTER_BITS), bool)
     for mark, counters in zip(marks, frequent):
         mark[counters] = True
     for batch in slices(batches, SETTLED):
-        found = Windows(batch, window)
-        if not len(found.ids):
+        found, doc = _windows_of(batch, window)
+        if not len(doc):
             continue
-        doc = np.repeat(found.ids, found.count)[found.valid]
         start = found.place[found.valid].astype(np.int32)
-        signature = _grams(found.flat, window)[found.valid]
         key = found.keys(KEY_WORDS[0])
         long = marks[0][_counter(key)]
         for mark, words in zip(marks[1:], KEY_WORDS[1:]):
             if long.any():
                 key[long] = found.keys(words)[long]
                 long &= mark[_counter(key)]
-        key[long] = signature[long]
-        settled = _later(signature, doc)
+        key[long] = _grams(found.flat, window)[found.valid][long]
+        settled = found.later(doc)
         key[settled] = mixed(doc[settled].view(np.uint64))
         breaks = np.r_[True, (doc[1:] != doc[:-1]) | (start[1:] != start[:-1] + 1) | (key[1:] != key[:-1]) | (settled[1:] != settled[:-1])]
         first, length = runs_of(breaks)
-        sent = signature[~settled].astype("<u8").view(np.uint8)
-        ends = np.cumsum(np.where(settled[first], 0, length)) * SIGNATURE_BYTES
+        ends = np.where(settled[first], found.begin[first], found.end[first + length - 1])
+        sent = pa.array([found.data[a:b] for a, b in zip(found.begin[first].tolist(), ends.tolist())], pa.binary())
         columns = [pa.array(key[first].view(np.int64)), pa.array(doc[first]), pa.array(start[first]), pa.array(length.astype(np.int32))]
-        yield pa.RecordBatch.from_arrays([*columns, binary_array(sent, ends)], ["key", "doc_id", "start", "length", "signatures"])
+        yield pa.RecordBatch.from_arrays([*columns, sent], ["key", "doc_id", "start", "length", "words"])
 
 
-def _repeat_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _repeat_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Runs of windows that a smaller document holds as well. Rows come sorted by key; a key may span batches."""
     kept: list[pa.RecordBatch] = []
 
-    def found(table: pa.Table) -> pa.RecordBatch:
+    def repeats_in(table: pa.Table) -> pa.RecordBatch:
         key, doc, start, length = (table.column(i).to_numpy() for i in range(4))
-        signatures = table.column(4).to_pylist()
-        open_rows = np.fromiter(map(bool, signatures), bool, len(signatures))
-        signature = np.frombuffer(b"".join(signatures), "<u8")
-        size = length[open_rows].astype(np.int64)
-        node = mixed(np.repeat(key[open_rows].view(np.uint64), size) * MULTIPLIER + signature)
-        docs = np.repeat(doc[open_rows], size)
-        at = np.repeat(start[open_rows], size) + (np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)).astype(np.int32)
-        later = _later(node, docs) if len(node) else np.zeros(0, bool)
+        words = table.column(4).to_pylist()
+        open_rows = np.fromiter(map(bool, words), bool, len(words))
+        words = [x for x in words if x]
+        pieces = (b" ".join(words[i : i + READ_RUNS]).split() for i in range(0, len(words), READ_RUNS))
+        found = Windows(pieces, lambda: length[open_rows].astype(np.int64) + window - 1, window)
+        docs = found.per_window(doc[open_rows])
+        at = found.per_window(start[open_rows]) + found.place[found.valid].astype(np.int32)
+        later = found.later(docs)
         docs, at = docs[later], at[later]
         first, run = runs_of(np.r_[True, (docs[1:] != docs[:-1]) | (at[1:] != at[:-1] + 1)]) if len(docs) else (np.zeros(0, int), np.zeros(0, int))
         columns = [np.r_[doc[~open_rows], docs[first]], np.r_[start[~open_rows], at[first]], np.r_[length[~open_rows], run]]
@@ -175,11 +228,11 @@ def _repeat_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = batch.column(0).to_numpy()
         last = int(np.searchsorted(key, key[-1]))
         if last or kept and kept[-1].column(0)[0].as_py() != key[0]:
-            yield found(pa.Table.from_batches([*kept, batch.slice(0, last)]))
+            yield repeats_in(pa.Table.from_batches([*kept, batch.slice(0, last)]))
             kept = []
         kept.append(batch.slice(last))
     if kept:
-        yield found(pa.Table.from_batches(kept))
+        yield repeats_in(pa.Table.from_batches(kept))
 
 
 def keyed_runs(docs: DataFrame, window_words: int = WINDOW_WORDS, group_windows: int = GROUP_WINDOWS) -> DataFrame:
@@ -192,7 +245,7 @@ def keyed_runs(docs: DataFrame, window_words: int = WINDOW_WORDS, group_windows:
 def repeated_runs(docs: DataFrame, window_words: int = WINDOW_WORDS, group_windows: int = GROUP_WINDOWS) -> DataFrame:
     """``(doc_id, start, length)``: runs of windows whose words also begin in a smaller document."""
     runs = keyed_runs(docs, window_words, group_windows)
-    return map_batches(runs.repartition("key").sortWithinPartitions("key"), _repeat_rows, "doc_id long, start int, length int")
+    return map_batches(runs.repartition("key").sortWithinPartitions("key"), partial(_repeat_rows, window=window_words), "doc_id long, start int, length int")
 
 
 def _cut(text: str, runs: list[dict] | None, window: int) -> tuple[int, int, str]:
@@ -238,7 +291,7 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
     in a document with a smaller ``doc_id``; a passage repeated only within one
     document stays. ``kept`` joins the other words by one space. NULL, empty and
     blank texts have no words, and texts shorter than a window lose none. Windows
-    are compared by 64-bit key and 64-bit signature. A document without ``doc_id`` keeps
+    are compared word by word. A document without ``doc_id`` keeps
     all its words, and ``doc_id`` should name one text: rows that share one share their
     removed places. Other columns are ignored. An empty table gives no rows.
     """

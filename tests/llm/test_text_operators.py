@@ -7,6 +7,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -85,13 +86,33 @@ def test_repeats(docs, none, rows):
     assert repeats.remove_repeats(none).collect() == []
 
 
+@pytest.mark.parametrize("bits", [1, 8, 64])
+def test_windows_with_equal_signatures_are_told_apart(monkeypatch, bits):
+    """Made-up texts of few words, so that windows are often alike; short signatures clash all the time."""
+    monkeypatch.setattr(repeats, "SIGNATURE_BITS", bits)
+    monkeypatch.setattr(repeats, "LONG_HEAD", 12)
+    monkeypatch.setattr(repeats, "SETTLED", 20)
+    random = np.random.default_rng(3)
+    made = [" ".join(random.choice(["a", "b", "é", "longer-word", "longer-ward"], n)) for n in random.integers(0, 25, 60)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": random.permutation(60), "text": made})
+    runs = pa.Table.from_batches(repeats._run_rows(iter([batch]), 4, [[], []])).sort_by("key")
+    found = pa.Table.from_batches(repeats._repeat_rows(iter(runs.to_batches(max_chunksize=50)), 4)).to_pylist()
+    smallest, heads = {}, []
+    for i, text in zip(batch["doc_id"].to_pylist(), made):
+        words = text.split()
+        heads += [(i, k, tuple(words[k : k + 4])) for k in range(len(words) - 3)]
+    for i, _, head in heads:
+        smallest[head] = min(i, smallest.get(head, i))
+    assert sorted((r["doc_id"], r["start"] + k) for r in found for k in range(r["length"])) == sorted((i, k) for i, k, head in heads if smallest[head] < i)
+
+
 def test_frequent_word_pairs_do_not_share_one_group(spark):
     """Made-up texts in which every window holds the same few word pairs; half of them end like an earlier one."""
     random = np.random.default_rng(9)
     texts = [" ".join(f"of the w{n}" for n in random.integers(0, 5000, 80)) for _ in range(60)]
     texts += [f"{t[:300]} {' '.join(texts[i].split()[-40:])}" for i, t in enumerate(reversed(texts))]
     made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
-    sizes = lambda most: [r.n for r in repeats.keyed_runs(made, group_windows=most).filter("length(signatures) > 0").groupBy("key").agg(F.sum("length").alias("n")).collect()]
+    sizes = lambda most: [r.n for r in repeats.keyed_runs(made, group_windows=most).filter("length(words) > 0").groupBy("key").agg(F.sum("length").alias("n")).collect()]
     assert max(sizes(1 << 20)) > 100 and max(sizes(50)) <= 50
     found = lambda most: {(r.doc_id, r.start + i) for r in repeats.repeated_runs(made, group_windows=most).collect() for i in range(r.length)}
     first, want = {}, set()
