@@ -60,7 +60,7 @@ def words_of(text: str) -> list[bytes]:
 
 def _grams(hashes: np.ndarray, size: int) -> np.ndarray:
     """One hash per run of ``size`` word hashes, in order."""
-    out = np.zeros(len(hashes) - size + 1, np.uint64)
+    out = np.zeros(max(0, len(hashes) - size + 1), np.uint64)
     for i in range(size):
         out = out * MULTIPLIER + hashes[i : i + len(out)]
     return mixed(out)

@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import tiktoken
 import xxhash
@@ -97,6 +98,8 @@ def test_windows_with_equal_signatures_are_told_apart(monkeypatch, bits):
     batch = pa.RecordBatch.from_pydict({"doc_id": random.permutation(60), "text": made})
     runs = pa.Table.from_batches(repeats._run_rows(iter([batch]), 4, [[], []])).sort_by("key")
     found = pa.Table.from_batches(repeats._repeat_rows(iter(runs.to_batches(max_chunksize=50)), 4)).to_pylist()
+    settled = runs.filter(pc.equal(pc.binary_length(runs["words"]), 0))
+    assert settled.num_rows == sum(b.num_rows for b in repeats._repeat_rows(iter(settled.to_batches()), 4)) > 0
     smallest, heads = {}, []
     for i, text in zip(batch["doc_id"].to_pylist(), made):
         words = text.split()
