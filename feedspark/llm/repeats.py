@@ -11,7 +11,8 @@ The key is the least hash among the word pairs of the head. Neighbouring suffixe
 mostly share it, so a run of them travels as one row with its words. Within a group,
 heads with the same words are one node; the suffixes in it that do not come from its
 smallest document are repeats. Signatures only bring equal heads together: words are
-compared before anything counts as a repeat.
+compared before anything counts as a repeat. Frequent words travel as short codes that
+no word in UTF-8 can be equal to.
 
 Some word pairs are so frequent that the windows with their key would fill a task.
 Keys are therefore counted first, and windows whose key is too frequent get a longer
@@ -25,8 +26,10 @@ document of every node.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import chain, product
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +37,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedspark.llm.common import MULTIPLIER, least, map_batches, mixed, runs_of, saved, shuffles_removed, slices, texts
+from feedspark.llm.common import MULTIPLIER, least, map_batches, mixed, runs_of, sampled, saved, shuffles_removed, slices, texts
 
 WINDOW_WORDS = 13
 # Words of the grams whose least hash is a window's key; the longer ones are for frequent keys.
@@ -44,7 +47,11 @@ GROUP_WINDOWS = 1 << 20
 # Keys are counted by their highest bits.
 COUNTER_BITS = 20
 # Documents that settle their repeats among themselves before anything is sent.
-SETTLED = 4096
+SETTLED = 2048
+# Documents from which words with a short code are chosen, and the most words that get one.
+CODED_FROM, CODED = 2_000, 60_000
+# Bytes that UTF-8 never uses begin a code; no blank or control character continues it.
+CODE_STARTS, CODE_REST = (0xC0, 0xC1, *range(0xF5, 0x100)), range(0x21, 0x100)
 SIGNATURE_BITS = 64
 # Bytes from which on two heads are compared by themselves.
 LONG_HEAD = 1024
@@ -58,6 +65,24 @@ def words_of(text: str) -> list[bytes]:
     return text.encode().split()
 
 
+def short_codes(words: Iterable[bytes]) -> dict[bytes, bytes]:
+    """Codes of two bytes for the first words, and of three for all that follow."""
+    codes = chain(product(CODE_STARTS, CODE_REST), product(CODE_STARTS, CODE_REST, CODE_REST))
+    return dict(zip(words, map(bytes, codes)))
+
+
+def frequent_codes(docs: DataFrame) -> dict[bytes, bytes]:
+    """Short codes for words that are frequent in a sample. Which words have one changes no result."""
+    words = map_batches(sampled(docs, "doc_id", CODED_FROM), _word_count_rows, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return short_codes([bytes(r.word) for r in words.filter("length(word) > 2").orderBy(F.desc("n"), "word").limit(CODED).collect()])
+
+
+def _word_count_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        count = Counter(w for text in texts(batch.column(1)) for w in words_of(text))
+        yield pa.RecordBatch.from_arrays([pa.array(list(count), pa.binary()), pa.array(list(count.values()), pa.int64())], ["word", "n"])
+
+
 def _grams(hashes: np.ndarray, size: int) -> np.ndarray:
     """One hash per run of ``size`` word hashes, in order."""
     out = np.zeros(max(0, len(hashes) - size + 1), np.uint64)
@@ -70,22 +95,24 @@ class Windows:
     """All windows of some word sequences: their sequence, first word, hashes and bytes.
 
     ``pieces`` are lists of words, and ``counts`` the words of each sequence in them.
+    Without ``with_words`` there are only hashes.
     """
 
-    def __init__(self, pieces: Iterable[list[bytes]], counts: Callable[[], np.ndarray], window: int):
-        hashes, sizes, data = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], []
+    def __init__(self, pieces: Iterable[list[bytes]], counts: Callable[[], np.ndarray], window: int, with_words: bool = True):
+        hashes, sizes, data = [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)], []
         for words in pieces:
             hashes.append(np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)))
-            sizes.append(np.fromiter(map(len, words), np.int64, len(words)))
-            data.append(b" ".join(words))
+            if with_words:
+                sizes.append(np.fromiter(map(len, words), np.int32, len(words)))
+                data.append(b" ".join(words))
         self.count, self.window = counts(), window
         self.flat, self.data = np.concatenate(hashes), b" ".join(data)
-        self.word_end = np.cumsum(np.concatenate(sizes) + 1) - 1
         begin = np.cumsum(self.count) - self.count
         self.place = np.arange(len(self.flat)) - np.repeat(begin, self.count)
         self.valid = np.flatnonzero(self.place <= np.repeat(self.count - window, self.count))
-        self.end = self.word_end[self.valid + window - 1]
-        self.begin = np.where(self.valid > 0, self.word_end[self.valid - 1] + 1, 0)
+        if with_words:
+            begin = np.cumsum(np.concatenate([[0], *sizes]) + 1) - 1
+            self.begin, self.end = begin[self.valid], begin[self.valid + window] - 1
 
     def per_window(self, values: np.ndarray) -> np.ndarray:
         """For each window the value of its sequence."""
@@ -133,7 +160,7 @@ class Windows:
         return least(_grams(self.flat, words), self.window - words + 1)[self.valid]
 
 
-def _windows_of(batch: pa.RecordBatch, window: int) -> tuple[Windows, np.ndarray]:
+def _windows_of(batch: pa.RecordBatch, window: int, codes: dict[bytes, bytes], with_words: bool = True) -> tuple[Windows, np.ndarray]:
     """Windows of a batch of documents, and the document of each."""
     ids, counts = [], []
 
@@ -143,9 +170,9 @@ def _windows_of(batch: pa.RecordBatch, window: int) -> tuple[Windows, np.ndarray
             if len(words) >= window:
                 ids.append(doc_id)
                 counts.append(len(words))
-                yield words
+                yield list(map(codes.get, words, words))
 
-    found = Windows(pieces(), lambda: np.array(counts, np.int64), window)
+    found = Windows(pieces(), lambda: np.array(counts, np.int64), window, with_words)
     return found, found.per_window(np.array(ids, np.int64))
 
 
@@ -153,11 +180,11 @@ def _counter(key: np.ndarray) -> np.ndarray:
     return (key >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
 
 
-def _count_rows(batches: Iterator[pa.RecordBatch], window: int, fewest: float) -> Iterator[pa.RecordBatch]:
+def _count_rows(batches: Iterator[pa.RecordBatch], window: int, fewest: float, codes) -> Iterator[pa.RecordBatch]:
     """Windows by kind and counter of their key, where a task has more than ``fewest``."""
     total = np.zeros((len(KEY_WORDS), 1 << COUNTER_BITS), np.int64)
     for batch in slices(batches, SETTLED):
-        found, doc = _windows_of(batch, window)
+        found, doc = _windows_of(batch, window, codes.value, with_words=False)
         if len(doc):
             for kind, words in enumerate(KEY_WORDS):
                 np.add.at(total[kind], _counter(found.keys(words)), 1)
@@ -165,24 +192,24 @@ def _count_rows(batches: Iterator[pa.RecordBatch], window: int, fewest: float) -
     yield pa.RecordBatch.from_arrays([pa.array(kind), pa.array(counter), pa.array(total[kind, counter])], ["kind", "counter", "windows"])
 
 
-def frequent_keys(docs: DataFrame, window: int, most: int) -> list[list[int]]:
+def frequent_keys(docs: DataFrame, window: int, most: int, codes) -> list[list[int]]:
     """For each kind of key the counters with more than ``most`` windows, and perhaps some with more than half as many.
 
     A task leaves out counters so small that all tasks together leave out at most half of ``most``.
     """
     fewest = most / 2 / max(1, docs.rdd.getNumPartitions())
-    counts = map_batches(docs, partial(_count_rows, window=window, fewest=fewest), "kind long, counter long, windows long")
+    counts = map_batches(docs, partial(_count_rows, window=window, fewest=fewest, codes=codes), "kind long, counter long, windows long")
     rows = counts.groupBy("kind", "counter").agg(F.sum("windows").alias("windows")).filter(F.col("windows") > most / 2).collect()
     return [[r.counter for r in rows if r.kind == kind] for kind in range(len(KEY_WORDS))]
 
 
-def _run_rows(batches: Iterator[pa.RecordBatch], window: int, frequent: list[list[int]]) -> Iterator[pa.RecordBatch]:
+def _run_rows(batches: Iterator[pa.RecordBatch], window: int, frequent: list[list[int]], codes) -> Iterator[pa.RecordBatch]:
     """Runs of neighbouring windows with one key. Runs without words are repeats already."""
     marks = np.zeros((len(KEY_WORDS), 1 << COUNTER_BITS), bool)
     for mark, counters in zip(marks, frequent):
         mark[counters] = True
     for batch in slices(batches, SETTLED):
-        found, doc = _windows_of(batch, window)
+        found, doc = _windows_of(batch, window, codes.value)
         if not len(doc):
             continue
         start = found.place[found.valid].astype(np.int32)
@@ -238,8 +265,9 @@ def _repeat_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.
 def keyed_runs(docs: DataFrame, window_words: int = WINDOW_WORDS, group_windows: int = GROUP_WINDOWS) -> DataFrame:
     """Runs of windows with the key by which equal windows meet; different windows share a key ``group_windows`` times at most."""
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(np.iinfo(np.int64).max)).alias("doc_id"), "text")
-    frequent = frequent_keys(docs, window_words, group_windows)
-    return map_batches(docs, partial(_run_rows, window=window_words, frequent=frequent), RUNS)
+    codes = docs.sparkSession.sparkContext.broadcast(frequent_codes(docs))
+    frequent = frequent_keys(docs, window_words, group_windows, codes)
+    return map_batches(docs, partial(_run_rows, window=window_words, frequent=frequent, codes=codes), RUNS)
 
 
 def repeated_runs(docs: DataFrame, window_words: int = WINDOW_WORDS, group_windows: int = GROUP_WINDOWS) -> DataFrame:

@@ -5,6 +5,7 @@ import itertools
 import math
 import os
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -95,8 +96,9 @@ def test_windows_with_equal_signatures_are_told_apart(monkeypatch, bits):
     monkeypatch.setattr(repeats, "SETTLED", 20)
     random = np.random.default_rng(3)
     made = [" ".join(random.choice(["a", "b", "é", "longer-word", "longer-ward"], n)) for n in random.integers(0, 25, 60)]
+    codes = repeats.short_codes([b"longer-word"])
     batch = pa.RecordBatch.from_pydict({"doc_id": random.permutation(60), "text": made})
-    runs = pa.Table.from_batches(repeats._run_rows(iter([batch]), 4, [[], []])).sort_by("key")
+    runs = pa.Table.from_batches(repeats._run_rows(iter([batch]), 4, [[], []], SimpleNamespace(value=codes))).sort_by("key")
     found = pa.Table.from_batches(repeats._repeat_rows(iter(runs.to_batches(max_chunksize=50)), 4)).to_pylist()
     settled = runs.filter(pc.equal(pc.binary_length(runs["words"]), 0))
     assert settled.num_rows == sum(b.num_rows for b in repeats._repeat_rows(iter(settled.to_batches()), 4)) > 0
@@ -109,6 +111,15 @@ def test_windows_with_equal_signatures_are_told_apart(monkeypatch, bits):
     assert sorted((r["doc_id"], r["start"] + k) for r in found for k in range(r["length"])) == sorted((i, k) for i, k, head in heads if smallest[head] < i)
 
 
+def test_short_codes_are_no_words():
+    codes = repeats.short_codes([b"%d" % i for i in range(repeats.CODED)])
+    assert len(set(codes.values())) == len(codes) == repeats.CODED
+    for code in codes.values():
+        assert b"x %b y" % code == b" ".join((b"x " + code + b" y").split()) and len((b"x " + code + b" y").split()) == 3
+        with pytest.raises(UnicodeDecodeError):
+            code.decode()
+
+
 def test_frequent_word_pairs_do_not_share_one_group(spark):
     """Made-up texts in which every window holds the same few word pairs; half of them end like an earlier one."""
     random = np.random.default_rng(9)
