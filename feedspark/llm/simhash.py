@@ -13,12 +13,16 @@ keyed by their Hamming distance to the parent, and a search follows only keys
 within the radius. A shard yields one link per fingerprint and linked group
 inside it, never all pairs. The trees travel to the tasks through a shuffle; no
 list of all fingerprints ever meets in one place.
+
+Pages from one template can have so many similar fingerprints that a shard's tree is
+slow to search. Fingerprints in such shards are sharded again by more and smaller
+blocks, of which all but ``max_bits`` must agree as well, so no link is lost.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations
 
 import numpy as np
@@ -34,7 +38,10 @@ SHINGLE_WORDS = 3
 MAX_BITS = 2
 SEED = 42
 # Bit blocks beyond the radius that agree within a shard: more make smaller shards and more copies of each fingerprint.
-AGREEING_BLOCKS = 2
+# The later numbers are for fingerprints whose shards are too large with the one before.
+AGREEING_BLOCKS = (2, 4, 8)
+# Fingerprints from which on a shard is too large.
+LARGE_SHARD = 4096
 
 
 def fingerprints(batch_texts: list[str], words: int) -> np.ndarray:
@@ -143,19 +150,40 @@ def _shard_rows(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.R
     yield found(shard, value, node)
 
 
-def _shard_keys(max_bits: int) -> list:
+def _shard_keys(max_bits: int, agreeing: int) -> list:
     """One hash per choice of agreeing blocks, over the bits of those blocks."""
-    blocks = max_bits + AGREEING_BLOCKS
+    blocks = max_bits + agreeing
     cuts = [round(64 * i / blocks) for i in range(blocks + 1)]
     masks = [((1 << (b - a)) - 1) << a for a, b in zip(cuts, cuts[1:])]
     keys = []
-    for i, chosen in enumerate(combinations(masks, AGREEING_BLOCKS)):
+    for i, chosen in enumerate(combinations(masks, agreeing)):
         mask = sum(chosen)
         signed = mask - (1 << 64) if mask >> 63 else mask
         keys.append(F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(signed))))
     return keys
 
 
+def fingerprint_links(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """Links ``(src, dst)`` that connect all of the distinct fingerprints within ``max_bits`` of each other.
+
+    ``distinct`` has a ``fingerprint`` and its ``node``; a shard gives at most one link per fingerprint.
+    """
+    parts = []
+    for agreeing in AGREEING_BLOCKS:
+        sharded = distinct.select(F.explode(F.array(*_shard_keys(max_bits, agreeing))).alias("shard"), "fingerprint", "node")
+        again = None
+        if agreeing != AGREEING_BLOCKS[-1]:
+            large = saved(sharded.groupBy("shard").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= LARGE_SHARD).select("shard"), "large-shards")
+            if not large.isEmpty():
+                again = saved(sharded.join(large, "shard", "left_semi").select("fingerprint", "node").distinct(), "similar-fingerprints")
+                sharded = sharded.join(large, "shard", "left_anti")
+        parts.append(map_batches(sharded.repartition("shard").sortWithinPartitions("shard"), partial(_shard_rows, radius=max_bits), "src long, dst long"))
+        if again is None:
+            break
+        distinct = again
+    return reduce(DataFrame.unionByName, parts)
+
+
 def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` for every document.
 
@@ -163,18 +191,18 @@ def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits
     ``doc_id`` that links reach, the document's own included. Upper-case A to Z
     count as lower case. NULL, empty and blank texts have fingerprint zero and are
     linked like any other; a text shorter than a shingle is one shingle. Other
-    columns of ``docs`` are ignored. An empty table gives an empty result.
+    columns of ``docs`` are ignored. An empty table gives an empty result. A document
+    without an id links nothing; it shows the group of documents with its very fingerprint, if any.
     """
     prints = saved(map_batches(docs.select("doc_id", "text"), partial(_fingerprint_rows, words=shingle_words), "doc_id long, fingerprint long"), "simhash")
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
-    sharded = distinct.select(F.explode(F.array(*_shard_keys(max_bits))).alias("shard"), "fingerprint", "node")
-    links = map_batches(sharded.repartition("shard").sortWithinPartitions("shard"), partial(_shard_rows, radius=max_bits), "src long, dst long")
+    distinct = prints.dropna(subset=["doc_id"]).groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
+    links = fingerprint_links(distinct, max_bits)
     groups = connected_components(links)
     named = distinct.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(named, "fingerprint").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    return prints.join(named, "fingerprint", "left").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is the smallest of its near-duplicate group."""
+    """The rows of ``docs`` whose ``doc_id`` is the smallest of its near-duplicate group, and all rows without an id."""
     kept = simhash_groups(docs, shingle_words, max_bits).filter("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    return docs.join(kept, "doc_id", "left_semi").select(docs.columns).unionByName(docs.filter("doc_id IS NULL"))

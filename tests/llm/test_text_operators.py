@@ -61,6 +61,31 @@ def test_simhash_groups(docs, none, rows):
     assert simhash.simhash_groups(none).collect() == []
 
 
+def test_large_shards_are_divided_without_losing_links(spark, monkeypatch):
+    """Fingerprints that differ in few places share shards, as pages from one template do."""
+    random = np.random.default_rng(8)
+    places = [1, 2, 3, 17, 18, 30, 31, 33, 47, 48, 62]
+    values = {sum(1 << int(b) for b in random.choice(places, random.integers(0, 7), replace=False)) for _ in range(300)}
+    values = [v for v in sorted(values) if v % 7 < 4]
+    made = spark.createDataFrame(list(zip(values, range(len(values)))), "fingerprint long, node long")
+    group = list(range(len(values)))
+    for a, b in itertools.combinations(range(len(values)), 2):
+        if (values[a] ^ values[b]).bit_count() <= 1 and group[a] != group[b]:
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    assert 5 < len(set(group)) < len(values) - 20
+    for large in (4096, 6):
+        monkeypatch.setattr(simhash, "LARGE_SHARD", large)
+        found = {r.node: r.component for r in simhash.connected_components(simhash.fingerprint_links(made, 1)).collect()}
+        assert [found.get(i, i) for i in range(len(values))] == group
+
+
+def test_documents_without_an_id_stay(spark):
+    made = spark.createDataFrame([(None, "a b c d"), (None, "a b c d"), (None, "quite another text"), (4, "a b c d"), (9, "a b c d")], "doc_id long, text string")
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in simhash.simhash_groups(made).collect()) == [(0, 0), (0, 4), (0, 4), (4, 4), (9, 4)]
+    assert sorted((r.doc_id or 0) for r in simhash.one_per_group(made).collect()) == [0, 0, 0, 4]
+
+
 def test_tree_search_finds_all_within_radius():
     random = np.random.default_rng(5)
     values = [int(v) for v in np.unique(random.integers(0, 1 << 12, 300))]
