@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedspark.functions import paths as P
@@ -54,10 +54,11 @@ def scan_payables(
     keep: Sequence[str] = ("file_uri", "record_index"),
     layout: Layout | None = None,
     engine: str = "native",
+    blank_short: bool = False,
 ) -> DataFrame:
     """Decoded payables records (see :func:`feedspark.sources.records.scan_records`)."""
-    layout = layout or payables_layout(spark, root)
     params = job_params(spark, root)
+    layout = layout or payables_layout(spark, root, params.get("layout_name", DEFAULT_LAYOUT))
     return scan_records(
         feed_records(spark, root),
         layout,
@@ -66,6 +67,7 @@ def scan_payables(
         complete_files_only=complete_files_only,
         keep=keep,
         engine=engine,
+        blank_short=blank_short,
     )
 
 
@@ -84,6 +86,22 @@ def payables_named(
     return named_view(scanned, payables_rules(spark, root), keep=keep)
 
 
+def totals_of_complete_files(spark: SparkSession, root: str, keys: Sequence[str]) -> DataFrame:
+    """Records and exact ``total_cost`` by ``keys``, over complete files, in one scan of the feed.
+
+    Totals are taken per file first, so truncated files are left out when few rows remain.
+    This suits keys with few values in a file.
+    """
+    keep = ("file_uri", RECORD_BYTES)
+    slices = named_view(scan_payables(spark, root, keep=keep, blank_short=True), payables_rules(spark, root), keep=keep)
+    whole = F.col(RECORD_BYTES).isNotNull()
+    per_file = slices.groupBy("file_uri", *keys).agg(
+        F.count_if(whole).alias("records"), F.sum("invoice_cost").alias("total_cost"), F.every(whole).alias("whole")
+    )
+    complete = per_file.withColumn("whole", F.every("whole").over(Window.partitionBy("file_uri"))).filter("whole")
+    return complete.groupBy(*keys).agg(F.sum("records").alias("records"), F.sum("total_cost").cast("decimal(21,2)").alias("total_cost"))
+
+
 def staging_batches(work_log: DataFrame) -> DataFrame:
     """Batch id of each landed file: its latest upstream ``staging`` row.
 

@@ -1,8 +1,9 @@
 """Payables reports over the decoded feed.
 
-Every report reads the scanned records through :func:`payables_named`, so
-only the fields it uses are decoded. Amounts stay exact decimals; sums of
-``decimal(11,2)`` are ``decimal(21,2)``. Aggregations combine map-side before
+Reports read the scanned records through :func:`payables_named`, or totals by few
+keys through :func:`totals_of_complete_files`, so only the fields they use are
+decoded. Amounts stay exact decimals; sums of ``decimal(11,2)`` are
+``decimal(21,2)``. Aggregations combine map-side before
 their shuffle, so a vendor or file holding a large share of the rows does
 not concentrate work in one task.
 """
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from feedspark.functions import paths as P
 from feedspark.functions.dates import julian_to_date
-from feedspark.plans.payables import payables_named
+from feedspark.plans.payables import payables_named, totals_of_complete_files
 from feedspark.session import read_table
 
 
@@ -24,11 +25,7 @@ def _records(spark: SparkSession, root: str) -> DataFrame:
 
 def invoice_totals_by_payment_code(spark: SparkSession, root: str) -> DataFrame:
     """Invoice count and exact total cost per payment code."""
-    return (
-        _records(spark, root)
-        .groupBy("payment_code")
-        .agg(F.count(F.lit(1)).alias("invoices"), F.sum("invoice_cost").alias("total_cost"))
-    )
+    return totals_of_complete_files(spark, root, ["payment_code"]).withColumnRenamed("records", "invoices")
 
 
 def vendor_spend_by_month(spark: SparkSession, root: str) -> DataFrame:
@@ -229,11 +226,7 @@ def vendor_running_cost(spark: SparkSession, root: str) -> DataFrame:
 
 def currency_totals(spark: SparkSession, root: str) -> DataFrame:
     """Exact totals by country and currency, with each currency's share of its country."""
-    totals = (
-        _records(spark, root)
-        .groupBy("country_code", "currency_code")
-        .agg(F.count(F.lit(1)).alias("records"), F.sum("invoice_cost").alias("total_cost"))
-    )
+    totals = totals_of_complete_files(spark, root, ["country_code", "currency_code"])
     per_country = Window.partitionBy("country_code")
     return totals.withColumn(
         "share", F.col("records") / F.sum("records").over(per_country)

@@ -90,6 +90,11 @@ def full_slices(records: DataFrame, length: int, bytes_col: str = "record_bytes"
     return records.filter(F.octet_length(F.col(bytes_col)) == F.lit(length))
 
 
+def blanked_slices(records: DataFrame, length: int, bytes_col: str = "record_bytes") -> DataFrame:
+    """All slices, those of another length with NULL instead of their bytes."""
+    return records.withColumn(bytes_col, F.when(F.octet_length(bytes_col) == length, F.col(bytes_col)))
+
+
 def files_with_short_slices(
     records: DataFrame,
     length: int,
@@ -131,6 +136,7 @@ def scan_records(
     keep: Sequence[str] = (),
     fields: Iterable[str] | None = None,
     engine: str = "native",
+    blank_short: bool = False,
 ) -> DataFrame:
     """Decode record slices with ``layout``.
 
@@ -138,7 +144,9 @@ def scan_records(
     layout column (groups as structs; padding leaves omitted; unnamed groups
     named ``FILLER_1``, ``FILLER_2``, ...), and ``input_file_name`` carrying the
     slice's file URI unchanged. With ``complete_files_only`` a file with any
-    slice of another length gives no rows. ``fields`` optionally restricts
+    slice of another length gives no rows. With ``blank_short`` every slice gives a row
+    instead, and one of another length has NULL bytes and fields: callers that total
+    per file first can leave out truncated files without a second scan. ``fields`` optionally restricts
     the layout columns (Catalyst prunes unread columns anyway).
 
     ``engine`` picks the decoder: ``native`` Spark expressions, pruned to the
@@ -146,12 +154,11 @@ def scan_records(
     Arrow batches (best when every field is needed, as in loads).
     """
     length = layout.record_length
-    base = (
-        complete_files(records, length, bytes_col, file_col)
-        if complete_files_only
-        else records
-    )
-    base = full_slices(base, length, bytes_col)
+    if blank_short:
+        base = blanked_slices(records, length, bytes_col)
+    else:
+        whole = complete_files(records, length, bytes_col, file_col) if complete_files_only else records
+        base = full_slices(whole, length, bytes_col)
     if engine == "vectorized":
         from feedspark.sources.vectorized import scan_vectorized
 

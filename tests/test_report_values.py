@@ -215,3 +215,19 @@ def test_latest_state_of_repeated_log_rows(spark, feed):
         want[*key, state(last), last["pipeline"], last["logical_batch_id"], len(g)] += 1
     columns = "origin_feed_file sink_partition_path stage status pipeline logical_batch_id attempts".split()
     assert got(worklog.batch_latest_state(spark, root), *columns) == want
+
+
+def test_totals_scan_the_feed_once(spark, small, workdir):
+    """A file that lands truncated between two calls is left out by the second."""
+    for name in ("job_params", "record_layouts", "column_rules"):
+        spark.read.parquet(f"{small}/{name}.parquet").write.parquet(f"{workdir}/{name}.parquet")
+    feed = spark.read.parquet(f"{small}/feed_records.parquet")
+    feed.write.parquet(f"{workdir}/feed_records.parquet")
+    report = reports.invoice_totals_by_payment_code(spark, workdir)
+    assert report._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
+    before = sum(r.invoices for r in report.collect())
+    short = feed.filter(F.octet_length("record_bytes") != 150).select("file_uri")
+    hit = feed.join(short, "file_uri", "left_anti").groupBy("file_uri").count().orderBy("file_uri").first()
+    # A truncated last record, made up for the test.
+    spark.createDataFrame([(hit.file_uri, 10**6, bytearray(70))], "file_uri string, record_index long, record_bytes binary").write.mode("append").parquet(f"{workdir}/feed_records.parquet")
+    assert sum(r.invoices for r in reports.invoice_totals_by_payment_code(spark, workdir).collect()) == before - hit["count"] < before
