@@ -24,22 +24,38 @@ import regex
 from pyspark.sql import DataFrame
 
 from feedspark.llm.common import map_batches, slices, texts
-from feedspark.llm.words import REMEMBERED, WordMemory
+from feedspark.llm.words import WordMemory
 
 # How a text is split before encoding, as published with the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Tree cells merged side by side.
 CELLS = 1 << 16
 NONE = np.iinfo(np.int64).max
+# What a Python worker remembers, at some 200 bytes each. An executor has several workers, and
+# frequent words are soon known again after a fresh start.
+WORDS, PIECES = 300_000, 100_000
+
+
+def token_ranks(rank_lines: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(a): int(b) for a, b in map(bytes.split, rank_lines.splitlines())}
+
+
+@lru_cache(2)
+def _tokens(rank_lines: bytes) -> list[bytes]:
+    """The byte string of each id, all that decoding needs."""
+    ranks = token_ranks(rank_lines)
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return tokens
+
 
 class Vocabulary:
     """Ranks of byte strings, and of every pair of them that joins into another."""
 
     def __init__(self, rank_lines: bytes):
-        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, rank_lines.splitlines())}
-        self.tokens = [b""] * (max(ranks.values()) + 1)
-        for token, rank in ranks.items():
-            self.tokens[rank] = token
+        ranks = token_ranks(rank_lines)
+        self.tokens = _tokens(rank_lines)
         self.bytes = np.array([ranks[bytes([i])] for i in range(256)], np.int64)
         pairs = {}
         for token, rank in ranks.items():
@@ -132,7 +148,7 @@ class Vocabulary:
 
     def encode_all(self, some: list[str]) -> list[bytes]:
         """Ids of each string as little-endian unsigned 32-bit integers."""
-        if len(self.pieces) > REMEMBERED:
+        if len(self.pieces) > PIECES:
             self.pieces = {}
         found = [self.split.findall(text) for text in some]
         fresh = list({p for pieces in found for p in pieces if p not in self.pieces})
@@ -140,19 +156,19 @@ class Vocabulary:
         known = self.pieces
         return [b"".join([known[p] for p in pieces]) for pieces in found]
 
-    def decode(self, ids: bytes) -> bytes:
-        """The bytes that ids, written as by ``encode_all``, stand for."""
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-
 
 @lru_cache(2)
-def _vocabulary(rank_lines: bytes) -> tuple[Vocabulary, WordMemory]:
-    vocabulary = Vocabulary(rank_lines)
-    return vocabulary, WordMemory(vocabulary.encode_all)
+def _word_memory(rank_lines: bytes) -> WordMemory:
+    return WordMemory(Vocabulary(rank_lines).encode_all, WORDS)
+
+
+def decoded_bytes(ids: bytes, tokens: list[bytes]) -> bytes:
+    """The bytes that ids, written as by ``encode_all``, stand for."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
 def _encode_rows(batches: Iterator[pa.RecordBatch], ranks) -> Iterator[pa.RecordBatch]:
-    _, memory = _vocabulary(ranks.value)
+    memory = _word_memory(ranks.value)
     for batch in slices(batches):
         ids = memory.encode(texts(batch.column(1)))
         counts = pa.array([len(x) // 4 for x in ids], pa.int64())
@@ -160,9 +176,9 @@ def _encode_rows(batches: Iterator[pa.RecordBatch], ranks) -> Iterator[pa.Record
 
 
 def _decode_rows(batches: Iterator[pa.RecordBatch], ranks) -> Iterator[pa.RecordBatch]:
-    vocabulary, _ = _vocabulary(ranks.value)
+    tokens = _tokens(ranks.value)
     for batch in slices(batches):
-        decoded = [None if x is None else vocabulary.decode(x) for x in batch.column(2).to_pylist()]
+        decoded = [None if x is None else decoded_bytes(x, tokens) for x in batch.column(2).to_pylist()]
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], [*batch.schema.names, "decoded"])
 
 

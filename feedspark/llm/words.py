@@ -18,15 +18,17 @@ class WordMemory:
     integers. It must split texts so that a space between two non-blank characters
     always starts a new match, as byte-level vocabularies do. Words after the first
     are therefore encoded together with the space before them. Texts with other
-    blanks beside a space are encoded whole.
+    blanks beside a space are encoded whole. More than ``remembered`` words start
+    a fresh memory.
     """
 
-    def __init__(self, encode_all: Callable[[list[str]], list[bytes]]):
+    def __init__(self, encode_all: Callable[[list[str]], list[bytes]], remembered: int = REMEMBERED):
         self.encode_all = encode_all
+        self.remembered = remembered
         self.words: dict[str, bytes] = {}
 
     def encode(self, some: list[str]) -> list[bytes]:
-        if len(self.words) > REMEMBERED:
+        if len(self.words) > self.remembered:
             self.words = {}
         firsts, rest, ends = [], [], [0]
         for text in some:

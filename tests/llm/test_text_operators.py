@@ -174,6 +174,21 @@ def test_byte_pairs_match_the_library(docs, none, rows):
     assert bpe.encode(none, path).collect() == []
 
 
+def test_byte_pair_memory_stays_small(monkeypatch):
+    lines = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    monkeypatch.setattr(bpe, "WORDS", 500)
+    monkeypatch.setattr(bpe, "PIECES", 300)
+    bpe._word_memory.cache_clear()
+    batches = [pa.RecordBatch.from_pydict({"doc_id": [i], "text": [" ".join(f"w{i}x{n}" for n in range(200))]}) for i in range(20)]
+    encoded = list(bpe._encode_rows(iter(batches), SimpleNamespace(value=lines)))
+    memory = bpe._word_memory(lines)
+    bpe._word_memory.cache_clear()
+    # A fresh memory starts once the limit is passed, so at most one text's words lie above it.
+    assert len(memory.words) <= 700 and len(memory.encode_all.__self__.pieces) <= 1500
+    decoded = bpe._decode_rows(iter(encoded), SimpleNamespace(value=lines))
+    assert [b.column(3)[0].as_py().decode() for b in decoded] == [b.column(1)[0].as_py() for b in batches]
+
+
 def test_packing(docs, none, rows):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     pieces = packing.pack(docs, sequence_tokens=64, window_tokens=256).collect()
