@@ -162,7 +162,7 @@ def scan_root_policy(spark: SparkSession, root: str) -> DataFrame:
     """The scan with all columns below one struct, named after the layout's root group."""
     layout = payables_layout(spark, root)
     encoding = job_params(spark, root).get("encoding", "ebcdic")
-    return scan_records(feed_records(spark, root), layout, encoding=encoding, collapse_root=False, keep=("record_index",))
+    return scan_records(feed_records(spark, root), layout, encoding=encoding, collapse_root=False, keep=("record_index",), engine="vectorized")
 
 
 def read_feed_files(spark: SparkSession, root: str, record_length: int = 150) -> DataFrame:
