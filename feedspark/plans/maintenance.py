@@ -10,7 +10,6 @@ from feedspark.plans import payables as pay
 from feedspark.plans.loading import incremental_load
 from feedspark.session import read_table, scratch_path
 from feedspark.sinks.versions import Version, VersionedTable, merge_files
-from feedspark.sources.records import scan_records
 
 KEY = P.PARTITION_KEY
 # The week that rebuild_partitions rebuilds, both ends included.
@@ -44,10 +43,8 @@ def rebuild(spark: SparkSession, root: str, table: VersionedTable, first: int =
     params, layout = pay.job_params(spark, root), pay.payables_layout(spark, root)
     records = pay.feed_records(spark, root)
     files = usable_files(read_table(spark, root, "feed_listing"), records, layout.record_length, first, last).checkpoint()
-    scanned = scan_records(records.join(files, "file_uri", "left_semi"), layout, encoding=params.get("encoding", "ebcdic"), engine="vectorized")
-    rows = pay.standardize(
-        scanned, pay.payables_rules(spark, root), read_table(spark, root, "work_log"), params.get("arrival_time_zone", P.SOURCE_TIME_ZONE), files=files
-    )
+    rules, work_log = pay.payables_rules(spark, root), read_table(spark, root, "work_log")
+    rows = pay.standardize(records.join(files, "file_uri", "left_semi"), layout, rules, params, work_log, files=files)
     rows = pay.add_run_lineage(rows, pay.run_descriptor(params))
     return table.replace(rows, lambda value: value is not None and value.isdecimal() and first <= int(value) <= last)
 

@@ -1,6 +1,6 @@
 """Where full scans of the feed do their work."""
 
-from feedspark.plans import decoding
+from feedspark.plans import decoding, payables
 
 
 def _plan(df, optimized=True) -> str:
@@ -8,5 +8,10 @@ def _plan(df, optimized=True) -> str:
     return (execution.optimizedPlan() if optimized else execution.executedPlan()).toString()
 
 
+def test_file_values_are_joined_before_decoding(spark, small):
+    decoded, _, raw = _plan(payables.standardize_payables_feed(spark, small)).partition("MapInArrow")
+    assert "Join" not in decoded and "Join LeftOuter" in raw
+
+
 def test_the_root_struct_is_decoded_in_batches(spark, small):
     assert "MapInArrow" in _plan(decoding.scan_root_policy(spark, small))
