@@ -37,7 +37,8 @@ def duplicate_features(records: DataFrame, listing: DataFrame, keep: tuple[str,
     recs = records.select(
         "file_uri",
         "record_index",
-        record_content().alias("content"),
+        # A digest stands for the content, so that grouping and joining move few bytes.
+        F.unhex(F.sha2(record_content(), 256)).alias("content"),
         P.partition_dir_value("file_uri").alias("part"),
         *keep,
     )
@@ -75,6 +76,10 @@ def duplicate_flag_model(
     records = full_slices(feed_records(spark, root), length)
     label = (F.substring("record_bytes", DUPLICATE_FLAG_OFFSET + 1, 1) == F.lit(FLAGGED_BYTE)).cast("double")
     data = duplicate_features(records.withColumn("label", label), read_table(spark, root, "feed_listing"), ("label",))
+    # Fitting reads the features several times and scoring once more.
+    stored = scratch_path(spark, "duplicate-features")
+    data.write.parquet(stored)
+    data = spark.read.schema(data.schema).parquet(stored)
     day = F.substring(F.coalesce(F.col("part"), F.lit("")), 1, 8)
     train = data.filter(day < split_day)
     score_set = data.filter(day >= split_day)

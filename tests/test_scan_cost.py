@@ -1,6 +1,6 @@
 """Where full scans of the feed do their work."""
 
-from feedspark.plans import decoding, payables
+from feedspark.plans import decoding, models, payables
 
 
 def _plan(df, optimized=True) -> str:
@@ -15,3 +15,8 @@ def test_file_values_are_joined_before_decoding(spark, small):
 
 def test_the_root_struct_is_decoded_in_batches(spark, small):
     assert "MapInArrow" in _plan(decoding.scan_root_policy(spark, small))
+
+
+def test_duplicate_flags_are_scored_from_stored_features(spark, small):
+    scored = models.duplicate_flag_model(spark, small, split_day="20260305")
+    assert scored.count() > 0 and "Exchange" not in _plan(scored, optimized=False)
