@@ -1,3 +1,7 @@
+import os
+
+import pytest
+
 from feedspark.plans import quality, streams
 from feedspark.plans.payables import feed_records
 
@@ -58,3 +62,22 @@ def test_file_past_the_watermark_is_dropped(spark, small, workdir):
     found = spark.read.parquet(f"{workdir}/sink").select(F.hour("window_start"), "records").collect()
     # US Central is six hours behind UTC in early March.
     assert sorted(map(tuple, found)) == [(2, 5), (3, 5), (16, 5)]
+
+
+@pytest.fixture
+def many_files(spark, small, workdir):
+    """The small tables with the feed in four parquet files."""
+    for name in ("feed_records", "record_layouts", "job_params"):
+        table = spark.read.parquet(f"{small}/{name}.parquet")
+        table.repartition(4 if name == "feed_records" else 1).write.parquet(f"{workdir}/{name}.parquet")
+    return workdir
+
+
+@pytest.mark.parametrize("query", [streams.stream_hourly_invoice_totals, streams.stream_dedupe_records])
+def test_a_trigger_takes_all_files_that_fit(spark, small, many_files, monkeypatch, query):
+    monkeypatch.setattr(streams, "scratch_path", lambda spark, name: f"{many_files}/{name}")
+    found = query(spark, many_files)
+    sinks = [f"{many_files}/{name}/sink" for name in os.listdir(many_files) if name.startswith("stream-")]
+    assert [n for n in os.listdir(sinks[0]) if n.startswith("batch=")] == ["batch=0"]
+    monkeypatch.undo()
+    assert found.count() == query(spark, small).count()
