@@ -81,3 +81,16 @@ def test_a_trigger_takes_all_files_that_fit(spark, small, many_files, monkeypatc
     assert [n for n in os.listdir(sinks[0]) if n.startswith("batch=")] == ["batch=0"]
     monkeypatch.undo()
     assert found.count() == query(spark, small).count()
+
+
+def test_totals_keep_their_state_in_few_partitions(spark, many_files, monkeypatch):
+    monkeypatch.setattr(streams, "scratch_path", lambda spark, name: f"{many_files}/{name}")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        streams.stream_late_files_watermark(spark, many_files)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    state = os.listdir(f"{many_files}/stream-watermark/checkpoint/state/0")
+    assert 0 < len([n for n in state if n.isdigit()]) <= 16
