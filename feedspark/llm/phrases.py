@@ -12,6 +12,7 @@ Phrases below the least count go in the merge, so what is scored afterwards is s
 
 from __future__ import annotations
 
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
@@ -32,6 +33,8 @@ NO_LANGUAGE = "und"
 # Entries of a hash table before it bursts, and of a trie before subtrees leave it.
 BURST = 1 << 16
 FULL = 2 << 20
+# Entries that are sorted at once when subtrees leave.
+PORTION = 1 << 18
 # Bits of a word id within a phrase; ids begin anew when they run out.
 ID_BITS = 21
 ID_MASK = (1 << ID_BITS) - 1
@@ -52,7 +55,7 @@ class WordIds(dict):
 
     def __init__(self) -> None:
         super().__init__({b"": GAP, b"\n": END})
-        self.hashes = [0, 0]
+        self.hashes = array("Q", [0, 0])
 
     def __missing__(self, word: bytes) -> int:
         self[word] = number = len(self)
@@ -127,27 +130,42 @@ class PhraseTrie:
         return sum(map(len, self.tables.values()))
 
     def spill(self, left: int = 0) -> Iterator[pa.RecordBatch]:
-        """Take out the largest subtrees, until at most ``left`` entries remain, as sorted runs."""
-        have, leaving = self.entries(), {}
-        for lang, name in sorted(self.tables, key=lambda k: -len(self.tables[k])):
-            if have <= left:
-                break
-            table = self.tables.pop((lang, name))
-            have -= len(table)
-            leaving.setdefault(lang, []).append(table)
+        """Take out the largest subtrees, until at most ``left`` entries remain, as sorted runs.
+
+        They leave in portions, and each table is given up before the next one is read, so
+        the sorted copies stay small next to the trie.
+        """
+        have = self.entries()
         words = list(self.ids)
         whole, spaced = pa.array(words, pa.binary()), pa.array([b"", b"", *(b" " + w for w in words[2:])], pa.binary())
         rank = np.empty(len(words), np.int64)  # phrases are sorted by numbers instead of words
         rank[pc.sort_indices(whole).to_numpy().astype(np.int64)] = np.arange(len(words))
+        del words
         hashes = np.array(self.ids.hashes, np.uint64)
-        for lang, tables in leaving.items():
-            phrase = np.concatenate([np.fromiter(t, np.int64, len(t)) for t in tables])
-            count = np.concatenate([np.fromiter(t.values(), np.int64, len(t)) for t in tables])
+
+        def run(lang: str, tables: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+            phrase, count = map(np.concatenate, zip(*tables))
             one, two, three = phrase >> (2 * ID_BITS), phrase >> ID_BITS & ID_MASK, phrase & ID_MASK
             part = (mixed(hashes[one] * np.uint64(3) + hashes[two]) % np.uint64(self.partitions)).astype(np.int64)
             by = np.lexsort((rank[one] << (2 * ID_BITS) | rank[two] << ID_BITS | rank[three], part))
             text = pc.binary_join_element_wise(whole.take(pa.array(one[by])), spaced.take(pa.array(two[by])), spaced.take(pa.array(three[by])), pa.scalar(b""))
-            yield _packed(lang, part[by], text, count[by])
+            return _packed(lang, part[by], text, count[by])
+
+        leaving: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
+        size: Counter = Counter()
+        for lang, name in sorted(self.tables, key=lambda k: -len(self.tables[k])):
+            if have <= left:
+                break
+            table = self.tables.pop((lang, name))
+            have -= len(table)
+            size[lang] += len(table)
+            leaving.setdefault(lang, []).append((np.fromiter(table, np.int64, len(table)), np.fromiter(table.values(), np.int64, len(table))))
+            del table
+            if size[lang] >= PORTION:
+                yield run(lang, leaving.pop(lang))
+                del size[lang]
+        for lang, tables in leaving.items():
+            yield run(lang, tables)
         if not left:
             yield from self._totals()
             self.ids = WordIds()

@@ -125,3 +125,14 @@ def test_deviations_beyond_64_bits_are_exact():
     centred = whitening._centred(x, n, total)
     exact = [sum((n * int(v) - t) ** 2 for v, t in zip(row, total)) for row in x]
     assert [int(v) for v in whitening._squares(centred).to_pylist()] == exact
+
+
+def test_phrases_leave_the_trie_in_portions(monkeypatch):
+    """Sorting takes memory beside the trie, so few phrases are sorted at once, and none is lost."""
+    monkeypatch.setattr(phrases, "PORTION", 100, raising=False)
+    trie = phrases.PhraseTrie(partitions=4)
+    trie.add("en", [f"w{i} w{i + 1} w{i + 2}" for i in range(500)])
+    entries, largest = trie.entries(), max(map(len, trie.tables.values()))
+    runs = [batch for batch in trie.spill() if batch["phrases"][0].as_py()]
+    sizes = [sum(len(ends.as_py()) // 4 for ends in batch["ends"]) for batch in runs]
+    assert sum(sizes) == entries and max(sizes) < 100 + largest
