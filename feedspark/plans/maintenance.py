@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedspark.functions import paths as P
 from feedspark.plans import payables as pay
 from feedspark.plans.loading import incremental_load
-from feedspark.session import read_table, scratch_path
+from feedspark.session import read_table, scratch_path, stored
 from feedspark.sinks.versions import Version, VersionedTable, merge_files
 
 KEY = P.PARTITION_KEY
@@ -64,7 +64,7 @@ def remove_surplus_loads(table: VersionedTable) -> Version:
     or in other files stay. Only partitions with a surplus are replaced, in one step.
     """
     base = table.version()
-    loads = table.read(base).groupBy(KEY, *BATCH).agg(F.min("record_process_datetime").alias("first"), F.max("record_process_datetime").alias("last")).checkpoint()
+    loads = stored(table.read(base).groupBy(KEY, *BATCH).agg(F.min("record_process_datetime").alias("first"), F.max("record_process_datetime").alias("last")), "loads")
     doubled = {r[0] for r in loads.filter("first < last").select(KEY).distinct().collect()}
     if not doubled:
         return base

@@ -126,3 +126,26 @@ def test_surplus_loads_are_removed_once(spark, workdir):
     assert {f for f, v in before.folders.items() if v != "2"} < set(after.folders)
     assert maintenance.remove_surplus_loads(table).number == after.number
     assert table.append(made, "again").number == table.append(made, "again").number
+
+
+def _written_plans(monkeypatch) -> list[str]:
+    """Physical plans of the rows that versioned tables store from now on."""
+    plans, write = [], VersionedTable.write_files
+
+    def noted(self, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(self, rows)
+
+    monkeypatch.setattr(VersionedTable, "write_files", noted)
+    return plans
+
+
+def test_surplus_loads_are_removed_without_a_shuffle(spark, workdir, monkeypatch):
+    table = VersionedTable(spark, f"{workdir}/t", maintenance.KEY)
+    for hour in (1, 2):
+        rows = spark.range(3).select(F.lit("p").alias("source_path"), F.lit("f").alias("origin_feed_file"), F.lit(f"2026-03-01 0{hour}:00:00").cast("timestamp").alias("record_process_datetime"), "id", F.lit("2026030100").alias(maintenance.KEY))
+        table.append(rows)
+    plans = _written_plans(monkeypatch)
+    maintenance.remove_surplus_loads(table)
+    assert table.read().count() == 3
+    assert len(plans) == 1 and "Exchange hashpartitioning" not in plans[0]
