@@ -15,14 +15,19 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 from urllib.parse import unquote
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedspark.session import ship_package
 from feedspark.sinks.partitioned import DEFAULT_PARTITION, hadoop_fs
 
 # Each listed folder. Rows without one carry the schema, or the name of a change that was applied.
@@ -146,6 +151,28 @@ def content_of(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).agg(F.count(F.lit(1)).alias("rows"), digest.alias("digest"))
 
 
+def _packs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Neighbouring rows of one partition as one compressed piece, with its partition and size."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        codes = pc.dictionary_encode(batch.column(key), null_encoding="encode").indices.to_numpy()
+        begin = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]])
+        for at, end in zip(begin.tolist(), [*begin[1:].tolist(), len(codes)]):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema) as stream:
+                stream.write_batch(batch.slice(at, end - at))
+            data = sink.getvalue()
+            columns = [batch.column(key).slice(at, 1), pa.array([data.size], pa.int64()), pa.array([pa.compress(data, "zstd", asbytes=True)], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["value", "size", "pack"])
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for size, pack in zip(batch.column("size"), batch.column("pack")):
+            yield from pa.ipc.open_stream(pa.decompress(pack.as_buffer(), size.as_py(), "zstd"))
+
+
 def merge_files(table: VersionedTable, file_bytes: int = 128 << 20) -> Version:
     """Merge the data files of partitions that have more than they need.
 
@@ -163,12 +190,14 @@ def merge_files(table: VersionedTable, file_bytes: int = 128 << 20) -> Version:
     if not merged:
         return base
     rows = table.read(old)
-    key = F.col(table.key)
-    # Rows of large partitions are spread over their files by content.
+    # Rows travel packed by column, which takes a fraction of their size one by one.
+    ship_package(table.spark)
+    packs = rows.mapInArrow(partial(_packs, key=table.key), "value string, size long, pack binary")
+    # Packs of large partitions are spread over their files by content.
     parts = table.spark.createDataFrame([(p, int(n)) for p, n in merged.items()], "partition string, bins int")
-    spread = rows.join(F.broadcast(parts), key.eqNullSafe(F.col("partition")))
-    bin_ = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns]), F.col("bins")).alias("bin")
-    new = table.write_files(spread.repartition(table.key, bin_).select(rows.columns))
+    spread = packs.join(F.broadcast(parts), F.col("value").eqNullSafe(F.col("partition")))
+    bin_ = F.pmod(F.xxhash64("pack"), F.col("bins"))
+    new = table.write_files(spread.repartition("value", bin_).select("size", "pack").mapInArrow(_unpacked, rows.schema))
     before, after = content_of(rows, table.key), content_of(table.read(new), table.key)
     differ = before.exceptAll(after).unionByName(after.exceptAll(before))
     if not differ.isEmpty():

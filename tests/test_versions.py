@@ -149,3 +149,13 @@ def test_surplus_loads_are_removed_without_a_shuffle(spark, workdir, monkeypatch
     maintenance.remove_surplus_loads(table)
     assert table.read().count() == 3
     assert len(plans) == 1 and "Exchange hashpartitioning" not in plans[0]
+
+
+def test_rows_are_packed_before_they_are_merged(spark, workdir, monkeypatch):
+    table = VersionedTable(spark, f"{workdir}/t", "p")
+    values = ["id", "cast(id as decimal(11,2)) cost", "timestamp_micros(id * 1001) at", "nullif(string(id), '3') name", "named_struct('a', array(id, null)) nested", "if(id % 3 = 0, null, string(id % 3)) p"]
+    table.append(spark.range(0, 60, 1, 4).selectExpr(*values))
+    before, plans = rows_of(table.read()), _written_plans(monkeypatch)
+    merge_files(table)
+    assert rows_of(table.read()) == before and table.data_files().count() == 3
+    assert "MapInArrow" in plans[0].partition("Exchange hashpartitioning")[2]
