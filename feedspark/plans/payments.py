@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedspark.functions.dates import julian_to_date
 from feedspark.plans.payables import payables_named
 from feedspark.plans.quality import record_content
-from feedspark.session import scratch_path
+from feedspark.session import scratch_path, stored
 
 
 def payable_records(spark: SparkSession, root: str) -> DataFrame:
@@ -49,7 +49,8 @@ def plan_payments(records: DataFrame, exceptions_root: str) -> DataFrame:
 
 def vendor_payment_run(spark: SparkSession, root: str) -> DataFrame:
     """What to pay each vendor on each due date."""
-    return plan_payments(payable_records(spark, root), scratch_path(spark, "payment-exceptions"))
+    # The plan and its exceptions both read the records: they are decoded once.
+    return plan_payments(stored(payable_records(spark, root), "payable-records"), scratch_path(spark, "payment-exceptions"))
 
 
 def one_slip(a: Column, b: Column) -> Column:

@@ -49,3 +49,8 @@ def test_swapped_neighbours_count_as_one_slip(spark):
     pairs = [("1234", "1324", True), ("1234", "4231", False), ("12", "21", True), ("1", "2", True), ("1123", "1123", False), ("123", "12", True), ("12345", "21354", False)]
     made = spark.createDataFrame(pairs, "a string, b string, wanted boolean")
     assert made.select(payments.one_slip(made.a, made.b) == made.wanted).distinct().collect() == [(True,)]
+
+
+def test_records_are_decoded_once_for_a_payment_run(spark, small):
+    plan = payments.vendor_payment_run(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "invoice_cost" in plan and "record_bytes" not in plan
