@@ -79,30 +79,32 @@ def write_partitioned(
     key: str,
     mode: str = "append",
     fmt: str = "orc",
+    values: DataFrame | None = None,
 ) -> list[PartitionOutcome]:
     """Write ``df`` under ``root`` partitioned by ``key`` with a per-partition save mode.
 
     In ``errorifexists`` mode returns one outcome per partition value of the batch;
-    only those distinct values reach the driver (one per hour written). The other
+    only those distinct values reach the driver (one per hour written). They are taken
+    from ``values`` if given: the batch's ``key`` column by a plan that does less. The other
     modes write everything, in one pass over ``df``, and return nothing. Rows
     without a value go to the table's default partition.
     """
     mode = parse_save_mode(mode)
     spark = df.sparkSession
     writer_df = df
-    values: list[str | None] = []
+    found: list[str | None] = []
     refused: list[str | None] = []
     if mode == "errorifexists":
         value = F.col(key).cast("string")
-        values = [r[0] for r in df.select(value).distinct().collect()]
-        refused = [v for v in values if path_exists(spark, partition_dir(root, key, DEFAULT_PARTITION if v is None else v))]
+        found = [r[0] for r in (df if values is None else values).select(value).distinct().collect()]
+        refused = [v for v in found if path_exists(spark, partition_dir(root, key, DEFAULT_PARTITION if v is None else v))]
         writer_df = df.filter(~F.coalesce(value, F.lit(DEFAULT_PARTITION)).isin([DEFAULT_PARTITION if v is None else v for v in refused]))
     writer = writer_df.write.partitionBy(key).format(fmt)
     if mode == "overwrite":
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(root)
     else:
         writer.mode("append").save(root)
-    return [PartitionOutcome(v, "exists" if v in refused else "written") for v in values]
+    return [PartitionOutcome(v, "exists" if v in refused else "written") for v in found]
 
 
 def read_partitioned(
