@@ -39,3 +39,15 @@ def test_partition_values_are_found_without_decoding(spark, small, monkeypatch):
     assert "MapInArrow" in plans[0] and "MapInArrow" not in plans[1]
     counts = payables.standardize_payables_feed(spark, small).groupBy("partn_key_yr_hr").count().collect()
     assert rows == {r[0]: ("exists" if r[0] < "2026030500" else "written", r[1]) for r in counts}
+
+
+def test_an_overwriting_batch_is_read_from_the_table(spark, small, monkeypatch):
+    plans, write = [], loading.write_partitioned
+
+    def noted(rows, *args):
+        plans.append(_plan(rows))
+        return write(rows, *args)
+
+    monkeypatch.setattr(loading, "write_partitioned", noted)
+    loading.write_overwrite_partition(spark, small)
+    assert ["MapInArrow" in p for p in plans] == [True, False]
