@@ -67,14 +67,7 @@ def _read_ranges(record_length: int):
                         if start == 0:  # the first range expands the whole file
                             yield from file_records(uri, chunks, record_length)
                         continue
-                    at = start // record_length
-                    for records in cut_records(chunks(start, end), record_length):
-                        n = len(records)
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array([uri] * n), pa.array(range(at, at + n), pa.int64()), pa.array(records, pa.binary())],
-                            ["file_uri", "record_index", "record_bytes"],
-                        )
-                        at += n
+                    yield from cut_records(uri, chunks(start, end), record_length, start // record_length)
 
     return read
 

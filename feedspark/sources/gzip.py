@@ -13,6 +13,7 @@ import logging
 import zlib
 from typing import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,17 +57,25 @@ def gunzip_stream(chunks: Iterable[bytes]) -> Iterator[bytes]:
         raise EOFError("the gzip stream ends early")
 
 
-def cut_records(data: Iterable[bytes], record_length: int) -> Iterator[list[bytes]]:
-    """Records of a byte stream, chunk by chunk; the last one may be short."""
+def cut_records(name: str, data: Iterable[bytes], record_length: int, at: int = 0) -> Iterator[pa.RecordBatch]:
+    """Slices of a file's bytes, chunk by chunk, numbered from ``at``; the last one may be short."""
+
+    def slices(content: bytes, length: int) -> pa.RecordBatch:
+        n = len(content) // length
+        ends = pa.py_buffer(np.arange(0, len(content) + 1, length, dtype=np.int32))
+        records = pa.BinaryArray.from_buffers(pa.binary(), n, [None, ends, pa.py_buffer(content)])
+        return pa.RecordBatch.from_arrays([pa.repeat(name, n), pa.array(np.arange(at, at + n)), records], ["file_uri", "record_index", "record_bytes"])
+
     pending = b""
     for chunk in data:
         pending += chunk
         whole = len(pending) - len(pending) % record_length
         if whole:
-            yield [pending[i : i + record_length] for i in range(0, whole, record_length)]
+            yield slices(pending[:whole], record_length)
+            at += whole // record_length
         pending = pending[whole:]
     if pending:
-        yield [pending]
+        yield slices(pending, len(pending))
 
 
 def file_records(name: str, chunks: Callable[[], Iterable[bytes]], record_length: int) -> Iterator[pa.RecordBatch]:
@@ -84,14 +93,7 @@ def file_records(name: str, chunks: Callable[[], Iterable[bytes]], record_length
         except (EOFError, zlib.error) as e:
             log.warning("cannot expand %s: %s", name, e)
             return
-    at = 0
-    for records in cut_records(gunzip_stream(chunks()) if zipped else chunks(), record_length):
-        n = len(records)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([name] * n), pa.array(range(at, at + n), pa.int64()), pa.array(records, pa.binary())],
-            ["file_uri", "record_index", "record_bytes"],
-        )
-        at += n
+    yield from cut_records(name, gunzip_stream(chunks()) if zipped else chunks(), record_length)
 
 
 def content_slices(files: DataFrame, record_length: int) -> DataFrame:
